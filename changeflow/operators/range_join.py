@@ -11,15 +11,25 @@ order (text included) work the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 100_000
 BUCKETS = 256
 
 
-def _bucket_of(x, bounds_col):
-    return F.size(F.filter(bounds_col, lambda b: b <= x))
+def bucket_index(x: Column, bounds: list) -> Column:
+    """Number of ``bounds`` (sorted ascending) that are ``<= x``, by a binary search
+    written as nested ``CASE`` expressions over literals; null when ``x`` is null."""
+
+    def search(lo: int, hi: int) -> Column:
+        # Answer lies in [lo, hi]: lo bounds are known <= x, bounds from hi on are > x.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(x >= F.lit(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return F.when(x.isNotNull(), search(0, len(bounds)))
 
 
 def range_join(facts: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str,
@@ -44,9 +54,8 @@ def range_join(facts: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str
     bounds = points[step::step][:buckets]
     if not bounds:
         return facts.join(ranges, cond, "inner")
-    arr = F.array(*[F.lit(b) for b in bounds])
-    f = facts.withColumn("_bucket", _bucket_of(F.col(value), arr))
+    f = facts.withColumn("_bucket", bucket_index(F.col(value), bounds))
     r = (ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-         .withColumn("_bucket", F.explode(F.sequence(_bucket_of(F.col(lo), arr),
-                                                     _bucket_of(F.col(hi), arr)))))
+         .withColumn("_bucket", F.explode(F.sequence(bucket_index(F.col(lo), bounds),
+                                                     bucket_index(F.col(hi), bounds)))))
     return f.join(r, on=["_bucket"], how="inner").where(cond).drop("_bucket")
