@@ -1,0 +1,47 @@
+"""Bounded-memory summaries: frequent items with a guaranteed error.
+
+:func:`frequent_items` keeps a Misra-Gries summary of at most ``capacity``
+counters per task (Arrow batches are counted with pandas, then folded into the
+summary), and merges the per-task summaries with one grouped sum and one
+subtraction of the ``capacity+1``-th largest counter.  Mergeable summaries keep
+the single-stream guarantee: every estimate is at most the true count and at least
+the true count minus ``N / (capacity + 1)``, where ``N`` is the number of items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: dict, capacity: int) -> dict:
+    if len(counts) <= capacity:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[capacity]
+    return {k: v - cut for k, v in counts.items() if v > cut}
+
+
+def _summaries(capacity: int, column: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary: dict = {}
+        for batch in batches:
+            for item, n in batch[column].value_counts().items():
+                summary[item] = summary.get(item, 0) + int(n)
+            summary = _prune(summary, capacity)
+        yield pd.DataFrame({"item": list(summary.keys()), "n": list(summary.values())},
+                           columns=["item", "n"]).astype({"n": "int64"})
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """``item, est_count`` for the items kept by a merged Misra-Gries summary."""
+    local = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull()) \
+        .mapInPandas(_summaries(capacity, column), "item string, n long")
+    merged = local.groupBy("item").agg(F.sum("n").alias("n"))
+    cut_row = merged.orderBy(F.desc("n")).offset(capacity).limit(1).collect()
+    cut = cut_row[0]["n"] if cut_row else 0
+    return merged.where(F.col("n") > cut).select("item", (F.col("n") - F.lit(cut)).alias("est_count"))

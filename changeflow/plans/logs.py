@@ -255,3 +255,22 @@ def all_log_ingest_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def change_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine(spark, base_dir)
+
+
+def normalize_credit_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The credit feed's day-first version text rewritten as ISO-8601 text."""
+    from changeflow.functions.timestamps import day_first_to_iso
+
+    msgs = read_log(spark, base_dir, "agent_credit_log", ["datime"])
+    return msgs.where(F.col("is_object")).select(
+        "kpartition", "koffset", "datime", day_first_to_iso(F.col("datime")).alias("iso"))
+
+
+def current_agent_credits_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current agent credits with versions compared in time order (ISO text)."""
+    from changeflow.functions.timestamps import day_first_to_iso
+
+    fields = LOG_FIELDS["agent_credit_log"]
+    msgs = read_log(spark, base_dir, "agent_credit_log", fields) \
+        .withColumn("iso", day_first_to_iso(F.col("datime")))
+    return cdc.current_state(msgs, version="iso").select(*fields)
