@@ -3,10 +3,10 @@
 The change-log feeds are read by field *text*: a JSON string gives its content,
 a number gives its literal as written (``12.50`` stays ``12.50``), and ``null`` or
 an absent field gives null.  Spark's JSON reader normalises number literals
-(``12.50`` becomes ``12.5``), so a field whose parsed text looks like a fractional
-or exponent number is re-read from the raw message with a key-anchored pattern.
-That fix-up runs only inside a ``CASE`` branch, so integers and strings (nearly
-every field) cost one JSON parse per message and nothing more.
+(``12.50`` becomes ``12.5``), so the literals of all number members are pulled
+out of the raw message once (a key-anchored pattern), and a field whose parsed
+text is a fraction or exponent number takes its literal from there.  Integers and
+strings, nearly every field, cost one JSON parse per message.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-# Parsed text that may differ from the literal as written: a fraction or an exponent.
-_NORMALISED_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 # Amount text read as a decimal: blanks around, optional sign, digits and a fraction.
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
@@ -49,20 +47,39 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     )
 
 
-def _raw_number(value: Column, field: str) -> Column:
-    pattern = r'[{,]\s*"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.regexp_extract(value, pattern, 1)
+# A member whose value is a bare number: key and literal.  The key must follow
+# ``{`` or ``,``; inside a JSON string a quote is always escaped, so this cannot
+# match there.  The lookahead leaves the next separator for the next member.
+_NUMBER_MEMBER = r'[{,]\s*"([A-Za-z0-9_]+)"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+_FRACTION_NUMBER = r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$"
 
 
-def field_text(value: Column, parsed: Column, field: str) -> Column:
-    """Text of one field: string content, number literal as written, or null."""
+# Cheap test for a member whose value is a bare fraction or exponent number (a
+# rare hit inside a string only costs the extraction below).
+_MAY_HOLD_FRACTION = r'"\s*:\s*-?[0-9]+(\.[0-9]|[eE])'
+
+
+def number_members(value: Column) -> tuple[Column, Column]:
+    """Keys and literals of all bare-number members of a flat object, in order.
+
+    Null for text without any bare fraction or exponent number, which is almost
+    every message, so the extraction runs only where a literal could differ.
+    """
+    maybe = value.rlike(_MAY_HOLD_FRACTION)
+    return (F.when(maybe, F.regexp_extract_all(value, F.lit(_NUMBER_MEMBER), 1)),
+            F.when(maybe, F.regexp_extract_all(value, F.lit(_NUMBER_MEMBER), 2)))
+
+
+def field_text(parsed: Column, field: str, num_keys: Column, num_values: Column) -> Column:
+    """Text of one field: string content, number literal as written, or null.
+
+    ``num_keys`` / ``num_values`` come from :func:`number_members` over the same text;
+    they are consulted only when the parsed text is a fraction or exponent number.
+    """
     txt = parsed[field]
-    raw = _raw_number(value, field)
-    return (
-        F.when(txt.rlike(_NORMALISED_NUMBER) & ~txt.rlike(_INTEGER_TEXT),
-               F.coalesce(F.nullif(raw, F.lit("")), txt))
-        .otherwise(txt)
-    )
+    pos = F.array_position(num_keys, field)
+    raw = F.when(pos > 0, F.element_at(num_values, pos.cast("int")))
+    return F.when(num_keys.isNotNull() & txt.rlike(_FRACTION_NUMBER), F.coalesce(raw, txt)).otherwise(txt)
 
 
 def int_from_text(txt: Column) -> Column:

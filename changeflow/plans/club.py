@@ -47,11 +47,14 @@ class ClubInputs:
     covers: DataFrame
 
 
-def load_inputs(spark: SparkSession, base_dir: str, cut=None) -> ClubInputs:
-    """Current rows of the five logs with the fields the report reads."""
+def load_inputs(spark: SparkSession, base_dir: str | None, cut=None, source=None) -> ClubInputs:
+    """Current rows of the five logs with the fields the report reads.
+
+    ``source`` may map a log name to its messages (for instance a stored stream).
+    """
 
     def cur(log, fields):
-        return current_log(spark, base_dir, log, fields, cut=cut)
+        return current_log(spark, base_dir, log, fields, cut=cut, source=source)
 
     return ClubInputs(
         periods=cur("acct_period_log", ["acctyear", "acctmnth", "frdate", "todate"]),

@@ -36,15 +36,15 @@ def current_rows(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS,
     return cdc.current_state(msgs).select(*ROW_COLUMNS)
 
 
-def current_log(spark: SparkSession, base_dir: str, log: str, fields: Sequence[str],
-                cut=None, one_per_id: bool = False) -> DataFrame:
+def current_log(spark: SparkSession, base_dir: str | None, log: str, fields: Sequence[str],
+                cut=None, one_per_id: bool = False, source=None) -> DataFrame:
     """Current rows of one log with the requested fields typed.
 
     Fields are parsed before the shuffle so the message text is not carried through
     it; only the columns a report needs travel.
     """
     cols = list(dict.fromkeys([*fields, *VERSION_FIELDS]))
-    parsed = read_log(spark, base_dir, log, cols, keep_value=False, cut=cut)
+    parsed = read_log(spark, base_dir, log, cols, keep_value=False, cut=cut, source=source)
     if one_per_id:
         cur = cdc.current_state_one(parsed)
     else:

@@ -42,11 +42,15 @@ class PremiumInputs:
     dates: DataFrame
 
 
-def load_inputs(spark: SparkSession, base_dir: str, cut=None, one_per_id: bool = False) -> PremiumInputs:
-    """Current rows of the five logs with the fields the report reads."""
+def load_inputs(spark: SparkSession, base_dir: str | None, cut=None, one_per_id: bool = False,
+                source=None) -> PremiumInputs:
+    """Current rows of the five logs with the fields the report reads.
+
+    ``source`` may map a log name to its messages (for instance a stored stream).
+    """
 
     def cur(log, fields):
-        return current_log(spark, base_dir, log, fields, cut=cut, one_per_id=one_per_id)
+        return current_log(spark, base_dir, log, fields, cut=cut, one_per_id=one_per_id, source=source)
 
     return PremiumInputs(
         periods=cur("acct_period_log", ["acctyear", "acctmnth", "frdate", "todate"]),

@@ -14,7 +14,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.json_text import field_text, int_from_text, is_json_object, parse_object
+from changeflow.functions.json_text import (
+    field_text,
+    int_from_text,
+    is_json_object,
+    number_members,
+    parse_object,
+)
 from changeflow.schemas import INT_FIELDS, LOG_FIELDS, LOGS
 from changeflow.sources.messages import read_messages
 
@@ -46,15 +52,18 @@ def parse_log(messages: DataFrame, log: str, fields: Sequence[str] | None = None
         raise ValueError(f"{log} declares no field {unknown}")
     ints = INT_FIELDS.get(log, frozenset())
     parsed = parse_object(F.col("value"), wanted)
+    keys, nums = number_members(F.col("value"))
     base = messages.select(
         *[c for c in ("kpartition", "koffset", "ktime") if meta],
         "value",
         parsed.alias("_j"),
+        keys.alias("_nk"),
+        nums.alias("_nv"),
     )
     ok = is_json_object(F.col("value"), F.col("_j"))
     cols = []
     for f in wanted:
-        txt = field_text(F.col("value"), F.col("_j"), f)
+        txt = field_text(F.col("_j"), f, F.col("_nk"), F.col("_nv"))
         col = int_from_text(txt) if f in ints else txt
         cols.append(F.when(ok, col).alias(f))
     out = base.select(
@@ -67,13 +76,15 @@ def parse_log(messages: DataFrame, log: str, fields: Sequence[str] | None = None
     return out
 
 
-def read_log(spark: SparkSession, base_dir: str, log: str, fields: Sequence[str] | None = None,
-             keep_value: bool = False, cut=None) -> DataFrame:
+def read_log(spark: SparkSession, base_dir: str | None, log: str, fields: Sequence[str] | None = None,
+             keep_value: bool = False, cut=None, source=None) -> DataFrame:
     """Read a stored change log and parse the requested fields.
 
     ``cut`` keeps only messages that had arrived by that time (inclusive).
+    ``source``, when given, maps a log name to its message DataFrame and replaces
+    reading ``<base_dir>/<log>.parquet``.
     """
-    msgs = read_messages(spark, base_dir, log)
+    msgs = source(log) if source is not None else read_messages(spark, base_dir, log)
     if cut is not None:
         msgs = msgs.where(F.col("ktime") <= F.lit(cut).cast("timestamp_ntz"))
     return parse_log(msgs, log, fields, keep_value=keep_value)
