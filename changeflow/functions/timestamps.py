@@ -22,13 +22,13 @@ def day_first_to_iso(text: Column) -> Column:
         return F.regexp_extract(text, DAY_FIRST, i)
 
     dd, mm, yy, hh, mi, ss, frac, ampm = (g(i) for i in range(1, 9))
-    hour = hh.cast("int")
+    hour = hh.try_cast("int")
     date_text = F.concat(F.lit("20"), yy, F.lit("-"), mm, F.lit("-"), dd)
     real_date = F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd")).isNotNull()
     ok = (
         text.rlike(DAY_FIRST)
         & real_date
-        & (hour <= 23) & (mi.cast("int") <= 59) & (ss.cast("int") <= 59)
+        & (hour <= 23) & (mi.try_cast("int") <= 59) & (ss.try_cast("int") <= 59)
         & (((ampm == "AM") & (hour <= 11)) | ((ampm == "PM") & (hour >= 12)))
     )
     short = (
