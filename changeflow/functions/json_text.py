@@ -3,10 +3,10 @@
 The change-log feeds are read by field *text*: a JSON string gives its content,
 a number gives its literal as written (``12.50`` stays ``12.50``), and ``null`` or
 an absent field gives null.  Spark's JSON reader normalises number literals
-(``12.50`` becomes ``12.5``), so the literals of all number members are pulled
-out of the raw message once (a key-anchored pattern), and a field whose parsed
-text is a fraction or exponent number takes its literal from there.  Integers and
-strings, nearly every field, cost one JSON parse per message.
+(``12.50`` becomes ``12.5``, ``15448198.80`` becomes ``1.54481988E7``), so a
+message where a requested text field parsed to a fraction or exponent number is
+parsed again with its bare numbers quoted, which keeps each literal as written.
+Integers and strings, nearly every field, cost one JSON parse per message.
 """
 
 from __future__ import annotations
@@ -47,39 +47,41 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     )
 
 
-# A member whose value is a bare number: key and literal.  The key must follow
-# ``{`` or ``,``; inside a JSON string a quote is always escaped, so this cannot
-# match there.  The lookahead leaves the next separator for the next member.
-_NUMBER_MEMBER = r'[{,]\s*"([A-Za-z0-9_]+)"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+# A member whose value is a bare number.  The key's closing quote is not escaped,
+# so this cannot match inside a JSON string, where every quote is escaped.
+_BARE_NUMBER = r'((?<!\\)"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}\]])'
 _FRACTION_NUMBER = r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$"
 
 
-# Cheap test for a member whose value is a bare fraction or exponent number (a
-# rare hit inside a string only costs the extraction below).
-_MAY_HOLD_FRACTION = r'"\s*:\s*-?[0-9]+(\.[0-9]|[eE])'
+def may_differ(parsed: Column, fields) -> Column:
+    """True when some of ``fields`` parsed to a fraction or exponent number.
 
+    Only then can a literal as written differ from Spark's parsed text.  The test
+    runs on the short parsed values, not on the whole message.
+    """
+    out = F.lit(False)
+    for f in fields:
+        out = out | F.coalesce(parsed[f].rlike(_FRACTION_NUMBER), F.lit(False))
+    return out
 
-def number_members(value: Column) -> tuple[Column, Column]:
-    """Keys and literals of all bare-number members of a flat object, in order.
 
-    Null for text without any bare fraction or exponent number, which is almost
-    every message, so the extraction runs only where a literal could differ.
-    """
-    maybe = value.rlike(_MAY_HOLD_FRACTION)
-    return (F.when(maybe, F.regexp_extract_all(value, F.lit(_NUMBER_MEMBER), 1)),
-            F.when(maybe, F.regexp_extract_all(value, F.lit(_NUMBER_MEMBER), 2)))
+def quote_numbers(value: Column) -> Column:
+    """The message with every bare number member turned into a string of its literal."""
+    return F.regexp_replace(value, F.lit(_BARE_NUMBER), F.lit('$1"$2"'))
 
 
-def field_text(parsed: Column, field: str, num_keys: Column, num_values: Column) -> Column:
-    """Text of one field: string content, number literal as written, or null.
+def exact_object(value: Column, parsed: Column, fields: list[str], text_fields: list[str]) -> Column:
+    """The named fields as text, with number literals as written.
 
-    ``num_keys`` / ``num_values`` come from :func:`number_members` over the same text;
-    they are consulted only when the parsed text is a fraction or exponent number.
+    ``parsed`` is the (already projected) :func:`parse_object` struct of ``value``.
+    The result equals it, except that on messages where a text field parsed to a
+    fraction or exponent number the message is parsed again with its bare numbers
+    quoted.  Only those messages are parsed twice.
     """
-    txt = parsed[field]
-    pos = F.array_position(num_keys, field)
-    raw = F.when(pos > 0, F.element_at(num_values, pos.cast("int")))
-    return F.when(num_keys.isNotNull() & txt.rlike(_FRACTION_NUMBER), F.coalesce(raw, txt)).otherwise(txt)
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    again = F.from_json(quote_numbers(value), schema)
+    plain = F.when(parsed.isNotNull(), F.struct(*[parsed[f].alias(f) for f in fields]))
+    return F.when(may_differ(parsed, text_fields), again).otherwise(plain)
 
 
 def int_from_text(txt: Column) -> Column:

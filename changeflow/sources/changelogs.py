@@ -14,13 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.json_text import (
-    field_text,
-    int_from_text,
-    is_json_object,
-    number_members,
-    parse_object,
-)
+from changeflow.functions.json_text import exact_object, int_from_text, is_json_object, parse_object
 from changeflow.schemas import INT_FIELDS, LOG_FIELDS, LOGS
 from changeflow.sources.messages import read_messages
 
@@ -51,20 +45,16 @@ def parse_log(messages: DataFrame, log: str, fields: Sequence[str] | None = None
     if unknown:
         raise ValueError(f"{log} declares no field {unknown}")
     ints = INT_FIELDS.get(log, frozenset())
-    parsed = parse_object(F.col("value"), wanted)
-    keys, nums = number_members(F.col("value"))
-    base = messages.select(
-        *[c for c in ("kpartition", "koffset", "ktime") if meta],
-        "value",
-        parsed.alias("_j"),
-        keys.alias("_nk"),
-        nums.alias("_nv"),
-    )
+    meta_cols = [c for c in ("kpartition", "koffset", "ktime") if meta]
+    # Integer fields never need the literal: a fraction is not an integer either way.
+    base = messages.select(*meta_cols, "value", parse_object(F.col("value"), wanted).alias("_j"))
+    if wanted:
+        exact = exact_object(F.col("value"), F.col("_j"), wanted, [f for f in wanted if f not in ints])
+        base = base.select(*meta_cols, "value", "_j", exact.alias("_x"))
     ok = is_json_object(F.col("value"), F.col("_j"))
     cols = []
     for f in wanted:
-        txt = field_text(F.col("_j"), f, F.col("_nk"), F.col("_nv"))
-        col = int_from_text(txt) if f in ints else txt
+        col = int_from_text(F.col("_j")[f]) if f in ints else F.col("_x")[f]
         cols.append(F.when(ok, col).alias(f))
     out = base.select(
         F.lit(log).alias("log"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.json_text import field_text, is_json_object, number_members, parse_object
+from changeflow.functions.json_text import exact_object, is_json_object, parse_object
 from changeflow.operators import cdc
 from changeflow.operators.changelog import diff
 from changeflow.plans import club, premium
@@ -57,14 +57,11 @@ def logs_stream(spark: SparkSession, folder: str, logs: Sequence[str],
 
 def _version_rows(batch: DataFrame) -> DataFrame:
     """``log, id, datime, op_type, value`` of usable messages of any change log."""
-    j = parse_object(F.col("value"), ["id", "datime", "op_type"])
-    keys, nums = number_members(F.col("value"))
-    b = batch.select("log", "value", j.alias("_j"), keys.alias("_nk"), nums.alias("_nv"))
+    fields = ["id", "datime", "op_type"]
+    b = batch.select("log", "value", parse_object(F.col("value"), fields).alias("_j"))
+    b = b.select("log", "value", "_j", exact_object(F.col("value"), F.col("_j"), fields, fields).alias("_x"))
     ok = is_json_object(F.col("value"), F.col("_j"))
-    rows = b.select("log", ok.alias("is_object"),
-                    *[field_text(F.col("_j"), f, F.col("_nk"), F.col("_nv")).alias(f)
-                      for f in ("id", "datime", "op_type")],
-                    "value")
+    rows = b.select("log", ok.alias("is_object"), *[F.col("_x")[f].alias(f) for f in fields], "value")
     return cdc.usable_versions(rows).select(*ROW_COLUMNS)
 
 
