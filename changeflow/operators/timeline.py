@@ -23,11 +23,27 @@ from pyspark.sql import functions as F
 from changeflow.operators.cdc import DELETE, usable_versions
 
 
+def arrival_day(arrival: str = "ktime") -> Column:
+    """Steps of one arrival day: what a daily micro-batch job sees."""
+    return F.to_date(F.col(arrival))
+
+
+def arrival_record(log: str) -> Column:
+    """Steps of one message: arrival time, then log, partition and offset."""
+    return F.struct(F.col("ktime"), F.lit(log).alias("log"), F.col("kpartition"), F.col("koffset"))
+
+
 def validity(parsed: DataFrame, keys: Sequence[str] = ("id",), version: str = "datime",
-             op: str = "op_type", arrival: str = "ktime") -> DataFrame:
-    """Current rows with ``valid_from`` / ``valid_to`` arrival days (``valid_to`` may be null)."""
+             op: str = "op_type", step: Column | None = None) -> DataFrame:
+    """Current rows with ``valid_from`` / ``valid_to`` steps (``valid_to`` may be null).
+
+    A step is an arrival day by default; any orderable ``step`` works, such as
+    :func:`arrival_record` for one step per message.  The columns keep the name
+    ``day`` downstream whatever the step is.
+    """
     keys = list(keys)
-    usable = usable_versions(parsed, keys, version).withColumn("valid_from", F.to_date(F.col(arrival)))
+    step = arrival_day() if step is None else step
+    usable = usable_versions(parsed, keys, version).withColumn("valid_from", step)
     first = usable.groupBy(*keys, version).agg(F.min("valid_from").alias("_first"))
     later = Window.partitionBy(*keys).orderBy(F.col(version).desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)

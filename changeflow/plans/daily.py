@@ -30,13 +30,14 @@ from changeflow.sources.changelogs import VERSION_FIELDS, read_log
 DEC = "decimal(38,2)"
 
 
-def _intervals(spark, base_dir, log, fields):
+def _intervals(spark, base_dir, log, fields, grain="day"):
     parsed = read_log(spark, base_dir, log, [*fields, *VERSION_FIELDS])
-    return tl.validity(parsed)
+    step = tl.arrival_day() if grain == "day" else tl.arrival_record(log)
+    return tl.validity(parsed, step=step)
 
 
-def _period_intervals(spark, base_dir, year, month):
-    p = _intervals(spark, base_dir, "acct_period_log", ["acctyear", "acctmnth", "frdate", "todate"])
+def _period_intervals(spark, base_dir, year, month, grain="day"):
+    p = _intervals(spark, base_dir, "acct_period_log", ["acctyear", "acctmnth", "frdate", "todate"], grain)
     return p.where((F.col("acctyear") == year) & (F.col("acctmnth") == month)).select(
         "frdate", "todate", F.col("valid_from").alias("p_from"), F.col("valid_to").alias("p_to"))
 
@@ -75,17 +76,22 @@ def _agent_messages(group_values: DataFrame, group_keys: list[str], count: str,
 
 
 def premium_daily(spark: SparkSession, base_dir: str, year: str = premium_plan.YEAR,
-                  month: str = premium_plan.MONTH) -> DataFrame:
-    """Each arrival day's withdraw/add messages of the premium report."""
-    heads = _intervals(spark, base_dir, "contract_header_log", ["chdrnum", "chdrcoy", "statcode", "validflag"])
+                  month: str = premium_plan.MONTH, grain: str = "day") -> DataFrame:
+    """Each arrival day's withdraw/add messages of the premium report.
+
+    ``grain="record"`` gives the messages after every single input message instead,
+    in arrival order across the five logs; ``day`` then holds that message's
+    ``(ktime, log, kpartition, koffset)``.
+    """
+    heads = _intervals(spark, base_dir, "contract_header_log", ["chdrnum", "chdrcoy", "statcode", "validflag"], grain)
     heads = premium_plan.eligible_contracts(heads)
-    covers = _intervals(spark, base_dir, "proposal_cover_log", ["chdrnum", "chdrcoy", "instprem"]) \
+    covers = _intervals(spark, base_dir, "proposal_cover_log", ["chdrnum", "chdrcoy", "instprem"], grain) \
         .where(F.col("chdrcoy") == premium_plan.COMPANY)
-    dates = _intervals(spark, base_dir, "contract_date_log", ["chdrnum", "hpropdte"]) \
+    dates = _intervals(spark, base_dir, "contract_date_log", ["chdrnum", "hpropdte"], grain) \
         .where(F.col("chdrnum").isNotNull())
-    splits = _intervals(spark, base_dir, "agent_split_log", ["chdrnum", "agntnum", "splitb"]) \
+    splits = _intervals(spark, base_dir, "agent_split_log", ["chdrnum", "agntnum", "splitb"], grain) \
         .where(F.col("chdrnum").isNotNull())
-    periods = _period_intervals(spark, base_dir, year, month)
+    periods = _period_intervals(spark, base_dir, year, month, grain)
 
     one = F.lit(1).cast("long")
     contract_names = ["n_head", "n_cover", "cover_sum", "cover_nn", "n_dates"]
@@ -185,3 +191,17 @@ def premium_changelog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def club_changelog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the club report day by day of arrival."""
     return club_daily(spark, base_dir)
+
+
+def premium_per_record_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The premium report's withdraw/add messages after every input message.
+
+    Messages of the five logs are taken in arrival order (``ktime``, then log,
+    partition and offset); after each one, agents whose row changed get a
+    withdrawal of the old row and an addition of the new one, as a record-at-a-time
+    engine emits them.  Applying all messages in order gives the premium report.
+    """
+    out = premium_daily(spark, base_dir, grain="record")
+    return out.select(F.col("day.ktime").alias("ktime"), F.col("day.log").alias("log"),
+                      F.col("day.kpartition").alias("kpartition"), F.col("day.koffset").alias("koffset"),
+                      "status", "agntnum", "sumIPIFPS")
