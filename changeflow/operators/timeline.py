@@ -44,14 +44,18 @@ def validity(parsed: DataFrame, keys: Sequence[str] = ("id",), version: str = "d
     keys = list(keys)
     step = arrival_day() if step is None else step
     usable = usable_versions(parsed, keys, version).withColumn("valid_from", step)
-    first = usable.groupBy(*keys, version).agg(F.min("valid_from").alias("_first"))
-    later = Window.partitionBy(*keys).orderBy(F.col(version).desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ends = first.withColumn("valid_to", F.min("_first").over(later)).drop("_first")
-    out = usable.join(ends, [*keys, version], "inner")
+    # Rows of a key in descending version order (ties in a fixed order): the least
+    # step over the rows before a version's first row is the first arrival of any
+    # greater version.  Both windows share one shuffle by key.
+    tie = [F.col(c) for c in ("kpartition", "koffset") if c in parsed.columns]
+    order = [F.col(version).desc(), F.col("valid_from"), *tie]
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys, version).orderBy(*order)
+    ends = (usable.withColumn("_before", F.min("valid_from").over(before))
+            .withColumn("valid_to", F.first("_before").over(group)).drop("_before"))
     live = F.col(op).isNotNull() & (F.col(op) != F.lit(DELETE))
     nonempty = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
-    return out.where(live & nonempty)
+    return ends.where(live & nonempty)
 
 
 def overlap(left_from: Column, left_to: Column, right_from: Column, right_to: Column):
@@ -63,13 +67,17 @@ def overlap(left_from: Column, left_to: Column, right_from: Column, right_to: Co
 
 
 def deltas(intervals: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """``keys, day, <measures>``: ``+m`` on ``valid_from`` and ``-m`` on ``valid_to``."""
+    """``keys, day, <measures>``: ``+m`` on ``valid_from`` and ``-m`` on ``valid_to``.
+
+    One pass over the intervals: each row yields its start and (when closed) its end.
+    """
     keys = list(keys)
-    start = intervals.select(*keys, F.col("valid_from").alias("day"),
-                             *[m.alias(n) for n, m in measures.items()])
-    end = intervals.where(F.col("valid_to").isNotNull()).select(
-        *keys, F.col("valid_to").alias("day"), *[(-m).alias(n) for n, m in measures.items()])
-    return start.unionByName(end)
+    names = list(measures)
+    start = F.struct(F.col("valid_from").alias("day"), *[m.alias(n) for n, m in measures.items()])
+    end = F.struct(F.col("valid_to").alias("day"), *[(-m).alias(n) for n, m in measures.items()])
+    both = F.filter(F.array(start, end), lambda e: e["day"].isNotNull())
+    return intervals.select(*keys, F.explode(both).alias("_e")) \
+        .select(*keys, F.col("_e.day").alias("day"), *[F.col(f"_e.{n}").alias(n) for n in names])
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str], names: Sequence[str]) -> DataFrame:
