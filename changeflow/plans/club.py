@@ -47,22 +47,34 @@ class ClubInputs:
     covers: DataFrame
 
 
-def load_inputs(spark: SparkSession, base_dir: str | None, cut=None, source=None) -> ClubInputs:
+# The fields the report reads from each log.
+FIELDS = {
+    "acct_period_log": ["acctyear", "acctmnth", "frdate", "todate"],
+    "contract_date_log": ["id", "chdrnum", "chdrcoy", "validflag", "hoissdte"],
+    "agent_production_log": ["chdrnum", "agntnum", "cntcount", "acctyr", "mnth"],
+    "agent_credit_log": ["chdrnum", "agentnum", "initsc"],
+    "issued_cover_log": ["chdrnum", "chdrcoy", "validflag", "statcode", "life", "coverage", "rider"],
+}
+
+
+def load_inputs(spark: SparkSession, base_dir: str | None, cut=None, source=None,
+                parsed_source=None) -> ClubInputs:
     """Current rows of the five logs with the fields the report reads.
 
-    ``source`` may map a log name to its messages (for instance a stored stream).
+    ``source`` may map a log name to its messages, ``parsed_source`` to rows that
+    are already parsed (for instance the stored rows of a stream).
     """
 
-    def cur(log, fields):
-        return current_log(spark, base_dir, log, fields, cut=cut, source=source)
+    def cur(log):
+        return current_log(spark, base_dir, log, FIELDS[log], cut=cut, source=source,
+                           parsed_source=parsed_source)
 
     return ClubInputs(
-        periods=cur("acct_period_log", ["acctyear", "acctmnth", "frdate", "todate"]),
-        dates=cur("contract_date_log", ["id", "chdrnum", "chdrcoy", "validflag", "hoissdte"]),
-        production=cur("agent_production_log", ["chdrnum", "agntnum", "cntcount", "acctyr", "mnth"]),
-        credits=cur("agent_credit_log", ["chdrnum", "agentnum", "initsc"]),
-        covers=cur("issued_cover_log",
-                   ["chdrnum", "chdrcoy", "validflag", "statcode", "life", "coverage", "rider"]),
+        periods=cur("acct_period_log"),
+        dates=cur("contract_date_log"),
+        production=cur("agent_production_log"),
+        credits=cur("agent_credit_log"),
+        covers=cur("issued_cover_log"),
     )
 
 
@@ -143,6 +155,15 @@ def _stages(inp: ClubInputs, periods: DataFrame, keys: list[str]):
     return issued, cases, credits, riders, qualified, per_case
 
 
+def contributions(inp: ClubInputs, year: str = YEAR, month: str = MONTH) -> DataFrame:
+    """Each qualifying (agent, contract) pair's part of the agent's total:
+    ``agntnum, chdrnum, n, nn, s`` with ``s`` the cases."""
+    per_case = _stages(inp, select_period(inp.periods, year, month), [])[-1]
+    return per_case.where("meets").groupBy("agntnum", "chdrnum").agg(
+        F.count(F.lit(1)).alias("n"), F.count("cntcount").alias("nn"),
+        F.sum("cntcount").cast("decimal(38,2)").alias("s"))
+
+
 def report(inp: ClubInputs, year: str = YEAR, month: str = MONTH) -> DataFrame:
     """The club report over current-state inputs: ``agntnum, cases``."""
     per_case = _stages(inp, select_period(inp.periods, year, month), [])[-1]

@@ -37,14 +37,21 @@ def current_rows(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS,
 
 
 def current_log(spark: SparkSession, base_dir: str | None, log: str, fields: Sequence[str],
-                cut=None, one_per_id: bool = False, source=None) -> DataFrame:
+                cut=None, one_per_id: bool = False, source=None, parsed_source=None) -> DataFrame:
     """Current rows of one log with the requested fields typed.
 
     Fields are parsed before the shuffle so the message text is not carried through
-    it; only the columns a report needs travel.
+    it; only the columns a report needs travel.  ``parsed_source`` may map a log name
+    to rows that are already parsed (its fields, the version fields, ``is_object``
+    and arrival metadata), such as a stored stream.
     """
     cols = list(dict.fromkeys([*fields, *VERSION_FIELDS]))
-    parsed = read_log(spark, base_dir, log, cols, keep_value=False, cut=cut, source=source)
+    if parsed_source is not None:
+        parsed = parsed_source(log)
+        if cut is not None:
+            parsed = parsed.where(F.col("ktime") <= F.lit(cut).cast("timestamp_ntz"))
+    else:
+        parsed = read_log(spark, base_dir, log, cols, keep_value=False, cut=cut, source=source)
     if one_per_id:
         cur = cdc.current_state_one(parsed)
     else:

@@ -42,23 +42,34 @@ class PremiumInputs:
     dates: DataFrame
 
 
+# The fields the report reads from each log.
+FIELDS = {
+    "acct_period_log": ["acctyear", "acctmnth", "frdate", "todate"],
+    "contract_header_log": ["id", "datime", "chdrnum", "chdrcoy", "statcode", "validflag"],
+    "proposal_cover_log": ["id", "chdrnum", "chdrcoy", "instprem", "singp"],
+    "agent_split_log": ["id", "chdrnum", "agntnum", "splitb"],
+    "contract_date_log": ["id", "chdrnum", "hpropdte"],
+}
+
+
 def load_inputs(spark: SparkSession, base_dir: str | None, cut=None, one_per_id: bool = False,
-                source=None) -> PremiumInputs:
+                source=None, parsed_source=None) -> PremiumInputs:
     """Current rows of the five logs with the fields the report reads.
 
-    ``source`` may map a log name to its messages (for instance a stored stream).
+    ``source`` may map a log name to its messages, ``parsed_source`` to rows that
+    are already parsed (for instance the stored rows of a stream).
     """
 
-    def cur(log, fields):
-        return current_log(spark, base_dir, log, fields, cut=cut, one_per_id=one_per_id, source=source)
+    def cur(log):
+        return current_log(spark, base_dir, log, FIELDS[log], cut=cut, one_per_id=one_per_id,
+                           source=source, parsed_source=parsed_source)
 
     return PremiumInputs(
-        periods=cur("acct_period_log", ["acctyear", "acctmnth", "frdate", "todate"]),
-        contracts=cur("contract_header_log",
-                      ["id", "datime", "chdrnum", "chdrcoy", "statcode", "validflag"]),
-        covers=cur("proposal_cover_log", ["id", "chdrnum", "chdrcoy", "instprem", "singp"]),
-        splits=cur("agent_split_log", ["id", "chdrnum", "agntnum", "splitb"]),
-        dates=cur("contract_date_log", ["id", "chdrnum", "hpropdte"]),
+        periods=cur("acct_period_log"),
+        contracts=cur("contract_header_log"),
+        covers=cur("proposal_cover_log"),
+        splits=cur("agent_split_log"),
+        dates=cur("contract_date_log"),
     )
 
 
@@ -142,6 +153,20 @@ def agent_totals(per_split: DataFrame, period_keys: list[str] | None = None) ->
     return per_split.groupBy(*keys, "agntnum").agg(F.sum("ip").cast("double").alias("sumIPIFPS"))
 
 
+def contributions(inp: PremiumInputs, year: str = YEAR, month: str = MONTH,
+                  share: str = "truncate") -> DataFrame:
+    """Each contract's part of every agent's total: ``agntnum, chdrnum, n, nn, s``.
+
+    ``n`` counts the (contract, split) groups, ``nn`` those with a non-null share,
+    ``s`` sums the shares exactly.  Agent totals are sums of these over contracts, so
+    a change to some contracts changes the totals by the difference of their parts.
+    """
+    per_split = premium_per_split(inp, select_period(inp.periods, year, month), [], share)
+    ip = F.col("ip").cast("decimal(38,2)")
+    return per_split.groupBy("agntnum", "chdrnum").agg(
+        F.count(F.lit(1)).alias("n"), F.count(ip).alias("nn"), F.sum(ip).cast("decimal(38,2)").alias("s"))
+
+
 def report(inp: PremiumInputs, year: str = YEAR, month: str = MONTH,
            share: str = "truncate") -> DataFrame:
     """The premium report over current-state inputs: ``agntnum, sumIPIFPS``."""

@@ -28,7 +28,7 @@ from changeflow.operators import cdc
 from changeflow.operators.changelog import diff
 from changeflow.plans import club, premium
 from changeflow.plans.changelogs import envelope_messages, rejected_changes
-from changeflow.plans.logs import ROW_COLUMNS, current_rows
+from changeflow.plans.logs import ROW_COLUMNS
 from changeflow.schemas import CLUB_LOGS, LOG_FIELDS, LOGS, PREMIUM_LOGS, typed_schema
 from changeflow.session import work_dir
 from changeflow.sources.changelogs import parse_log
@@ -140,74 +140,151 @@ def cdc_ingest_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report changelogs
 
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("agntnum", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("nn", T.LongType()),
+    T.StructField("s", T.DecimalType(38, 2)),
+])
+PERIOD_LOG = "acct_period_log"
+
+
+def totals_of(contrib: DataFrame) -> DataFrame:
+    """Per agent: groups ``n``, non-null groups ``nn`` and exact sum ``s``; agents with n > 0."""
+    t = contrib.groupBy("agntnum").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("nn").cast("long").alias("nn"),
+        F.sum("s").cast("decimal(38,2)").alias("s"))
+    return t.where(F.col("n") > 0)
+
+
+def report_of(totals: DataFrame, measure: str) -> DataFrame:
+    """The report rows of per-agent totals: the sum as double, null when no part is."""
+    return totals.select("agntnum", F.when(F.col("nn") > 0, F.col("s").cast("double")).alias(measure))
+
+
+class ReportSpec:
+    """What an incremental report job needs: its logs, their fields, and how to
+    compute per-contract contributions from current-state inputs."""
+
+    def __init__(self, fields: dict, contributions: Callable[[Callable[[str], DataFrame]], DataFrame]):
+        self.fields = fields
+        self.logs = list(fields)
+        self.contributions = contributions
+
+
+def premium_spec(spark: SparkSession, **params) -> ReportSpec:
+    return ReportSpec(premium.FIELDS, lambda parsed: premium.contributions(
+        premium.load_inputs(spark, None, parsed_source=parsed), **params))
+
+
+def club_spec(spark: SparkSession, **params) -> ReportSpec:
+    return ReportSpec(club.FIELDS, lambda parsed: club.contributions(
+        club.load_inputs(spark, None, parsed_source=parsed), **params))
 
-def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str,
-                           report: Callable[[Callable[[str], DataFrame]], DataFrame],
-                           measure: str, once: bool = True):
+
+def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spec: ReportSpec,
+                           measure: str = "sumIPIFPS", once: bool = True):
     """Keep a report current over streamed logs and publish each change.
 
-    Per micro-batch ``n``: the batch's messages are stored; the report is computed
-    over stored messages of batches ``<= n``; its difference from the totals of
-    batch ``n-1`` is written as the changelog of ``n`` (per agent a withdrawal
-    before its addition), as envelope messages for the topic and, for rows with a
-    null agent or total, to a reject output; the totals are stored as version ``n``.
+    Per micro-batch ``n``:
+
+    * the batch's messages are parsed once and stored per log (``rows/<log>``);
+    * the contracts it affects are the contracts of its messages and of the earlier
+      versions of the same rows (an update can move a row to another contract);
+    * every version of every row that ever belonged to those contracts is read,
+      current state is taken as of ``n-1`` and as of ``n``, and the contracts'
+      contributions to agent totals are computed both ways;
+    * the difference is added to the stored per-agent totals of ``n-1`` (row count,
+      non-null count and exact sum, so zero, null and absent stay distinct);
+    * the change of the report rows is written as the changelog of ``n`` (per agent a
+      withdrawal before its addition), as envelope messages for the topic, and, for
+      rows with a null agent or total, to a reject output.
+
+    A batch that changes the period table, and the first batch, recompute all
+    contracts.  Every output of ``n`` is overwritten from inputs of batches ``<= n``,
+    so a replayed batch rewrites the same output.
     """
-    logs_root = os.path.join(out_dir, "logs")
+    rows_root = os.path.join(out_dir, "rows")
     totals_root = os.path.join(out_dir, "totals")
 
+    def stored(spark, log, upto, only=None):
+        schema = parse_log(spark.createDataFrame([], STORED_SCHEMA), log,
+                           [*spec.fields[log], "id", "datime", "op_type"]).schema
+        df = read_versions(spark, os.path.join(rows_root, log), schema).where(F.col("batch_id") <= upto)
+        return df.where(F.col("batch_id") == only) if only is not None else df
+
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*STORED_SCHEMA.names).write.mode("overwrite").partitionBy("log") \
-            .parquet(os.path.join(logs_root, f"batch_id={batch_id}"))
-        stored = read_versions(spark, logs_root, STORED_SCHEMA, upto=batch_id)
-
-        def messages(log: str) -> DataFrame:
-            return stored.where(F.col("log") == log).select("kpartition", "koffset", "ktime", "value")
-
-        new = report(messages).persist()
-        cols = new.columns
-        old = latest_version(spark, totals_root, new.schema, upto=batch_id - 1)
-        if old is None:
-            old = spark.createDataFrame([], new.schema)
-        changes = diff(old.select(*cols), new).persist()
+        batch = batch.persist()
+        for log in spec.logs:
+            fields = list(dict.fromkeys([*spec.fields[log], "id", "datime", "op_type"]))
+            parsed = parse_log(batch.where(F.col("log") == log), log, fields)
+            write_version(parsed, os.path.join(rows_root, log), batch_id)
+        periods_changed = batch.where(F.col("log") == PERIOD_LOG).limit(1).count() > 0
+        batch.unpersist()
+
+        prev = latest_version(spark, totals_root, TOTALS_SCHEMA, upto=batch_id - 1)
+        if prev is None or periods_changed:
+            contrib = spec.contributions(lambda log: stored(spark, log, batch_id))
+            new = totals_of(contrib)
+        else:
+            touched = None
+            for log in spec.logs:
+                if log == PERIOD_LOG:
+                    continue
+                now = stored(spark, log, batch_id, only=batch_id)
+                ids = now.where(F.col("id").isNotNull()).select("id").distinct()
+                earlier = stored(spark, log, batch_id - 1).join(ids, "id", "left_semi")
+                part = now.select("chdrnum").unionByName(earlier.select("chdrnum"))
+                touched = part if touched is None else touched.unionByName(part)
+            affected = touched.where(F.col("chdrnum").isNotNull()).distinct().persist()
+
+            def restricted(upto):
+                def rows(log):
+                    df = stored(spark, log, upto)
+                    if log == PERIOD_LOG:
+                        return df
+                    ids = df.join(affected, "chdrnum", "left_semi").select("id").distinct()
+                    return df.join(ids, "id", "left_semi")
+                return rows
+
+            after = spec.contributions(restricted(batch_id)).join(affected, "chdrnum", "left_semi")
+            before = spec.contributions(restricted(batch_id - 1)).join(affected, "chdrnum", "left_semi")
+            neg = before.select("agntnum", (-F.col("n")).alias("n"), (-F.col("nn")).alias("nn"),
+                                (-F.col("s")).alias("s"))
+            delta = after.select("agntnum", "n", "nn", "s").unionByName(neg)
+            new = totals_of(prev.unionByName(delta))
+            new = new.persist()
+            new.count()
+            affected.unpersist()
+        write_version(new.select(*TOTALS_SCHEMA.names), totals_root, batch_id)
+        new = latest_version(spark, totals_root, TOTALS_SCHEMA, upto=batch_id)
+        old_report = report_of(prev if prev is not None else spark.createDataFrame([], TOTALS_SCHEMA), measure)
+        changes = diff(old_report, report_of(new, measure)).persist()
         ordered = changes.repartition("agntnum").sortWithinPartitions("agntnum", "status")
         write_version(ordered, os.path.join(out_dir, "changelog"), batch_id)
         write_version(envelope_messages(changes, measure).select("agntnum", "status", "message")
                       .repartition("agntnum").sortWithinPartitions("agntnum", "status"),
                       os.path.join(out_dir, "topic"), batch_id)
         write_version(rejected_changes(changes, measure), os.path.join(out_dir, "rejects"), batch_id)
-        write_version(new, totals_root, batch_id)
         changes.unpersist()
-        new.unpersist()
 
     return run(source.writeStream.foreachBatch(each), checkpoint, once)
 
 
-def final_totals(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    t = latest_version(spark, os.path.join(out_dir, "totals"), schema)
-    return t if t is not None else spark.createDataFrame([], schema)
-
-
-PREMIUM_TOTALS = T.StructType([T.StructField("agntnum", T.StringType()),
-                               T.StructField("sumIPIFPS", T.DoubleType())])
-CLUB_TOTALS = T.StructType([T.StructField("agntnum", T.StringType()), T.StructField("cases", T.DoubleType())])
-
-
-def premium_report_over(spark: SparkSession):
-    return lambda source: premium.report(premium.load_inputs(spark, None, source=source))
-
-
-def club_report_over(spark: SparkSession):
-    return lambda source: club.report(club.load_inputs(spark, None, source=source)) \
-        .withColumnRenamed("cases", "sumIPIFPS")
+def final_totals(spark: SparkSession, out_dir: str, measure: str = "sumIPIFPS") -> DataFrame:
+    """The report after the last completed micro-batch."""
+    t = latest_version(spark, os.path.join(out_dir, "totals"), TOTALS_SCHEMA)
+    t = t if t is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+    return report_of(t, measure)
 
 
 def proposal_premium_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the premium report's logs, publish its changes, return the final report."""
     root = work_dir(spark, "proposal_premium_changelog")
     start_report_changelog(logs_stream(spark, base_dir, PREMIUM_LOGS), root, os.path.join(root, "_checkpoint"),
-                           premium_report_over(spark), "sumIPIFPS")
-    return final_totals(spark, root, PREMIUM_TOTALS)
+                           premium_spec(spark))
+    return final_totals(spark, root, "sumIPIFPS")
 
 
 def club_qualification_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,9 +294,7 @@ def club_qualification_changelog(spark: SparkSession, base_dir: str) -> DataFram
     """
     root = work_dir(spark, "club_qualification_changelog")
     start_report_changelog(logs_stream(spark, base_dir, CLUB_LOGS), root, os.path.join(root, "_checkpoint"),
-                           club_report_over(spark), "sumIPIFPS")
-    return final_totals(spark, root, PREMIUM_TOTALS).withColumnRenamed("sumIPIFPS", "cases")
+                           club_spec(spark))
+    return final_totals(spark, root, "sumIPIFPS").withColumnRenamed("sumIPIFPS", "cases")
 
 
-def batch_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_rows(spark, base_dir)

@@ -46,10 +46,10 @@ def _messages(spark, out_dir):
 def test_report_changelog_stream(spark, sf001, tmp_path, which):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     names = PREMIUM_LOGS if which == "premium" else CLUB_LOGS
-    report = cs.premium_report_over(spark) if which == "premium" else cs.club_report_over(spark)
+    spec = cs.premium_spec(spark) if which == "premium" else cs.club_spec(spark)
     chunk_topics(sf001, src, names, parts=3)
-    cs.start_report_changelog(cs.logs_stream(spark, src, names, max_files_per_trigger=1), out, ck, report, "sumIPIFPS")
-    final = cs.final_totals(spark, out, cs.PREMIUM_TOTALS)
+    cs.start_report_changelog(cs.logs_stream(spark, src, names, max_files_per_trigger=1), out, ck, spec)
+    final = cs.final_totals(spark, out)
     batch = (premium.proposal_premium_report(spark, sf001) if which == "premium"
              else club.club_qualification_report(spark, sf001).withColumnRenamed("cases", "sumIPIFPS"))
     oracle.assert_same_rows(oracle.rows_of_spark(final), oracle.rows_of_spark(batch))
@@ -57,10 +57,10 @@ def test_report_changelog_stream(spark, sf001, tmp_path, which):
     ch = _messages(spark, out)
     ids = sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "changelog")) if d.startswith("batch_id="))
     assert ids == [0, 1, 2]
-    state = spark.createDataFrame([], cs.PREMIUM_TOTALS)
+    state = spark.createDataFrame([], "agntnum string, sumIPIFPS double")
     for b in ids:
         state = apply_changes(state, ch.where(F.col("batch_id") == b).drop("batch_id"))
-        state = spark.createDataFrame(state.collect(), cs.PREMIUM_TOTALS)
+        state = spark.createDataFrame(state.collect(), "agntnum string, sumIPIFPS double")
     oracle.assert_same_rows(oracle.rows_of_spark(state), oracle.rows_of_spark(batch))
     # within a batch's output a withdrawal precedes the addition of the same agent
     for b in ids:
@@ -80,15 +80,15 @@ def test_report_changelog_stream(spark, sf001, tmp_path, which):
 def test_replayed_batch_rewrites_same_output(spark, sf001, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     chunk_topics(sf001, src, PREMIUM_LOGS, parts=2)
-    rep = cs.premium_report_over(spark)
-    cs.start_report_changelog(cs.logs_stream(spark, src, PREMIUM_LOGS, max_files_per_trigger=1), out, ck, rep, "sumIPIFPS")
+    rep = cs.premium_spec(spark)
+    cs.start_report_changelog(cs.logs_stream(spark, src, PREMIUM_LOGS, max_files_per_trigger=1), out, ck, rep)
     before = oracle.rows_of_spark(spark.read.parquet(os.path.join(out, "changelog")))
     commits = os.path.join(ck, "commits")
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
     for f in (str(last), f".{last}.crc"):  # as if the job stopped before committing
         if os.path.exists(os.path.join(commits, f)):
             os.remove(os.path.join(commits, f))
-    cs.start_report_changelog(cs.logs_stream(spark, src, PREMIUM_LOGS, max_files_per_trigger=1), out, ck, rep, "sumIPIFPS")
+    cs.start_report_changelog(cs.logs_stream(spark, src, PREMIUM_LOGS, max_files_per_trigger=1), out, ck, rep)
     after = oracle.rows_of_spark(spark.read.parquet(os.path.join(out, "changelog")))
     oracle.assert_same_rows(before, after)
 
@@ -144,3 +144,28 @@ def test_ingest_stream_splits_typed_and_quarantine(spark, odd_dir, tmp_path):
         assert typed.count() + quarantine.where(F.col("log") == log).count() == n
     exp = logs.quarantine(spark, odd_dir)
     oracle.assert_same_rows(oracle.rows_of_spark(quarantine.drop("batch_id")), oracle.rows_of_spark(exp))
+
+
+@pytest.mark.parametrize("which", ["premium", "club"])
+def test_incremental_batches_match_batch_report(spark, sf01, odd_dir, tmp_path, which):
+    for k, base in enumerate((sf01, odd_dir)):
+        src, out, ck = str(tmp_path / f"in{k}"), str(tmp_path / f"out{k}"), str(tmp_path / f"ck{k}")
+        names = PREMIUM_LOGS if which == "premium" else CLUB_LOGS
+        others = [n for n in names if n != "acct_period_log"]
+        chunk_topics(base, src, ["acct_period_log"], parts=1)
+        chunk_topics(base, src, others, parts=4)
+        spec = cs.premium_spec(spark) if which == "premium" else cs.club_spec(spark)
+        cs.start_report_changelog(cs.logs_stream(spark, src, names, max_files_per_trigger=1), out, ck, spec)
+        batches = sorted(os.listdir(os.path.join(out, "totals")))
+        assert len([b for b in batches if b.startswith("batch_id=")]) == 4
+        batch = (premium.proposal_premium_report(spark, base) if which == "premium"
+                 else club.club_qualification_report(spark, base).withColumnRenamed("cases", "sumIPIFPS"))
+        oracle.assert_same_rows(oracle.rows_of_spark(cs.final_totals(spark, out)), oracle.rows_of_spark(batch))
+        # every intermediate version equals the batch report over the messages read so far
+        ch = spark.read.parquet(os.path.join(out, "changelog"))
+        state = spark.createDataFrame([], "agntnum string, sumIPIFPS double")
+        for b in range(4):
+            state = apply_changes(state, ch.where(F.col("batch_id") == b).drop("batch_id"))
+            state = spark.createDataFrame(state.collect(), "agntnum string, sumIPIFPS double")
+            t = spark.read.parquet(os.path.join(out, "totals", f"batch_id={b}"))
+            oracle.assert_same_rows(oracle.rows_of_spark(state), oracle.rows_of_spark(cs.report_of(t, "sumIPIFPS")))
