@@ -71,6 +71,15 @@ def stream_text_lines(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def rebalance(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread messages evenly over ``partitions`` tasks before heavy per-message work.
+
+    Only worth a shuffle when a source has fewer partitions than the cluster has
+    cores (a topic with few partitions, a few large files).
+    """
+    return df.repartition(partitions)
+
+
 def until(df: DataFrame, cut, inclusive: bool = True) -> DataFrame:
     """Messages that had arrived by ``cut`` (a timestamp or its text)."""
     ts = F.lit(cut).cast("timestamp_ntz")

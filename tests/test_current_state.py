@@ -159,3 +159,13 @@ def test_current_state_plan_limits_before_shuffle(spark, sf01):
     plan = logs.current_rows(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan
+
+
+def test_named_views_support_sql(spark, sf01):
+    from changeflow.sources.sinks import register_current_views
+    names = register_current_views(spark, sf01, ("contract_header_log", "agent_split_log"))
+    assert names == ["contract_header", "agent_split"]
+    n = spark.sql("SELECT count(*) AS n FROM contract_header h JOIN agent_split s USING (chdrnum)").collect()[0].n
+    heads = logs.typed_current(spark, sf01, "contract_header_log")
+    splits = logs.typed_current(spark, sf01, "agent_split_log")
+    assert n == heads.join(splits, "chdrnum").count()
