@@ -99,17 +99,43 @@ def arrival_order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + "ktime"), F.col(prefix + "kpartition"), F.col(prefix + "koffset")]
 
 
+def arrival_buckets(df: DataFrame, buckets: int | None = None) -> list:
+    """Bounds cutting ``ktime`` into about ``buckets`` ranges of consecutive arrivals.
+
+    Approximate quantiles of the plain ``ktime`` column: one small job that reads no
+    message text; the bounds (at most ``buckets`` values) come to the driver.
+    """
+    if buckets is None:
+        buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    q = df.agg(F.percentile_approx("ktime", fractions, 10000).alias("q")).collect()[0]["q"]
+    return sorted(set(q or []))
+
+
 def late_arrivals(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
-                  version: str = "datime") -> DataFrame:
+                  version: str = "datime", buckets: int | None = None) -> DataFrame:
     """Messages that arrived after a message of the same key with a greater version.
 
-    Adds ``newer_<version>``: the greatest version among earlier arrivals.
+    Adds ``newer_<version>``: the greatest version among earlier arrivals.  A key's
+    messages are not ranked in one task: they are cut into buckets of consecutive
+    arrival times, running maxima are taken within (key, bucket), and the maximum
+    of all earlier buckets of the key is carried in from a small per-bucket table
+    (built with a map-side partial aggregate).  The input is read twice, once per
+    branch; that is cheaper than ranking a hot key's messages in a single task.
     """
+    from changeflow.operators.range_join import bucket_index
+
     keys = _cols(keys)
-    usable = usable_versions(df, keys, version)
-    w = (Window.partitionBy(*keys).orderBy(*arrival_order())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seen = usable.withColumn(f"newer_{version}", F.max(version).over(w))
+    bounds = arrival_buckets(df, buckets)
+    usable = usable_versions(df, keys, version).withColumn("_b", bucket_index(F.col("ktime"), bounds))
+    top = usable.groupBy(*keys, "_b").agg(F.max(version).alias("_top"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = top.withColumn("_carry", F.max("_top").over(earlier)).select(*keys, "_b", "_carry")
+    within = (Window.partitionBy(*keys, "_b").orderBy(*arrival_order())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = usable.withColumn("_local", F.max(version).over(within))
+    newer = F.greatest(F.col("_carry"), F.col("_local")).alias(f"newer_{version}")
+    seen = local.join(carry, [*keys, "_b"], "inner").select(*usable.columns, newer).drop("_b")
     return seen.where(F.col(f"newer_{version}") > F.col(version))
 
 
