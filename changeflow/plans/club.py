@@ -289,3 +289,33 @@ AGENT_MONTHLY_CASES_SQL = f"""WITH {current_cte("agent_production_log", ["agntnu
 SELECT agntnum, acctyr, mnth, CAST(sum({decimal_text('cntcount')}) AS DECIMAL(28,2)) AS cases,
        count(*) AS entries
 FROM m GROUP BY agntnum, acctyr, mnth"""
+
+# The club report for every current period, each step keyed by the period.
+CLUB_QUALIFICATION_ALL_PERIODS_SQL = f"""WITH {CLUB_CTES},
+issued AS (
+  SELECT p.acctyear, p.acctmnth, d.chdrnum, d.chdrcoy, d.validflag FROM d
+  JOIN p ON d.hoissdte >= p.frdate AND d.hoissdte <= p.todate
+  WHERE d.chdrcoy = '2' AND d.validflag = '1'),
+cases AS (
+  SELECT i.acctyear, i.acctmnth, m.agntnum, m.chdrnum, sum({decimal_text('m.cntcount')}) AS cntcount
+  FROM issued i JOIN m ON i.chdrnum = m.chdrnum GROUP BY 1, 2, 3, 4),
+credit AS (
+  SELECT i.acctyear, i.acctmnth, z.agentnum AS agntnum, z.chdrnum, sum({decimal_text('z.initsc')}) AS initsc
+  FROM issued i JOIN z ON i.chdrnum = z.chdrnum GROUP BY 1, 2, 3, 4),
+riders AS (
+  SELECT i.acctyear, i.acctmnth, r.chdrnum, count(r.chdrnum) AS cntrider
+  FROM issued i JOIN r ON i.chdrnum = r.chdrnum AND i.chdrcoy = r.chdrcoy AND i.validflag = r.validflag
+  WHERE r.statcode = 'IF' AND (r.life <> '01' OR r.coverage <> '01' OR r.rider <> '00')
+  GROUP BY 1, 2, 3),
+qualified AS (
+  SELECT c.* FROM credit c JOIN riders x
+    ON c.acctyear = x.acctyear AND c.acctmnth = x.acctmnth AND c.chdrnum = x.chdrnum
+  WHERE x.cntrider >= 4),
+per_case AS (
+  SELECT k.acctyear, k.acctmnth, k.agntnum, k.cntcount,
+         try_cast(round(q.initsc / k.cntcount, 2) AS DECIMAL(15,2)) AS ip
+  FROM cases k JOIN qualified q ON k.acctyear = q.acctyear AND k.acctmnth = q.acctmnth
+    AND k.agntnum = q.agntnum AND k.chdrnum = q.chdrnum
+  WHERE k.cntcount <> 0)
+SELECT acctyear, acctmnth, agntnum, CAST(sum(cntcount) AS DOUBLE) AS cases
+FROM per_case WHERE ip >= 12000000 GROUP BY 1, 2, 3"""

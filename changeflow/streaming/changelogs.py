@@ -71,8 +71,9 @@ def _version_rows(batch: DataFrame) -> DataFrame:
 def start_current_state(source: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
     """Keep compacted state (latest versions per id, deletes as tombstones) per batch.
 
-    State version ``n`` is the compaction of version ``n-1`` plus batch ``n``;
-    compaction is associative, so any batching gives the same final state.
+    State version ``n`` is the compaction of version ``n-1`` plus batch ``n``, stored
+    partitioned by log; compaction is associative, so any batching gives the same
+    final state.
     """
     state_root = os.path.join(out_dir, "state")
 
@@ -81,7 +82,7 @@ def start_current_state(source: DataFrame, out_dir: str, checkpoint: str, once:
         prev = latest_version(spark, state_root, STATE_SCHEMA, upto=batch_id - 1)
         rows = _version_rows(batch)
         merged = rows if prev is None else prev.unionByName(rows)
-        write_version(cdc.compact(merged).select(*ROW_COLUMNS), state_root, batch_id)
+        write_version(cdc.compact(merged).select(*ROW_COLUMNS), state_root, batch_id, partition_by=["log"])
 
     return run(source.writeStream.foreachBatch(each), checkpoint, once)
 
@@ -254,10 +255,9 @@ def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spe
                                 (-F.col("s")).alias("s"))
             delta = after.select("agntnum", "n", "nn", "s").unionByName(neg)
             new = totals_of(prev.unionByName(delta))
-            new = new.persist()
-            new.count()
-            affected.unpersist()
         write_version(new.select(*TOTALS_SCHEMA.names), totals_root, batch_id)
+        if prev is not None and not periods_changed:
+            affected.unpersist()
         new = latest_version(spark, totals_root, TOTALS_SCHEMA, upto=batch_id)
         old_report = report_of(prev if prev is not None else spark.createDataFrame([], TOTALS_SCHEMA), measure)
         changes = diff(old_report, report_of(new, measure)).persist()

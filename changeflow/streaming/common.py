@@ -39,10 +39,13 @@ def run(writer: DataStreamWriter, checkpoint: str, once: bool = True):
     return q
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+def write_version(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     """Write one micro-batch's output as ``<root>/batch_id=<n>``, replacing a replay's."""
     path = os.path.join(root, f"batch_id={batch_id}")
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -76,4 +79,5 @@ def latest_version(spark: SparkSession, root: str, schema: T.StructType, upto: i
     if not ids:
         return None
     n = max(ids)
-    return spark.read.schema(schema).parquet(os.path.join(root, f"batch_id={n}"))
+    df = spark.read.schema(schema).parquet(os.path.join(root, f"batch_id={n}"))
+    return df.select(*schema.names)

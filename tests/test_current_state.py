@@ -169,3 +169,40 @@ def test_named_views_support_sql(spark, sf01):
     heads = logs.typed_current(spark, sf01, "contract_header_log")
     splits = logs.typed_current(spark, sf01, "agent_split_log")
     assert n == heads.join(splits, "chdrnum").count()
+
+
+def test_compacted_log_accepts_later_messages(spark, sf01, tmp_path):
+    # law: compact(early) + later messages has the same current rows as the full log
+    cut = "2019-09-01 00:00:00"
+    early, full_dir = str(tmp_path / "early"), str(tmp_path / "mixed")
+    os.makedirs(early)
+    for log in ("contract_header_log", "agent_credit_log"):
+        spark.read.parquet(os.path.join(sf01, f"{log}.parquet")).where(f"ktime <= TIMESTAMP '{cut}'") \
+            .write.parquet(os.path.join(early, f"{log}.parquet"))
+    logs.compact_log_store(spark, early, full_dir, ("contract_header_log", "agent_credit_log"))
+    for log in ("contract_header_log", "agent_credit_log"):
+        later = spark.read.parquet(os.path.join(sf01, f"{log}.parquet")).where(f"ktime > TIMESTAMP '{cut}'")
+        later.write.mode("append").parquet(os.path.join(full_dir, f"{log}.parquet"))
+    for log in ("contract_header_log", "agent_credit_log"):
+        a = logs.current_rows(spark, sf01, [log])
+        b = logs.current_rows(spark, full_dir, [log])
+        oracle.assert_same_rows(oracle.rows_of_spark(a), oracle.rows_of_spark(b))
+
+
+def test_credits_by_time_match_brute_force(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from changeflow.functions.timestamps import day_first_to_iso
+    from changeflow.sources.changelogs import read_log
+
+    fields = ["chdrnum", "agentnum", "initsc", "datime", "id", "op_type"]
+    rows = read_log(spark, odd_dir, "agent_credit_log", fields).where("is_object") \
+        .withColumn("iso", day_first_to_iso(F.col("datime"))).collect()
+    usable = [r for r in rows if r.id is not None and r.iso is not None]
+    best = {}
+    for r in usable:
+        best[r.id] = max(best.get(r.id, r.iso), r.iso)
+    exp = [tuple(r[f] for f in fields) for r in usable
+           if r.iso == best[r.id] and r.op_type is not None and r.op_type != "D"]
+    got = oracle.rows_of_spark(logs.current_agent_credits_by_time(spark, odd_dir))
+    oracle.assert_same_rows(got, exp)

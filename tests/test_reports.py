@@ -27,6 +27,7 @@ SQL_CHECKS = [
     (club.credit_per_case_job, club.CREDIT_PER_CASE_SQL),
     (club.club_qualification_report, club.CLUB_QUALIFICATION_REPORT_SQL),
     (club.agent_monthly_cases, club.AGENT_MONTHLY_CASES_SQL),
+    (club.club_qualification_all_periods, club.CLUB_QUALIFICATION_ALL_PERIODS_SQL),
 ]
 
 
@@ -200,3 +201,13 @@ def test_per_record_changelog_equals_brute_force(spark, sf001):
         prev = cur
     got = oracle.rows_of_spark(daily.premium_per_record_changelog(spark, sf001))
     oracle.assert_same_rows(got, [tuple(oracle._norm(x) for x in r) for r in exp])
+
+
+def test_report_as_of_matches_sql_over_arrived_messages(spark, sf01):
+    cut = "2019-08-20 00:00:00"
+    con = oracle.duck(sf01)
+    for t in oracle.TABLES[:8]:
+        con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet') "
+                    f"WHERE ktime <= TIMESTAMP '{cut}'")
+    oracle.assert_same_rows(oracle.rows_of_spark(premium.premium_report_as_of(spark, sf01, cut)),
+                            oracle.rows_of_duck(con, premium.PROPOSAL_PREMIUM_REPORT_SQL))
