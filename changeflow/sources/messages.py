@@ -26,9 +26,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_messages(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a stored topic as ``kpartition, koffset, ktime, value``."""
-    return read_table(spark, base_dir, name).select("kpartition", "koffset", "ktime", "value")
+def read_messages(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a stored topic as ``kpartition, koffset, ktime, value``.
+
+    Parsing JSON is the costly step, so a topic stored in fewer splits than
+    ``min_partitions`` (default: the session's parallelism) is rebalanced first; a
+    large topic, stored in many files, is read as it lies.
+    """
+    df = read_table(spark, base_dir, name).select("kpartition", "koffset", "ktime", "value")
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = rebalance(df, want)
+    return df
 
 
 def stream_messages(spark: SparkSession, path: str, keyed: bool = False,
