@@ -189,7 +189,7 @@ def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spe
 
     Per micro-batch ``n``:
 
-    * the batch's messages are parsed once and stored per log (``rows/<log>``);
+    * the batch's messages are parsed once and stored, partitioned by log;
     * the contracts it affects are the contracts of its messages and of the earlier
       versions of the same rows (an update can move a row to another contract);
     * every version of every row that ever belonged to those contracts is read,
@@ -208,19 +208,29 @@ def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spe
     rows_root = os.path.join(out_dir, "rows")
     totals_root = os.path.join(out_dir, "totals")
 
+    def fields_of(log):
+        return list(dict.fromkeys([*spec.fields[log], "id", "datime", "op_type"]))
+
+    def parsed_rows(batch: DataFrame) -> DataFrame:
+        """Parsed rows of every log of the batch in one table (the union of their fields)."""
+        out = None
+        for log in spec.logs:
+            p = parse_log(batch.where(F.col("log") == log), log, fields_of(log))
+            out = p if out is None else out.unionByName(p, allowMissingColumns=True)
+        return out
+
     def stored(spark, log, upto, only=None):
-        schema = parse_log(spark.createDataFrame([], STORED_SCHEMA), log,
-                           [*spec.fields[log], "id", "datime", "op_type"]).schema
-        df = read_versions(spark, os.path.join(rows_root, log), schema).where(F.col("batch_id") <= upto)
-        return df.where(F.col("batch_id") == only) if only is not None else df
+        schema = parsed_rows(spark.createDataFrame([], STORED_SCHEMA)).schema
+        df = read_versions(spark, rows_root, schema) \
+            .where((F.col("log") == log) & (F.col("batch_id") <= upto))
+        if only is not None:
+            df = df.where(F.col("batch_id") == only)
+        return df.select("log", "kpartition", "koffset", "ktime", "is_object", *fields_of(log), "batch_id")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        for log in spec.logs:
-            fields = list(dict.fromkeys([*spec.fields[log], "id", "datime", "op_type"]))
-            parsed = parse_log(batch.where(F.col("log") == log), log, fields)
-            write_version(parsed, os.path.join(rows_root, log), batch_id)
+        write_version(parsed_rows(batch), rows_root, batch_id, partition_by=["log"])
         periods_changed = batch.where(F.col("log") == PERIOD_LOG).limit(1).count() > 0
         batch.unpersist()
 
