@@ -219,9 +219,12 @@ def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spe
             out = p if out is None else out.unionByName(p, allowMissingColumns=True)
         return out
 
+    schema_box = []
+
     def stored(spark, log, upto, only=None):
-        schema = parsed_rows(spark.createDataFrame([], STORED_SCHEMA)).schema
-        df = read_versions(spark, rows_root, schema) \
+        if not schema_box:
+            schema_box.append(parsed_rows(spark.createDataFrame([], STORED_SCHEMA)).schema)
+        df = read_versions(spark, rows_root, schema_box[0]) \
             .where((F.col("log") == log) & (F.col("batch_id") <= upto))
         if only is not None:
             df = df.where(F.col("batch_id") == only)
