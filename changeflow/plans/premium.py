@@ -98,21 +98,22 @@ def dates_in_periods(dates: DataFrame, periods: DataFrame, date_col: str = "hpro
 def _contract_factors(inp: PremiumInputs, periods: DataFrame, period_keys: list[str]) -> DataFrame:
     """One row per contract (and period): how often each side of the join repeats.
 
-    ``n_contract`` eligible header rows, ``n_cover`` covers of the header's company,
-    premium sums over those covers, and ``n_dates`` matching (dates, period) pairs.
+    Premium sums over the contract's covers, scaled by its number of eligible
+    header rows, and ``n_dates``, its number of matching (dates, period) pairs.
     """
-    heads = eligible_contracts(inp.contracts).groupBy("chdrnum", "chdrcoy") \
+    # Eligible headers all carry the report's company, so a cover matches a header on
+    # contract and company exactly when it is a cover of that company: every side
+    # can be keyed by contract alone and the joins need no further shuffle.
+    heads = eligible_contracts(inp.contracts).groupBy("chdrnum") \
         .agg(F.count(F.lit(1)).alias("n_contract"))
-    covers = inp.covers.groupBy("chdrnum", "chdrcoy").agg(
-        F.count(F.lit(1)).alias("n_cover"),
+    covers = inp.covers.where(F.col("chdrcoy") == COMPANY).groupBy("chdrnum").agg(
         F.sum("instprem").alias("cover_instprem"),
         F.sum("singp").alias("cover_singp"),
     )
-    # Contract and cover meet on contract and company; both sides are one row per key.
-    hc = heads.join(covers, ["chdrnum", "chdrcoy"], "inner").groupBy("chdrnum").agg(
-        F.sum(F.col("n_contract") * F.col("n_cover")).alias("n_hc"),
-        F.sum(F.col("n_contract") * F.col("cover_instprem")).alias("hc_instprem"),
-        F.sum(F.col("n_contract") * F.col("cover_singp")).alias("hc_singp"),
+    hc = heads.join(covers, "chdrnum", "inner").select(
+        "chdrnum",
+        (F.col("n_contract") * F.col("cover_instprem")).alias("hc_instprem"),
+        (F.col("n_contract") * F.col("cover_singp")).alias("hc_singp"),
     )
     placed = dates_in_periods(inp.dates.where(F.col("chdrnum").isNotNull()), periods)
     nd = placed.groupBy("chdrnum", *period_keys).agg(F.count(F.lit(1)).alias("n_dates"))
