@@ -140,36 +140,47 @@ def quarantine(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS) -
 
 def log_ingest_quality(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS) -> DataFrame:
     """Per log: volumes, malformed messages, missing keys, deletes, odd operations,
-    repeats, late versions and current size, as 64-bit counts."""
-    msgs = read_logs(spark, base_dir, logs, VERSION_FIELDS, keep_value=False)
-    obj = F.col("is_object")
-    has_id = obj & F.col("id").isNotNull()
-    has_both = has_id & F.col("datime").isNotNull()
-    op = F.col("op_type")
-
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1))).cast("bigint")
-
-    base = msgs.groupBy("log").agg(
-        F.count(F.lit(1)).cast("bigint").alias("messages"),
-        n(~obj).alias("malformed"),
-        n(obj & F.col("id").isNull()).alias("null_id"),
-        n(has_id & F.col("datime").isNull()).alias("null_datime"),
-        n(obj & (op == "D")).alias("deletes"),
-        n(has_both & (op.isNull() | ~op.isin("I", "U", "D"))).alias("odd_ops"),
-    )
-    red = redelivered_messages(spark, base_dir, logs).groupBy("log").agg(
-        F.count(F.lit(1)).alias("redelivered"))
-    late = late_version_arrivals(spark, base_dir, logs).groupBy("log").agg(
-        F.count(F.lit(1)).alias("late"))
-    cur = current_rows(spark, base_dir, logs).groupBy("log").agg(F.count(F.lit(1)).alias("current"))
-    names = spark.createDataFrame([(lg,) for lg in logs], "log string")
-    out = names.join(base, "log", "left")
-    for extra in (red, late, cur):
-        out = out.join(extra, "log", "left")
-    counts = ["messages", "malformed", "null_id", "null_datime", "deletes", "odd_ops",
-              "redelivered", "late", "current"]
-    return out.select("log", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    repeats, late versions and current size, as 64-bit counts.
+
+    The logs are parsed once and kept (memory, then disk) while the eight counts
+    are taken from them; the result, one row per log, is returned as a small table.
+    """
+    from pyspark import StorageLevel
+
+    msgs = read_logs(spark, base_dir, logs, VERSION_FIELDS, keep_value=True) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obj = F.col("is_object")
+        has_id = obj & F.col("id").isNotNull()
+        has_both = has_id & F.col("datime").isNotNull()
+        op = F.col("op_type")
+
+        def n(cond):
+            return F.count(F.when(cond, F.lit(1))).cast("bigint")
+
+        base = msgs.groupBy("log").agg(
+            F.count(F.lit(1)).cast("bigint").alias("messages"),
+            n(~obj).alias("malformed"),
+            n(obj & F.col("id").isNull()).alias("null_id"),
+            n(has_id & F.col("datime").isNull()).alias("null_datime"),
+            n(obj & (op == "D")).alias("deletes"),
+            n(has_both & (op.isNull() | ~op.isin("I", "U", "D"))).alias("odd_ops"),
+        )
+        red = cdc.repeated_messages(msgs.where(obj)).groupBy("log").agg(F.count(F.lit(1)).alias("redelivered"))
+        late = cdc.late_arrivals(msgs).groupBy("log").agg(F.count(F.lit(1)).alias("late"))
+        cur = cdc.current_state(msgs).groupBy("log").agg(F.count(F.lit(1)).alias("current"))
+        out = base
+        for extra in (red, late, cur):
+            out = out.join(extra, "log", "left")
+        counts = ["messages", "malformed", "null_id", "null_datime", "deletes", "odd_ops",
+                  "redelivered", "late", "current"]
+        rows = {r["log"]: r for r in out.select(
+            "log", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]).collect()}
+    finally:
+        msgs.unpersist()
+    schema = "log string, " + ", ".join(f"{c} bigint" for c in counts)
+    data = [(lg, *[(rows[lg][c] if lg in rows else 0) for c in counts]) for lg in logs]
+    return spark.createDataFrame(data, schema)
 
 
 def _log_union_sql(logs: Sequence[str] = LOGS, columns: str = "value") -> str:
