@@ -50,19 +50,25 @@ def _matches_in_period(rows: DataFrame, periods: DataFrame, date_col: str) -> Da
         .where("_ok").drop("_ok")
 
 
-def _agent_messages(group_values: DataFrame, group_keys: list[str], count: str, measure_sum: str,
-                    nonnull: str | None, out_measure: str) -> DataFrame:
-    """From per-group values on change days to per-agent daily withdraw/add rows."""
+def _agent_state(group_values: DataFrame, group_keys: list[str], count: str, measure_sum: str,
+                 nonnull: str | None) -> DataFrame:
+    """Per agent, on each step where its row changes: ``agntnum, day, has, val``.
+
+    ``has`` tells whether the agent has a report row; ``val`` is the row's measure.
+    """
     names = [count, measure_sum] + ([nonnull] if nonnull else [])
     d = tl.changes(group_values, group_keys, names)
     per_day = d.groupBy("agntnum", "day").agg(*[F.sum(n).alias(n) for n in names])
     upto = Window.partitionBy("agntnum").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     state = per_day.select("agntnum", "day", *[F.sum(n).over(upto).alias(n) for n in names])
-    has = F.col(count) > 0
     val = F.col(measure_sum).cast("double")
     if nonnull:
         val = F.when(F.col(nonnull) > 0, val)
-    state = state.select("agntnum", "day", has.alias("has"), val.alias("val"))
+    return state.select("agntnum", "day", (F.col(count) > 0).alias("has"), val.alias("val"))
+
+
+def _messages(state: DataFrame, out_measure: str) -> DataFrame:
+    """Withdraw/add rows between consecutive states of each agent."""
     prev = Window.partitionBy("agntnum").orderBy("day")
     both = state.select("agntnum", "day", "has", "val",
                         F.coalesce(F.lag("has").over(prev), F.lit(False)).alias("had"),
@@ -75,8 +81,14 @@ def _agent_messages(group_values: DataFrame, group_keys: list[str], count: str,
     return gone.unionByName(added)
 
 
+def _agent_messages(group_values: DataFrame, group_keys: list[str], count: str, measure_sum: str,
+                    nonnull: str | None, out_measure: str) -> DataFrame:
+    """From per-group values on change days to per-agent daily withdraw/add rows."""
+    return _messages(_agent_state(group_values, group_keys, count, measure_sum, nonnull), out_measure)
+
+
 def premium_daily(spark: SparkSession, base_dir: str, year: str = premium_plan.YEAR,
-                  month: str = premium_plan.MONTH, grain: str = "day") -> DataFrame:
+                  month: str = premium_plan.MONTH, grain: str = "day", states: bool = False) -> DataFrame:
     """Each arrival day's withdraw/add messages of the premium report.
 
     ``grain="record"`` gives the messages after every single input message instead,
@@ -121,12 +133,14 @@ def premium_daily(spark: SparkSession, base_dir: str, year: str = premium_plan.Y
         F.when(exists & ip.isNotNull(), 1).otherwise(0).cast("long").alias("g_nn"),
         F.when(exists & ip.isNotNull(), ip).otherwise(0).cast(DEC).alias("g_sum"),
     )
-    return _agent_messages(values, skeys, "g_n", "g_sum", "g_nn", "sumIPIFPS") \
-        .select("day", "status", "agntnum", "sumIPIFPS")
+    state = _agent_state(values, skeys, "g_n", "g_sum", "g_nn")
+    if states:
+        return state
+    return _messages(state, "sumIPIFPS").select("day", "status", "agntnum", "sumIPIFPS")
 
 
 def club_daily(spark: SparkSession, base_dir: str, year: str = club_plan.YEAR,
-               month: str = club_plan.MONTH) -> DataFrame:
+               month: str = club_plan.MONTH, states: bool = False) -> DataFrame:
     """Each arrival day's withdraw/add messages of the club report."""
     dates = _intervals(spark, base_dir, "contract_date_log", ["chdrnum", "chdrcoy", "validflag", "hoissdte"]) \
         .where((F.col("chdrcoy") == club_plan.COMPANY) & (F.col("validflag") == club_plan.VALID)
@@ -179,8 +193,10 @@ def club_daily(spark: SparkSession, base_dir: str, year: str = club_plan.YEAR,
         F.when(qualifies, 1).otherwise(0).cast("long").alias("q_n"),
         F.when(qualifies, case_val).otherwise(0).cast(DEC).alias("q_sum"),
     )
-    return _agent_messages(values, pkeys, "q_n", "q_sum", None, "cases") \
-        .select("day", "status", "agntnum", "cases")
+    state = _agent_state(values, pkeys, "q_n", "q_sum", None)
+    if states:
+        return state
+    return _messages(state, "cases").select("day", "status", "agntnum", "cases")
 
 
 def premium_changelog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,3 +221,33 @@ def premium_per_record_changelog(spark: SparkSession, base_dir: str) -> DataFram
     return out.select(F.col("day.ktime").alias("ktime"), F.col("day.log").alias("log"),
                       F.col("day.kpartition").alias("kpartition"), F.col("day.koffset").alias("koffset"),
                       "status", "agntnum", "sumIPIFPS")
+
+
+def store_daily_versions(spark: SparkSession, base_dir: str, out_dir: str, report: str = "premium") -> None:
+    """Store a daily replay as versions by arrival day under ``out_dir``.
+
+    ``logs/<log>/day=<d>`` holds the messages that arrived that day, ``totals/day=<d>``
+    the per-agent rows that changed that day (``has`` false for an agent that lost
+    its row; the totals on a day are each agent's latest row up to it) and
+    ``changelog/day=<d>`` the day's withdraw/add rows.  Writes overwrite only the
+    days they contain, so replaying a day rewrites the same version.
+    """
+    from changeflow.schemas import CLUB_LOGS, PREMIUM_LOGS
+    from changeflow.sources.messages import read_messages
+
+    if report == "premium":
+        state, names, measure = premium_daily(spark, base_dir, states=True), PREMIUM_LOGS, "sumIPIFPS"
+    elif report == "club":
+        state, names, measure = club_daily(spark, base_dir, states=True), CLUB_LOGS, "cases"
+    else:
+        raise ValueError("report is 'premium' or 'club'")
+
+    def write(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
+
+    for log in names:
+        write(read_messages(spark, base_dir, log).withColumn("day", F.to_date("ktime")),
+              f"{out_dir}/logs/{log}")
+    write(state.select("agntnum", "has", F.col("val").alias(measure), "day"), f"{out_dir}/totals")
+    write(_messages(state, measure), f"{out_dir}/changelog")

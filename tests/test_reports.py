@@ -2,6 +2,7 @@ import datetime as dt
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from changeflow.operators.changelog import apply_changes
@@ -211,3 +212,24 @@ def test_report_as_of_matches_sql_over_arrived_messages(spark, sf01):
                     f"WHERE ktime <= TIMESTAMP '{cut}'")
     oracle.assert_same_rows(oracle.rows_of_spark(premium.premium_report_as_of(spark, sf01, cut)),
                             oracle.rows_of_duck(con, premium.PROPOSAL_PREMIUM_REPORT_SQL))
+
+
+def test_daily_versions_store_and_replay(spark, sf001, tmp_path):
+    out = str(tmp_path / "daily")
+    daily.store_daily_versions(spark, sf001, out, "premium")
+    first = oracle.rows_of_spark(spark.read.parquet(f"{out}/changelog"))
+    daily.store_daily_versions(spark, sf001, out, "premium")  # replay rewrites the same versions
+    again = oracle.rows_of_spark(spark.read.parquet(f"{out}/changelog"))
+    oracle.assert_same_rows(first, again)
+    expect = oracle.rows_of_spark(daily.premium_changelog_daily(spark, sf001)
+                                  .select("status", "agntnum", "sumIPIFPS", "day"))
+    oracle.assert_same_rows(first, expect)
+    totals = spark.read.parquet(f"{out}/totals")
+    last = totals.groupBy("agntnum").agg(F.max("day").alias("day")).join(totals, ["agntnum", "day"]) \
+        .where("has").select("agntnum", "sumIPIFPS")
+    oracle.assert_same_rows(oracle.rows_of_spark(last),
+                            oracle.rows_of_spark(premium.proposal_premium_report(spark, sf001)))
+    n_logs = sum(spark.read.parquet(f"{out}/logs/{t}").count() for t in
+                 ("contract_header_log", "proposal_cover_log", "agent_split_log", "contract_date_log", "acct_period_log"))
+    assert n_logs == sum(spark.read.parquet(f"{sf001}/{t}.parquet").count() for t in
+                         ("contract_header_log", "proposal_cover_log", "agent_split_log", "contract_date_log", "acct_period_log"))
