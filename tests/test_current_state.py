@@ -16,7 +16,7 @@ def _v(id_, datime, op, v, **extra):
     return d
 
 
-# Hand-worked cases of version resolution; each id shows one rule.
+# Made-up messages for the test: hand-worked cases of version resolution, one rule per id.
 CASES = [
     _v("1", "t1", "I", "x"), _v("1", "t2", "U", "a"),                       # update
     _v("2", "t1", "I", "x"), _v("2", "t2", "D", "x"),                       # delete
@@ -58,6 +58,7 @@ def test_current_rows_on_odd_tables(spark, odd_dir):
 
 
 def test_number_literals_kept_as_written(spark, tmp_path):
+    # made-up credit messages with number literals in several spellings
     vals = [
         '{"chdrnum":"C1","agentnum":"A","initsc":15448198.80,"datime":"t1","id":"1","op_type":"I"}',
         '{"chdrnum":"C2","agentnum":"B","initsc":"12.50","datime":"t1","id":"2","op_type":"I"}',
@@ -71,6 +72,7 @@ def test_number_literals_kept_as_written(spark, tmp_path):
 
 
 def test_integer_fields(spark, tmp_path):
+    # made-up split messages with integer fields in several shapes
     def split(i, b):
         return '{"chdrnum":"C","agntnum":"A","splitb":%s,"datime":"t","id":"%d","op_type":"I"}' % (b, i)
 

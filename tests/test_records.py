@@ -61,6 +61,7 @@ def test_clean_named_watch_and_counts(spark, tmp_path):
 
 
 def test_json_field_text_and_key_value(spark, tmp_path):
+    # made-up customer messages and keys
     vals = ['{"id":3.0,"name":"Cy"}', '{"id":"7","name":null}', '[1]', '{"id":1,"id":2}']
     write_topic(spark, str(tmp_path), "customer_messages", vals)
     got = {r.koffset: (r.id_text, r.name_text) for r in customers.customer_json_field_text(spark, str(tmp_path)).collect()}
@@ -73,6 +74,7 @@ def test_json_field_text_and_key_value(spark, tmp_path):
 
 
 def test_word_tally_rules(spark):
+    # made-up word/count messages, one rule each
     vals = ['{"word":"a","count":10.0}', '{"word":"b","count":"10"}', '{"word":"c","count":2.5}',
             '{"word":"d","count":null}', '{"count":1}', '{"word":"e"}', '{bad', '{"word":7,"count":1}',
             '{"word":"a","count":5}']

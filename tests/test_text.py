@@ -7,6 +7,7 @@ from changeflow.functions.tokens import stream_tokenize, tokenize
 from changeflow.plans import sketches, words
 from tests import oracle
 
+# Made-up lines for the test, one tokenizer rule each.
 TOKEN_CASES = [
     ("a b.", ["a", "b"], ["a", "b"]),
     (" a", ["", "a"], ["a"]),
@@ -25,6 +26,7 @@ def test_tokenize(spark):
         assert (r.b, r.s) == (batch, stream), text
 
 
+# Made-up timestamp texts for the test, valid and invalid.
 TS_CASES = [
     ("15-08-19 13:45:10.123456789 PM", "2019-08-15T13:45:10.123456789"),
     ("15-08-19 09:05:00.000000000 AM", "2019-08-15T09:05"),
