@@ -140,20 +140,23 @@ def premium_daily(spark: SparkSession, base_dir: str, year: str = premium_plan.Y
 
 
 def club_daily(spark: SparkSession, base_dir: str, year: str = club_plan.YEAR,
-               month: str = club_plan.MONTH, states: bool = False) -> DataFrame:
-    """Each arrival day's withdraw/add messages of the club report."""
-    dates = _intervals(spark, base_dir, "contract_date_log", ["chdrnum", "chdrcoy", "validflag", "hoissdte"]) \
+               month: str = club_plan.MONTH, states: bool = False, grain: str = "day") -> DataFrame:
+    """Each arrival day's withdraw/add messages of the club report.
+
+    ``grain="record"`` gives the messages after every single input message instead.
+    """
+    dates = _intervals(spark, base_dir, "contract_date_log", ["chdrnum", "chdrcoy", "validflag", "hoissdte"], grain) \
         .where((F.col("chdrcoy") == club_plan.COMPANY) & (F.col("validflag") == club_plan.VALID)
                & F.col("chdrnum").isNotNull())
     covers = _intervals(spark, base_dir, "issued_cover_log",
-                        ["chdrnum", "chdrcoy", "validflag", "statcode", "life", "coverage", "rider"]) \
+                        ["chdrnum", "chdrcoy", "validflag", "statcode", "life", "coverage", "rider"], grain) \
         .where((F.col("chdrcoy") == club_plan.COMPANY) & (F.col("validflag") == club_plan.VALID)
                & club_plan.is_rider())
-    prod = _intervals(spark, base_dir, "agent_production_log", ["chdrnum", "agntnum", "cntcount"]) \
+    prod = _intervals(spark, base_dir, "agent_production_log", ["chdrnum", "agntnum", "cntcount"], grain) \
         .where(F.col("chdrnum").isNotNull())
-    cred = _intervals(spark, base_dir, "agent_credit_log", ["chdrnum", "agentnum", "initsc"]) \
+    cred = _intervals(spark, base_dir, "agent_credit_log", ["chdrnum", "agentnum", "initsc"], grain) \
         .where(F.col("chdrnum").isNotNull()).withColumnRenamed("agentnum", "agntnum")
-    periods = _period_intervals(spark, base_dir, year, month)
+    periods = _period_intervals(spark, base_dir, year, month, grain)
 
     one = F.lit(1).cast("long")
     zero = F.lit(0).cast("long")
@@ -223,6 +226,15 @@ def premium_per_record_changelog(spark: SparkSession, base_dir: str) -> DataFram
                       "status", "agntnum", "sumIPIFPS")
 
 
+def club_per_record_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The club report's withdraw/add messages after every input message, in arrival
+    order across its five logs (``ktime``, then log, partition and offset)."""
+    out = club_daily(spark, base_dir, grain="record")
+    return out.select(F.col("day.ktime").alias("ktime"), F.col("day.log").alias("log"),
+                      F.col("day.kpartition").alias("kpartition"), F.col("day.koffset").alias("koffset"),
+                      "status", "agntnum", "cases")
+
+
 def store_daily_versions(spark: SparkSession, base_dir: str, out_dir: str, report: str = "premium") -> None:
     """Store a daily replay as versions by arrival day under ``out_dir``.
 

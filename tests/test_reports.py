@@ -178,21 +178,25 @@ def test_dedup_report_keeps_one_row_per_id(spark, tmp_path):
     assert plain["A1"] == 400.0 and dedup["A1"] == 300.0
 
 
-def test_per_record_changelog_equals_brute_force(spark, sf001):
-    from changeflow.schemas import PREMIUM_LOGS
+@pytest.mark.parametrize("which", ["premium", "club"])
+def test_per_record_changelog_equals_brute_force(spark, sf001, which):
+    from changeflow.schemas import CLUB_LOGS, PREMIUM_LOGS
+    names = PREMIUM_LOGS if which == "premium" else CLUB_LOGS
+    sql = premium.PROPOSAL_PREMIUM_REPORT_SQL if which == "premium" else club.CLUB_QUALIFICATION_REPORT_SQL
+    job = daily.premium_per_record_changelog if which == "premium" else daily.club_per_record_changelog
     con = duckdb.connect()
     union = " UNION ALL ".join(
-        f"SELECT '{t}' AS log, ktime, kpartition, koffset FROM read_parquet('{sf001}/{t}.parquet')" for t in PREMIUM_LOGS)
+        f"SELECT '{t}' AS log, ktime, kpartition, koffset FROM read_parquet('{sf001}/{t}.parquet')" for t in names)
     con.execute(f"CREATE TABLE seq AS SELECT *, row_number() OVER (ORDER BY ktime, log, kpartition, koffset) AS n FROM ({union})")
-    for t in PREMIUM_LOGS:
+    for t in names:
         con.execute(f"CREATE TABLE raw_{t} AS SELECT m.*, s.n FROM read_parquet('{sf001}/{t}.parquet') m "
                     f"JOIN seq s ON s.log = '{t}' AND s.kpartition = m.kpartition AND s.koffset = m.koffset")
     steps = con.execute("SELECT n, ktime, log, kpartition, koffset FROM seq ORDER BY n").fetchall()
 
     def report(upto):
-        for t in PREMIUM_LOGS:
+        for t in names:
             con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM raw_{t} WHERE n <= {upto}")
-        return Counter(tuple(oracle._norm(x) for x in r) for r in con.execute(premium.PROPOSAL_PREMIUM_REPORT_SQL).fetchall())
+        return Counter(tuple(oracle._norm(x) for x in r) for r in con.execute(sql).fetchall())
 
     exp, prev = [], report(0)
     for n, kt, log, kp, ko in steps:
@@ -200,7 +204,7 @@ def test_per_record_changelog_equals_brute_force(spark, sf001):
         exp += [(kt, log, kp, ko, False) + r for r in (prev - cur).elements()]
         exp += [(kt, log, kp, ko, True) + r for r in (cur - prev).elements()]
         prev = cur
-    got = oracle.rows_of_spark(daily.premium_per_record_changelog(spark, sf001))
+    got = oracle.rows_of_spark(job(spark, sf001))
     oracle.assert_same_rows(got, [tuple(oracle._norm(x) for x in r) for r in exp])
 
 
