@@ -18,7 +18,6 @@ from changeflow.session import work_dir
 WINDOW = 10
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_KEY = ["doc_id", "text_hash"]
 
 
 def words(text: Column) -> Column:
@@ -35,14 +34,17 @@ def phrase_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
         "item_id", F.slice("w", F.col("at"), window).alias("phrase")).distinct()
 
 
+def _key() -> Column:
+    """One number for a document's id and text."""
+    return F.xxhash64("doc_id", whole_text()).alias("doc")
+
+
 def _exploded(docs: DataFrame) -> DataFrame:
-    text = whole_text()
-    found = docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_hash"), words(text).alias("w"))
-    return found.select(*_KEY, "w", F.posexplode("w").alias("pos", "term"))
+    return docs.select(_key(), words(whole_text()).alias("w")).select("doc", "w", F.posexplode("w").alias("pos", "term"))
 
 
 def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The two rarest words of each phrase and their places: ``phrase, terms``.
+    """The two rarest words of each phrase and their places: ``phrase, phrase_id, terms``.
 
     Phrases with a word that the corpus lacks cannot occur and are left out.
     """
@@ -51,82 +53,79 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     seen = _exploded(docs).select("term").join(wanted, "term").groupBy("term").count()
     listed = F.sort_array(F.collect_list(F.struct("count", "place", "term")))
     return placed.join(seen, "term").groupBy("phrase").agg(listed.alias("terms")).where("size(terms) = size(phrase)").select(
-        "phrase", F.slice("terms", 1, 2).alias("terms"))
+        "phrase", F.xxhash64("phrase").alias("phrase_id"), F.slice("terms", 1, 2).alias("terms"))
+
+
+def wanted_terms(rare: DataFrame) -> DataFrame:
+    """All rare words, and whether a phrase has none rarer: ``term, leading``."""
+    return rare.select(F.posexplode("terms.term").alias("rank", "term")).groupBy("term").agg((F.min("rank") == 0).alias("leading"))
 
 
 def positional_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Postings of the wanted ``terms`` in the corpus.
+    """Postings of the :func:`wanted_terms` in the corpus: ``doc, term, pos``.
 
-    Columns: the document's key, ``term``, ``pos``, and ``around``, the words up to a
-    window before and after it, of which ``lead`` come before.
+    Postings of leading words also have ``around``, the words up to a window before and
+    after, of which ``lead`` come before.
     """
     lead = F.least(F.col("pos"), F.lit(window - 1))
     return _exploded(docs).join(terms, "term").select(
-        *_KEY, "term", "pos", lead.alias("lead"),
-        F.slice("w", F.col("pos") - lead + 1, lead + window).alias("around"))
+        "doc", "term", "pos", lead.alias("lead"),
+        F.when(F.col("leading"), F.slice("w", F.col("pos") - lead + 1, lead + window)).alias("around"))
 
 
 def _looked_up(index: DataFrame, rare: DataFrame, which: int) -> DataFrame:
     """Postings of each phrase's rarest (0) or second rarest (1) word, with the start
     of the phrase that they imply."""
     chosen = F.coalesce(F.get("terms", F.lit(which)), F.get("terms", F.lit(0)))
-    lists = rare.select("phrase", chosen["term"].alias("term"), chosen["place"].alias("place"))
-    return index.join(lists, "term").withColumn("start", F.col("pos") - F.col("place")).where("start >= 0")
+    lists = rare.select("phrase_id", chosen["term"].alias("term"), chosen["place"].alias("place"))
+    found = index.join(small(lists.checkpoint()), "term").withColumn("start", F.col("pos") - F.col("place")).where("start >= 0")
+    return found.select("doc", "phrase_id", "start", "place", "lead", "around")
 
 
 def phrase_matches(index: DataFrame, rare: DataFrame) -> DataFrame:
-    """Exact occurrences of phrases: the document's key, ``phrase`` and ``start``."""
-    first = _looked_up(index, rare, 0)
-    second = _looked_up(index, rare, 1).select(*_KEY, "phrase", "start").distinct()
-    both = first.join(second.withColumnRenamed("doc_id", "other"), (
-        F.col("other").eqNullSafe(first.doc_id)) & (first.text_hash == second.text_hash)
-        & (first.phrase == second.phrase) & (first.start == second.start), "left_semi")
+    """Exact occurrences of phrases: ``doc, phrase`` and ``start``."""
+    second = _looked_up(index, rare, 1).select("doc", "phrase_id", "start")
+    both = _looked_up(index, rare, 0).join(second, ["doc", "phrase_id", "start"], "left_semi")
     begins = F.col("lead") - F.col("place") + 1
-    return both.where(F.slice("around", begins, F.size("phrase")) == F.col("phrase")).select(*_KEY, "phrase", "start").distinct()
+    return both.join(small(rare.select("phrase_id", "phrase")), "phrase_id").where(
+        F.slice("around", begins, F.size("phrase")) == F.col("phrase")).select("doc", "phrase", "start").distinct()
 
 
 def proximity_matches(index: DataFrame, rare: DataFrame, slack: int) -> DataFrame:
     """Places where a phrase's two rarest words stand at most ``slack`` words from
-    their distance in the phrase: the document's key, ``phrase`` and ``start``."""
-    near = _looked_up(index, rare, 1).select(
-        *_KEY, "phrase", F.col("start").alias("second"),
-        F.explode(F.sequence(F.floor((F.col("start") - slack) / (slack + 1)), F.floor((F.col("start") + slack) / (slack + 1)))).alias("cell"))
-    first = _looked_up(index, rare, 0).withColumn("cell", F.floor(F.col("start") / (slack + 1)))
-    joined = first.join(near.withColumnRenamed("doc_id", "other"), ["text_hash", "phrase", "cell"])
-    return joined.where(F.col("other").eqNullSafe(F.col("doc_id")) & (F.abs(F.col("start") - F.col("second")) <= slack)).select(
-        *_KEY, "phrase", "start").distinct()
+    their distance in the phrase: ``doc, phrase`` and ``start``."""
+    cell = lambda at: F.floor(at / (slack + 1))
+    near = _looked_up(index, rare, 1).select("doc", "phrase_id", F.col("start").alias("second"))
+    near = near.select("*", F.explode(F.sequence(cell(F.col("second") - slack), cell(F.col("second") + slack))).alias("cell"))
+    joined = _looked_up(index, rare, 0).withColumn("cell", cell(F.col("start"))).join(near, ["doc", "phrase_id", "cell"])
+    close = joined.where(F.abs(F.col("start") - F.col("second")) <= slack).select("doc", "phrase_id", "start").distinct()
+    return close.join(small(rare.select("phrase_id", "phrase")), "phrase_id").select("doc", "phrase", "start")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Overlap of every document with the benchmark.
 
     Returns ``doc_id, n_words, n_hit`` (words inside any occurring window), ``n_items``
-    and ``items`` (the items such windows belong to, sorted), and ``text_hash``.  Items
-    shorter than the window count whole; items and texts without a word match nothing.
-    Nulls count as empty texts, repeated rows each get a row, null ids are kept, and an
-    empty table on either side gives zero overlap.  Other columns are ignored.
+    and ``items`` (the items such windows belong to, sorted).  Items shorter than the
+    window count whole; items and texts without a word match nothing.  Nulls count as
+    empty texts, repeated rows each get a row, null ids are kept, and an empty table on
+    either side gives zero overlap.  Other columns are ignored.
     """
-    text = whole_text()
     every = docs.select(
-        "doc_id", F.xxhash64("doc_id", text).alias("text_hash"),
-        F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
+        "doc_id", _key(), F.regexp_count(whole_text(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
     items = phrase_windows(benchmark, window).withColumn("item_id", F.col("item_id").cast("string")).checkpoint()
-    rare = small(rarest_terms(docs, items.select("phrase").distinct()).checkpoint())
-    terms = small(rare.select(F.explode("terms.term").alias("term")).distinct())
+    rare = rarest_terms(docs, items.select("phrase").distinct()).checkpoint()
     stored = work_dir(docs.sparkSession, "postings")
-    positional_index(docs, terms, window).write.parquet(stored)
+    positional_index(docs, small(wanted_terms(rare)), window).write.parquet(stored)
     found = phrase_matches(docs.sparkSession.read.parquet(stored), rare).checkpoint()
     hit = (
-        found.select(*_KEY, F.explode(F.sequence("start", F.col("start") + F.size("phrase") - 1)).alias("pos"))
-        .distinct().groupBy(*_KEY).agg(F.count("*").alias("n_hit")))
+        found.select("doc", F.explode(F.sequence("start", F.col("start") + F.size("phrase") - 1)).alias("pos"))
+        .distinct().groupBy("doc").agg(F.count("*").alias("n_hit")))
     named = (
-        found.select(*_KEY, "phrase").distinct().join(small(items), "phrase").groupBy(*_KEY)
+        found.select("doc", "phrase").distinct().join(small(items), "phrase").groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    for table, column in ((hit, "n_hit"), (named, "items")):
-        table = table.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), column)
-        every = every.join(table, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").drop("_id", "_hash")
-    return every.select(
-        "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return every.join(hit.join(named, "doc"), "doc", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

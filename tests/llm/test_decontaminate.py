@@ -48,8 +48,11 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, odd_docs):
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red fox saw one blue moon"), (2, "red fox saw far too many dim odd blue moon")], "doc_id long, text string")
     phrases = spark.createDataFrame([(["fox", "saw", "blue"],)], "phrase array<string>")
-    rare = decontaminate.rarest_terms(docs, phrases).selectExpr(
-        "phrase", "array(named_struct('count', 1L, 'place', 0, 'term', 'fox'), named_struct('count', 1L, 'place', 2, 'term', 'blue')) AS terms")
-    index = decontaminate.positional_index(docs, rare.selectExpr("explode(terms.term) AS term"))
-    assert [(r.doc_id, r.start) for r in decontaminate.proximity_matches(index, rare, 2).collect()] == [(1, 1)]
+    rare = phrases.selectExpr(
+        "phrase", "xxhash64(phrase) AS phrase_id",
+        "array(named_struct('place', 0, 'term', 'fox'), named_struct('place', 2, 'term', 'blue')) AS terms")
+    index = decontaminate.positional_index(docs, decontaminate.wanted_terms(rare)).checkpoint()
+    found = decontaminate.proximity_matches(index, rare, 2).collect()
+    assert [(r.start, r.phrase) for r in found] == [(1, ["fox", "saw", "blue"])]
+    assert found[0].doc in {r.doc for r in index.where("term = 'blue' AND pos = 4").collect()}
     assert decontaminate.phrase_matches(index, rare).count() == 0
