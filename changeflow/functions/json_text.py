@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # Amount text read as a decimal: blanks around, optional sign, digits and a fraction.
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
@@ -31,25 +31,40 @@ def parse_object(value: Column, fields: list[str]) -> Column:
     return F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
+# One pair of braces around strings and flat members, JSON white space outside.
+_FLAT_OBJECT = r'(?s)^[ \t\n\r]*\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}[ \t\n\r]*\z'
+
+
+def single_json_value(text: Column) -> Column:
+    """Variant of the text when it is exactly one JSON value, else null.
+
+    Spark's parser stops after the first complete value and ignores what follows.  As
+    the only element of a list the value must be followed by the list's end.  Text
+    that closes the list itself cannot also close an object, which is tried then.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(alone & (~text.contains("]") | named.isNotNull()), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the message text is exactly one JSON object.
 
     Empty, cut-off, array, scalar and trailing-text values are false.  ``parsed`` is
     the struct from :func:`parse_object` over the same text.
     """
-    trimmed = F.trim(value)
+    nested = value.rlike(r"^[ \t\n\r]*\{") & single_json_value(value).isNotNull()
     return (
         value.isNotNull()
         & parsed.isNotNull()
         & parsed[CORRUPT].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        & (value.rlike(_FLAT_OBJECT) | nested)
     )
 
 
-# A member whose value is a bare number.  The key's closing quote is not escaped,
-# so this cannot match inside a JSON string, where every quote is escaped.
-_BARE_NUMBER = r'((?<!\\)"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}\]])'
+# A number outside strings: each match steps over whole strings from the one before.
+_BARE_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _FRACTION_NUMBER = r"^-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)$"
 
 
@@ -66,7 +81,7 @@ def may_differ(parsed: Column, fields) -> Column:
 
 
 def quote_numbers(value: Column) -> Column:
-    """The message with every bare number member turned into a string of its literal."""
+    """The message with every bare number turned into a string of its literal."""
     return F.regexp_replace(value, F.lit(_BARE_NUMBER), F.lit('$1"$2"'))
 
 

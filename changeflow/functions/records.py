@@ -11,30 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changeflow.functions.json_text import single_json_value
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_json_value(text: Column) -> Column:
-    """Variant of the message text, or null when it is not exactly one JSON value.
-
-    Spark's parser stops after the first complete value, so text whose last
-    non-blank character cannot close the value it opened is rejected here too.
-    """
-    v = F.try_parse_json(text)
-    t = F.trim(text)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(t.rlike(r"^(-?[0-9.eE+-]+|true|false|null)$"))
-    )
-    return F.when(closes, v)
-
-
 def is_object(text: Column) -> Column:
-    return F.substring(F.trim(text), 1, 1) == "{"
+    return text.rlike(r"^[ \t\n\r]*\{")
 
 
 def member(v: Column, name: str) -> Column:
@@ -74,7 +58,7 @@ def parse_record(text: Column, text_field: str, int_field: str, order: str) -> C
     customers (missing id, bad id, missing name) or ``"word,count,bad"`` for word
     tallies (missing word, missing count, bad count).  Failures carry 0 and nulls.
     """
-    v = parse_json_value(text)
+    v = single_json_value(text)
     iv = member(v, int_field)
     tv = member(v, text_field)
     number = integral_int(iv)

@@ -99,6 +99,10 @@ def arrival_order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + "ktime"), F.col(prefix + "kpartition"), F.col(prefix + "koffset")]
 
 
+#: Parts that arrival times are cut into; the expression that finds a part holds them all.
+ARRIVAL_BUCKETS = 64
+
+
 def arrival_buckets(df: DataFrame, buckets: int | None = None) -> list:
     """Bounds cutting ``ktime`` into about ``buckets`` ranges of consecutive arrivals.
 
@@ -106,7 +110,7 @@ def arrival_buckets(df: DataFrame, buckets: int | None = None) -> list:
     message text; the bounds (at most ``buckets`` values) come to the driver.
     """
     if buckets is None:
-        buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = ARRIVAL_BUCKETS
     fractions = [i / buckets for i in range(1, buckets)]
     q = df.agg(F.percentile_approx("ktime", fractions, 10000).alias("q")).collect()[0]["q"]
     return sorted(set(q or []))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 def diff(old: DataFrame, new: DataFrame, status: str = "status") -> DataFrame:
     cols = old.columns
-    new = new.select(*cols)
-    gone = old.exceptAll(new).select(F.lit(False).alias(status), *cols)
-    added = new.exceptAll(old).select(F.lit(True).alias(status), *cols)
-    return gone.unionByName(added)
+    signed = old.withColumn("_n", F.lit(-1)).union(new.select(*cols, F.lit(1)))
+    net = signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    copies = F.array_repeat(F.col("_n") > 0, F.abs("_n").cast("int"))
+    return net.select(F.explode(copies).alias(status), *cols)
 
 
 def apply_changes(old: DataFrame, changes: DataFrame, status: str = "status") -> DataFrame:

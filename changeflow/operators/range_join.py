@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_ROWS = 2_000
 BUCKETS = 256
 
 
@@ -45,15 +45,11 @@ def range_join(facts: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str
     if n <= broadcast_max_rows:
         return facts.join(F.broadcast(ranges), cond, "inner")
 
-    fraction = min(1.0, 20.0 * buckets / max(1, n))
-    sample = (facts.where(F.col(value).isNotNull()).select(value)
-              .sample(withReplacement=False, fraction=fraction, seed=17)
-              .distinct().orderBy(value).limit(20 * buckets).collect())
-    points = [r[0] for r in sample]
-    step = max(1, len(points) // buckets)
-    bounds = points[step::step][:buckets]
-    if not bounds:
-        return facts.join(ranges, cond, "inner")
+    known = facts.where(F.col(value).isNotNull()).select(value)
+    fraction = min(1.0, 20.0 * buckets / max(1, known.count()))
+    points = sorted({r[0] for r in known.sample(withReplacement=False, fraction=fraction, seed=17).collect()})
+    # Evenly spaced over the whole sample, so every part of the value range is split.
+    bounds = sorted({points[len(points) * k // buckets] for k in range(1, buckets)}) if points else []
     f = facts.withColumn("_bucket", bucket_index(F.col(value), bounds))
     r = (ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
          .withColumn("_bucket", F.explode(F.sequence(bucket_index(F.col(lo), bounds),

@@ -140,9 +140,9 @@ def credit_per_case(cases: DataFrame, qualified: DataFrame, keys: list[str],
     the threshold.  Zero or null cases are dropped; division never fails."""
     j = cases.join(qualified, [*keys, "agntnum", "chdrnum"], "inner") \
         .where(F.col("cntcount").isNotNull() & (F.col("cntcount") != 0))
-    ip = F.round(F.try_divide(F.col("initsc"), F.col("cntcount")), 2).try_cast("decimal(15,2)")
-    return (j.withColumn("ip", ip)
-            .withColumn("meets", F.coalesce(F.col("ip") >= F.lit(threshold), F.lit(False))))
+    credit = F.round(F.try_divide(F.col("initsc"), F.col("cntcount")), 2)
+    return (j.withColumn("ip", credit.try_cast("decimal(15,2)"))
+            .withColumn("meets", F.coalesce(credit >= F.lit(threshold), F.lit(False))))
 
 
 def _stages(inp: ClubInputs, periods: DataFrame, keys: list[str]):

@@ -184,7 +184,7 @@ def club_daily(spark: SparkSession, base_dir: str, year: str = club_plan.YEAR,
     ni = z("n_issued")
     case_val = F.when(z("prod_nn") > 0, (z("prod_sum") * ni).try_cast(club_plan.SUM_TYPE))
     credit_val = F.when(z("cred_nn") > 0, (z("cred_sum") * ni).try_cast(club_plan.SUM_TYPE))
-    ip = F.round(F.try_divide(credit_val, case_val), 2).try_cast("decimal(15,2)")
+    ip = F.round(F.try_divide(credit_val, case_val), 2)
     qualifies = (
         F.col("agntnum").isNotNull() & (ni > 0) & (z("n_prod") > 0) & (z("n_cred") > 0)
         & (ni * z("n_riders") >= club_plan.MIN_RIDERS)

@@ -1,8 +1,8 @@
 """Approximate summaries with stated error bounds.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's Greenwald-Khanna based ``percentile_approx``, and frequent words use a
-merged Misra-Gries summary.  All are aggregated map-side, so memory per task is
+Spark's Greenwald-Khanna based ``percentile_approx``, and frequent words use
+``approx_top_k``.  All are aggregated map-side, so memory per task is
 bounded whatever the data size.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.tokens import stream_tokenize
-from changeflow.operators.sketches import frequent_items
 from changeflow.plans.logs import current_log
 from changeflow.sources.messages import read_table
 
@@ -20,7 +19,7 @@ DISTINCT_RSD = 0.01           # relative standard deviation of distinct counts
 QUANTILE_ACCURACY = 10_000    # rank error about 1 / accuracy of the row count
 QUANTILES = (0.5, 0.9, 0.99)
 TOP_SHARE = 0.001             # words at least this share of all tokens are reported
-TOP_ERROR = 0.00025           # guaranteed undercount, as a share of all tokens
+TOP_TRACKED = 65_536          # words tracked at once; counts are off by under 4 / tracked of all tokens
 
 
 def _tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,19 +34,16 @@ def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, share: float = TOP_SHARE,
-                     error: float = TOP_ERROR) -> DataFrame:
+                     tracked: int = TOP_TRACKED) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with estimated counts.
 
-    Estimates undercount by at most ``error * N``; words are reported when their
-    estimate reaches ``(share - error) * N``, so every word at ``share`` is found and
-    none below ``share - 2 * error`` is.
+    The cut lies below ``share`` by the largest error, so no such word is missed.
     """
-    toks = _tokens(spark, base_dir)
-    capacity = int(1 / error)
-    n = toks.count()
-    items = frequent_items(toks, "word", capacity)
-    return (items.where(F.col("est_count") >= F.lit((share - error) * n))
-            .select(F.col("item").alias("word"), F.col("est_count").cast("double").alias("est_count")))
+    limit = int(2 / share)
+    found = _tokens(spark, base_dir).agg(
+        F.count("word").alias("n"), F.expr(f"approx_top_k(word, {limit}, {tracked})").alias("top"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(share - 4 / tracked) * F.col("n"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_count")))
 
 
 def approx_premium_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

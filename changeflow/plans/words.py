@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.records import parse_record
 from changeflow.functions.tokens import stream_tokenize, tokenize
+from changeflow.operators.cdc import ARRIVAL_BUCKETS
 from changeflow.operators.range_join import bucket_index
 from changeflow.sources.messages import read_table
 
@@ -59,8 +60,7 @@ def running_counts(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     a (bucket, word) pair.
     """
     if buckets is None:
-        parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = max(16, 4 * parts)
+        buckets = ARRIVAL_BUCKETS
     tagged = _arrival_buckets(lines.select("line_id", "received_at", "line"), buckets)
     toks = tagged.select(
         "bucket", "line_id", "received_at",

@@ -1,8 +1,8 @@
 """Shared pieces of the streaming jobs: topic sources, running a query, versions.
 
-A stored topic is the Parquet file ``<folder>/<name>.parquet`` plus any later
-chunks ``<folder>/<name>.<anything>.parquet``; the file stream source picks up new
-chunks as they land, in the order they appear.  With Spark's Kafka connector the
+A stored topic is ``<folder>/<name>.parquet``, one Parquet file or a folder of them,
+plus any later chunks ``<folder>/<name>.<anything>.parquet``; the file stream source
+picks up new files as they land, in the order they appear.  With Spark's Kafka connector the
 same jobs take :func:`changeflow.sources.messages.kafka_messages` instead.
 """
 
@@ -21,11 +21,10 @@ from changeflow.schemas import MESSAGE_SCHEMA
 def topic_stream(spark: SparkSession, folder: str, name: str,
                  schema: T.StructType = MESSAGE_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored topic read as a stream from its earliest message."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}.*.parquet}}"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}.*.parquet}}")
 
 
 def run(writer: DataStreamWriter, checkpoint: str, once: bool = True):
@@ -49,13 +48,20 @@ def write_version(df: DataFrame, root: str, batch_id: int, partition_by: list[st
     return path
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_versions(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """All stored micro-batch outputs under ``root`` (empty when none), with ``batch_id``."""
+    """All stored micro-batch outputs under ``root``, with ``batch_id``.
+
+    Empty while the folder does not exist; any other failure to read it is an error.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except Exception:
+    if not _exists(spark, root):
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(root)
     if upto is not None:
         df = df.where(F.col("batch_id") <= upto)
     return df

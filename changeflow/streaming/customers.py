@@ -31,7 +31,7 @@ def start_clean_customers(source: DataFrame, out_dir: str, checkpoint: str, once
     def each(batch: DataFrame, batch_id: int) -> None:
         clean = plan.clean(plan.parse(batch)).persist()
         write_version(clean, os.path.join(out_dir, "topic"), batch_id)
-        labelled_lines(clean.select("value")).write.mode("overwrite").text(
+        labelled_lines(clean.select("value"), "customer").write.mode("overwrite").text(
             os.path.join(out_dir, "lines", f"batch_id={batch_id}"))
         clean.unpersist()
 

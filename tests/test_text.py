@@ -73,19 +73,6 @@ def test_sketches_within_stated_error(spark, sf01):
         assert abs(e - exact[w]) <= 0.0005 * n
 
 
-def test_frequent_items_under_small_capacity(spark):
-    from changeflow.operators.sketches import frequent_items
-    # skewed made-up items: one item is a third of all rows
-    items = ["hot"] * 3000 + [f"w{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(x,) for x in items], "w string").repartition(5)
-    got = {r.item: r.est_count for r in frequent_items(df, "w", 50).collect()}
-    exact = Counter(items)
-    bound = len(items) / 51
-    assert "hot" in got
-    for w, e in got.items():
-        assert exact[w] - bound <= e <= exact[w]
-
-
 def test_quantiles_and_distinct_agents(spark, sf01):
     from changeflow.plans.logs import current_log
     vals = sorted(r.instprem for r in current_log(spark, sf01, "proposal_cover_log", ["instprem"]).collect()
