@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -143,12 +144,14 @@ class SuffixTree:
 def grow_tree(vocabulary: DataFrame) -> SuffixTree:
     """Learn a tree from ``vocabulary(word, learned)``, words with their counts."""
     windows = vocabulary.where("learned > 0").select("word", "learned").mapInArrow(_window_counts, "window long, n long")
-    windows = windows.groupBy("window").agg(F.sum("n").alias("n"))
-    lengths = F.explode(F.array(*[F.lit(k) for k in range(DEPTH + 1)]))
-    ending = F.expr("window & (shiftleft(1L, 8 * (length + 1)) - 1)")
-    nexts = windows.select("n", "window", lengths.alias("length")).select("length", ending.alias("window"), "n").groupBy(
-        "length", "window").agg(F.sum("n").alias("n")).select(
-        "length", F.expr("shiftright(window, 8)").alias("context"), F.expr("window & 255").alias("byte"), "n").checkpoint()
+    level, levels = windows, []
+    for length in range(DEPTH, -1, -1):  # each length is summed from the next longer one
+        kept = F.col("window").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
+        level = level.select(kept.alias("window"), "n").groupBy("window").agg(F.sum("n").alias("n")).checkpoint()
+        levels.append(level.select(
+            F.lit(length).alias("length"), F.shiftright("window", 8).alias("context"),
+            F.col("window").bitwiseAND(F.lit(255)).alias("byte"), "n"))
+    nexts = reduce(DataFrame.union, levels)
     sizes = nexts.groupBy("length", "context").agg(F.sum("n").alias("all"))
     full = nexts.join(sizes, ["length", "context"])
     shorter = full.select((F.col("length") + 1).alias("length"), F.col("context").alias("tail"), "byte", F.col("n").alias("n0"), F.col("all").alias("all0"))
