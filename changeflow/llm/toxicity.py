@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are compared by the exact cosine of TF-IDF vectors over the word beginnings that
-set toxic examples apart, plus one term for the rest of the text.  The examples lie in
+most often belong to toxic examples, plus one term for the rest of the text.  The examples lie in
 an inverted index in blocks, each with the largest weight per term; a search visits
 blocks in order of their upper bounds and stops when no other block can reach the
 nearest found.  Neighbours vote with weights that fall with distance, and a logistic
@@ -10,6 +10,7 @@ curve fitted on labelled texts outside the index turns votes into probabilities.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -82,6 +83,7 @@ class ToxicityModel:
 
     def __init__(self, terms: dict[str, float], examples: list[tuple[int, str, int]], tuning: list[tuple[int, str, int]]):
         self.idf = {term: (k + 1, idf) for k, (term, idf) in enumerate(terms.items())}
+        self.weights = [0.0, *(idf for _, idf in self.idf.values())]
         self._automaton = None
         self._known: dict[tuple, tuple[float, list[int]]] = {}
         groups: dict[tuple, list[int]] = {}
@@ -117,10 +119,9 @@ class ToxicityModel:
         return tuple(sorted(found.items()))
 
     def vector(self, terms: tuple[tuple[int, int], ...]) -> dict[int, float]:
-        weights = [idf for _, idf in self.idf.values()]
-        raw = {0: REST} | {number: (1 + np.log(count)) * weights[number - 1] for number, count in terms}
-        length = np.sqrt(sum(w * w for w in raw.values()))
-        return {term: float(w / length) for term, w in raw.items()}
+        raw = {0: REST} | {number: (1 + math.log(count)) * self.weights[number] for number, count in terms}
+        length = math.sqrt(sum(w * w for w in raw.values()))
+        return {term: w / length for term, w in raw.items()}
 
     def vote(self, terms: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
         """Log-odds of the neighbours' votes, and the examples nearest to the text."""
@@ -190,7 +191,7 @@ def fit(labelled: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     bad, good = F.col("bad"), F.col("good")
     all_bad, all_good = sizes.get(1, 0), sizes.get(0, 0)
-    leaning = counts.where((bad * max(all_good, 1) > good * all_bad) & (bad > 1)).withColumn(
+    leaning = counts.where((bad >= good) & (bad * max(all_good, 1) > good * all_bad) & (bad > 1)).withColumn(
         "evidence", _likelihood_ratio(bad, good, all_bad, all_good))
     kept = leaning.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
     terms = {r["term"]: 1 + float(np.log((all_bad + all_good + 1) / (r["bad"] + r["good"] + 1))) for r in kept}
