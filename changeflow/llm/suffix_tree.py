@@ -42,7 +42,7 @@ END_TOKEN = b"\n"
 
 _CHUNKS = (
     "chunk long, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words array<binary>, "
-    "learned array<bigint>, doc binary, word binary, times binary")
+    "learned array<bigint>, kinds array<int>, word binary, times binary")
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,30 +50,31 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
     ids, held, lengths, size = [], [], [], 0
     index: dict[bytes, int] = defaultdict(count().__next__)
-    said: list[np.ndarray] = []
+    said: list[tuple[np.ndarray, np.ndarray]] = []  # per text: its distinct words, and how often
 
     def flush() -> pa.RecordBatch:
-        tokens = np.array([len(x) for x in said], np.int64)
-        flat = np.concatenate(said).astype(np.int64)
-        keys, times = np.unique(np.repeat(np.arange(len(said)), tokens) << 32 | flat, return_counts=True)
-        doc, word = (keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32)
-        learned = np.bincount(word, times * ~np.array(held)[doc], len(index)).astype(np.int64)
-        columns = [[next(numbers)], [ids], [held], [tokens], [list(index)], [learned], [doc.tobytes()], [word.tobytes()], [times.astype(np.int32).tobytes()]]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-        names = ["chunk", "doc_ids", "held_out", "n_tokens", "words", "learned", "doc", "word", "times"]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        kinds = [len(w) for w, _ in said]
+        word, times = np.concatenate([w for w, _ in said]), np.concatenate([n for _, n in said])
+        learned = np.bincount(word, times * np.repeat(~np.array(held), kinds), len(index)).astype(np.int64)
+        short = times.astype(np.min_scalar_type(int(times.max())))  # mostly one byte each
+        columns = [[next(numbers)], [ids], [held], [lengths], [list(index)], [learned], [kinds], [word.tobytes()], [short.tobytes()]]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+        names = ["chunk", "doc_ids", "held_out", "n_tokens", "words", "learned", "kinds", "word", "times"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], names)
 
     for batch in batches:
         for doc_id, text, out in zip(*(batch.column(k) for k in range(3))):
             raw = text.as_py().encode("utf-8", "surrogatepass").lower()
             tokens = [*raw.split(), END_TOKEN]
-            said.append(np.fromiter(map(index.__getitem__, tokens), np.int32, len(tokens)))
+            word, times = np.unique(np.fromiter(map(index.__getitem__, tokens), np.int32, len(tokens)), return_counts=True)
+            said.append((word, times.astype(np.int32)))
+            lengths.append(len(tokens))
             ids.append(doc_id.as_py())
             held.append(out.as_py())
             size += len(raw) + 100
             if size >= CHUNK:
                 yield flush()
-                ids, held, size, said = [], [], 0, []
+                ids, held, lengths, said, size = [], [], [], [], 0
                 index = defaultdict(count().__next__)
     if said:
         yield flush()
@@ -207,15 +208,16 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
                 place = flat.field("place").to_numpy()
                 seen, spelled = np.empty(len(place), np.int64), np.empty(len(place))
                 seen[place], spelled[place] = flat.field("seen").to_numpy(), flat.field("spelled").to_numpy()
-                doc, word, times = (np.frombuffer(get(name).as_py(), np.int32) for name in ("doc", "word", "times"))
-                ids = get("doc_ids").values
+                ids, kinds = get("doc_ids").values, get("kinds").values.to_numpy()
+                doc, word, raw = np.repeat(np.arange(len(ids)), kinds), np.frombuffer(get("word").as_py(), np.int32), get("times").as_py()
+                times = np.frombuffer(raw, f"u{len(raw) // len(word)}")
                 total = lambda value: np.bincount(doc, times * value[word], len(ids))
                 yield pa.RecordBatch.from_arrays([
                     ids, get("held_out").values, get("n_tokens").values, pa.array(total(seen > 0).astype(np.int64)),
                     pa.array(total(np.log10(seen + 1.0) - room)), pa.array(total(np.where(seen > 0, spelled + known, other)))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "doc", "word", "times")
+    matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "kinds", "word", "times")
     done = matrix.join(back, "chunk").mapInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return done.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
