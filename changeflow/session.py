@@ -26,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    _checkpoint_root(spark)
     return spark
 
 
@@ -39,10 +40,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a folder shared by the cluster; "
             "jobs keep their state and checkpoints there"
         )
-    root = tempfile.mkdtemp(prefix="changeflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
