@@ -39,12 +39,25 @@ DIVERGENCE = 16.0
 #: Bytes of text gathered into one chunk.
 CHUNK = 12 << 20
 END_TOKEN = b"\n"
+#: Word values packed at once, before they go back to their chunks.
+PACK_ROWS = 1 << 20
+#: One word's place in its chunk, its learned count and its spelled-out log10 probability.
+WORD_VALUE = np.dtype([("place", "<i4"), ("seen", "<i8"), ("spelled", "<f4")])
 
 _CHUNKS = (
     "chunk long, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words array<binary>, "
     "learned array<bigint>, kinds array<int>, word binary, times binary")
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """Small numbers as all lowest bytes, then all second bytes and so on, which compresses well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather texts into chunks: distinct words, and how often each text has each word."""
     numbers = count(TaskContext.get().partitionId() << 32)
@@ -56,8 +69,7 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [len(w) for w, _ in said]
         word, times = np.concatenate([w for w, _ in said]), np.concatenate([n for _, n in said])
         learned = np.bincount(word, times * np.repeat(~np.array(held), kinds), len(index)).astype(np.int64)
-        short = times.astype(np.min_scalar_type(int(times.max())))  # mostly one byte each
-        columns = [[next(numbers)], [ids], [held], [lengths], [list(index)], [learned], [kinds], [word.tobytes()], [short.tobytes()]]
+        columns = [[next(numbers)], [ids], [held], [lengths], [list(index)], [learned], [kinds], [_to_planes(word)], [_to_planes(times)]]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
         names = ["chunk", "doc_ids", "held_out", "n_tokens", "words", "learned", "kinds", "word", "times"]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], names)
@@ -103,6 +115,28 @@ def _window_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times.astype(np.int64))], ["window", "n"])
 
 
+def _packed_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows ``chunk, place, seen, spelled`` into few rows ``chunk, packed``."""
+    held: list[pa.RecordBatch] = []
+
+    def flush() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).sort_by("chunk")
+        values = np.empty(len(table), WORD_VALUE)
+        for name in WORD_VALUE.names:
+            values[name] = table[name].to_numpy()
+        chunks, starts = np.unique(table["chunk"].to_numpy(), return_index=True)
+        packed = [part.tobytes() for part in np.split(values, starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(chunks), pa.array(packed, pa.binary())], ["chunk", "packed"])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= PACK_ROWS:
+            yield flush()
+            held.clear()
+    if sum(b.num_rows for b in held):
+        yield flush()
+
+
 class SuffixTree:
     """Kept contexts with the log10 probabilities of the next byte."""
 
@@ -197,28 +231,24 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     spread = values.where("seen > 0").agg(F.sum(F.pow(F.lit(10.0), "spelled"))).first()[0] or 1.0
     unseen = (once + 1) / (tokens + 2)
     known, other = np.log10((1 - unseen) / spread), np.log10(unseen)
-    back = listed.drop("learned").join(values, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "seen", "spelled")).alias("values"))
     room = np.log10(tokens + kinds + 1)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row]
-                flat = get("values").values
-                place = flat.field("place").to_numpy()
-                seen, spelled = np.empty(len(place), np.int64), np.empty(len(place))
-                seen[place], spelled[place] = flat.field("seen").to_numpy(), flat.field("spelled").to_numpy()
-                ids, kinds = get("doc_ids").values, get("kinds").values.to_numpy()
-                doc, word, raw = np.repeat(np.arange(len(ids)), kinds), np.frombuffer(get("word").as_py(), np.int32), get("times").as_py()
-                times = np.frombuffer(raw, f"u{len(raw) // len(word)}")
-                total = lambda value: np.bincount(doc, times * value[word], len(ids))
-                yield pa.RecordBatch.from_arrays([
-                    ids, get("held_out").values, get("n_tokens").values, pa.array(total(seen > 0).astype(np.int64)),
-                    pa.array(total(np.log10(seen + 1.0) - room)), pa.array(total(np.where(seen > 0, spelled + known, other)))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+    def summed(chunk: pa.Table, values: pa.Table) -> pa.Table:
+        word_values = np.frombuffer(b"".join(values["packed"].to_pylist()), WORD_VALUE)
+        seen, spelled = np.empty(len(word_values), np.int64), np.empty(len(word_values))
+        seen[word_values["place"]], spelled[word_values["place"]] = word_values["seen"], word_values["spelled"]
+        row = chunk.combine_chunks().to_batches()[0]
+        ids, held, lengths, kinds = (row.column(name)[0].values for name in ("doc_ids", "held_out", "n_tokens", "kinds"))
+        word, times = (_from_planes(row.column(name)[0].as_py()) for name in ("word", "times"))
+        doc = np.repeat(np.arange(len(ids)), kinds.to_numpy())
+        total = lambda value: pa.array(np.bincount(doc, times * value[word], len(ids)))
+        return pa.table({
+            "doc_id": ids, "held_out": held, "n_tokens": lengths, "n_known": total(seen > 0).cast(pa.int64()),
+            "base_score": total(np.log10(seen + 1.0) - room), "score": total(np.where(seen > 0, spelled + known, other))})
 
     matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "kinds", "word", "times")
-    done = matrix.join(back, "chunk").mapInArrow(
+    back = listed.join(values, "word").select("chunk", "place", "seen", "spelled").mapInArrow(_packed_values, "chunk long, packed binary")
+    done = matrix.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return done.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
