@@ -23,8 +23,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from changeflow.llm.common import documents, whole_text
 
@@ -44,7 +46,7 @@ WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0
 BLOCK = 256
 #: Code points handled together; longer texts are scanned on their own.
 CHUNK = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 200_000
 #: Pieces of more bytes are merged with a heap.
 LONG_PIECE = 64
 
@@ -227,21 +229,6 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_column(text: Column, rank_lines: bytes) -> Column:
-    """Tokens of a text: a struct of ``ids`` and the byte ``offsets`` they begin at."""
-
-    @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _encoder(rank_lines)
-        for texts in batches:
-            ids = list(coder.encode([x or "" for x in texts.to_pylist()]))
-            starts = [coder.offsets(x) for x in ids]
-            kind = pa.list_(pa.int32())
-            yield pa.StructArray.from_arrays([pa.array(ids, kind), pa.array(starts, kind)], ["ids", "offsets"])
-
-    return encoded(text)
-
-
 def decode_column(ids: Column, rank_lines: bytes) -> Column:
     """The bytes that token ids stand for."""
 
@@ -257,7 +244,7 @@ def decode_column(ids: Column, rank_lines: bytes) -> Column:
 def digest_column(text: Column, rank_lines: bytes) -> Column:
     """Token count, and digests of the ids and of the text decoded from them.
 
-    The same encoding as :func:`encode_column`, without moving the ids out of Python.
+    The same encoding as :func:`encode_documents`, without moving the ids out of Python.
     """
 
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
@@ -275,15 +262,37 @@ def digest_column(text: Column, rank_lines: bytes) -> Column:
     return digests(text)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut rows, whose last column is the text, where about ``CHUNK`` bytes of text are full."""
+    if batch.num_rows:
+        full = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy().astype(np.int64)) // CHUNK
+        cuts = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents with their ``token_ids`` and ``token_offsets`` (bytes) instead of the text.
 
     Null and empty texts give empty lists; every row is encoded by itself, so repeated
     rows, null ids and an empty table need no special care.  Other columns stay.
     """
-    coded = docs.withColumn("_coded", encode_column(whole_text(), read_ranks(tokenizer_dir)))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "token_ids", "token_offsets")]
-    return coded.select(*kept, F.col("_coded.ids").alias("token_ids"), F.col("_coded.offsets").alias("token_offsets"))
+    rank_lines = read_ranks(tokenizer_dir)
+    kept = [c for c in docs.columns if c not in ("text", "token_ids", "token_offsets")]
+    rows = docs.select(*(F.col(f"`{c}`") for c in kept), whole_text().alias("text"))
+    schema = StructType([*rows.schema.fields[:-1]]).add("token_ids", ArrayType(IntegerType())).add("token_offsets", ArrayType(IntegerType()))
+    kind = pa.list_(pa.int32())
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _encoder(rank_lines)
+        for batch in batches:
+            for part in _parts(batch):
+                ids = list(coder.encode(part.column(len(kept)).to_pylist()))
+                starts = [coder.offsets(x) for x in ids]
+                columns = [*part.columns[:-1], pa.array(ids, kind), pa.array(starts, kind)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(encoded, schema)
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
