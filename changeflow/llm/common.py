@@ -39,9 +39,9 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-@lru_cache(4)
+@lru_cache(1)
 def load_model(packed: bytes) -> Any:
-    """A model packed by :func:`pack_model`, built once per Python worker."""
+    """A model packed by :func:`pack_model`; a Python worker keeps the latest one only."""
     return pickle.loads(packed)
 
 
