@@ -45,7 +45,7 @@ WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0
 
 BLOCK = 256
 #: Code points handled together; longer texts are scanned on their own.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 CACHED_PIECES = 200_000
 #: Pieces of more bytes are merged with a heap.
 LONG_PIECE = 64
