@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from changeflow.llm.common import documents, whole_text
+from changeflow.llm.common import documents, text_parts, whole_text
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -250,7 +250,7 @@ def digest_column(text: Column, rank_lines: bytes) -> Column:
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _encoder(rank_lines)
-        for texts in batches:
+        for texts in text_parts(batches):
             rows = []
             for ids in coder.encode([x or "" for x in texts.to_pylist()]):
                 written = " ".join(map(coder.decimals.__getitem__, ids)).encode()

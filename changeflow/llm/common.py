@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Tables that are small by nature are broadcast up to this many rows.
 BROADCAST_ROWS = 200_000
 
+#: Python code takes about this many bytes of text at a time.
+PART_BYTES = 1 << 20
+
 #: Words are runs of anything but ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -50,6 +57,16 @@ def pack_model(model: Any) -> bytes:
     return pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL)
 
 
+def text_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches of texts cut where about ``PART_BYTES`` are full, to bound a worker's memory."""
+    for texts in batches:
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        full = np.cumsum(sizes.astype(np.int64)) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield texts.slice(start, end - start)
+
+
 def sampled(key: Column, rows: int, wanted: int) -> Column:
     """Keep about ``wanted`` of ``rows`` rows, always the same ones, by a hash of the key."""
     return F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1_000_000)) < 1_000_000 * wanted / max(rows, 1)

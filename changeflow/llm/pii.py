@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import documents, load_model, pack_model, sampled, whole_text
+from changeflow.llm.common import documents, load_model, pack_model, sampled, text_parts, whole_text
 
 KINDS = ["email", "ip", "card", "phone"]
 NONE = len(KINDS)
@@ -228,9 +228,10 @@ def fit(docs: DataFrame, training: int = TRAINING) -> SkipChainField:
     usable = docs.where(_suspect(F.col("text"))).select("doc_id", "text")
 
     @F.arrow_udf("binary")
-    def graphs(texts: pa.Array) -> pa.Array:
-        found = (graph(x, usual_spans(x)) for x in texts.to_pylist())
-        return pa.array([pack_model(tuple(g._replace(places=[(0, 0)] * len(g.places)))) if g.places else None for g in found], pa.binary())
+    def graphs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_parts(batches):
+            found = (graph(x, usual_spans(x)) for x in texts.to_pylist())
+            yield pa.array([pack_model(tuple(g._replace(places=[(0, 0)] * len(g.places)))) if g.places else None for g in found], pa.binary())
 
     rows = usable.where(sampled(F.col("doc_id"), usable.count(), training)).select(graphs("text").alias("g")).where("g is not null").collect()
     return SkipChainField.fit([Graph(*load_model.__wrapped__(bytes(r["g"]))) for r in rows])
@@ -247,7 +248,7 @@ def spans_column(text: Column, field: SkipChainField) -> Column:
     @F.arrow_udf("struct<usual:string,spans:string>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ready = load_model(packed)
-        for texts in batches:
+        for texts in text_parts(batches):
             both = [tuple(map(_written, ready.spans(x or ""))) for x in texts.to_pylist()]
             yield pa.StructArray.from_arrays([pa.array([b[k] for b in both], pa.string()) for k in (0, 1)], ["usual", "spans"])
 
@@ -269,7 +270,7 @@ def redact_column(text: Column, field: SkipChainField) -> Column:
     @F.arrow_udf("string")
     def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ready = load_model(packed)
-        for texts in batches:
+        for texts in text_parts(batches):
             yield pa.array([None if x is None else redact(x, ready.spans(x)[1]) for x in texts.to_pylist()], pa.string())
 
     return redacted(text)

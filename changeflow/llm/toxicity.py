@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import documents, fold, labels, load_model, pack_model, sampled, whole_text
+from changeflow.llm.common import documents, fold, labels, load_model, pack_model, sampled, text_parts, whole_text
 
 #: About this many labelled texts are used; a quarter of them fit the final curve.
 EXAMPLES = 20_000
@@ -220,7 +220,7 @@ def toxicity_column(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("struct<score:double,evidence:array<bigint>>")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ready = load_model(packed)
-        for texts in batches:
+        for texts in text_parts(batches):
             found = [ready.score(x or "") for x in texts.to_pylist()]
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([n for _, n in found], pa.list_(pa.int64()))],
