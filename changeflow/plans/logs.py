@@ -245,6 +245,16 @@ def current_agent_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_current(spark, base_dir, "agent_credit_log")
 
 
+def current_agent_production(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state table of the agent production log."""
+    return typed_current(spark, base_dir, "agent_production_log")
+
+
+def current_issued_covers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state table of the issued cover log."""
+    return typed_current(spark, base_dir, "issued_cover_log")
+
+
 def all_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state of all eight insurance change logs."""
     return current_rows(spark, base_dir)

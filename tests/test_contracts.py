@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from changeflow.plans import contracts
+from changeflow.plans import contracts, logs
+from changeflow.plans.sql_text import current_cte
 from tests import oracle
 from tests.builders import write_logs
 
@@ -31,3 +32,10 @@ def test_status_steps_by_hand(spark, tmp_path):
     assert found == [
         ("1", "2019-07-01 09", "C1", None, "PS"), ("1", "2019-07-02 08", "C1", "PS", "IF"),
         ("1", "2019-07-03 09", "C1", "IF", None), ("1", "2019-07-04 09", "C2", None, "IF")]
+
+
+@pytest.mark.parametrize("job,log", [(logs.current_agent_production, "agent_production_log"), (logs.current_issued_covers, "issued_cover_log")])
+def test_typed_tables_hold_the_current_rows(spark, sf001, job, log):
+    fields = ["id", "datime", "chdrnum"]
+    sql = f"WITH {current_cte(log, fields, alias='c')} SELECT id, datime, chdrnum FROM c"
+    oracle.assert_same_rows(oracle.rows_of_spark(job(spark, sf001).select(fields)), oracle.rows_of_duck(oracle.duck(sf001), sql))
