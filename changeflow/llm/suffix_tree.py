@@ -1,122 +1,152 @@
 """Language-model scores from a probabilistic suffix tree over spelled-out tokens.
 
-Every token is spelled byte by byte and closed by a blank; a text ends with an end
-token.  The tree holds contexts of varying length, kept where their next-byte
-distribution diverges enough from that of the context one byte shorter.  Distributions
-are smoothed towards the nearest kept shorter context, and each byte is scored in the
-longest kept context that ends before it.  Contexts do not reach past the start of a
-token, so a token's probability is worked out once per distinct token of the corpus.
-
-Like the unigram baseline beside it, the model spreads its probability over the tokens
-of the learned texts and one more for all others.  That one gets the share of learned
-tokens seen once; the rest is divided in proportion to the spelled-out probabilities.
-
-Texts are gathered into chunks with their own word lists.  Word counts and scores are
-shuffled once per word and chunk, not once per word and text.
+A text is spelled byte by byte: its tokens, each closed by a blank, and an end token.
+The tree holds contexts of varying length, all of those whose next-byte distribution
+diverges enough from that of the context one byte shorter.  Distributions are smoothed
+towards the nearest kept shorter context, and each byte is scored in the longest kept
+context that ends before it.  Contexts do not reach past the start of a token.
+
+The tree grows with the learned texts.  It is therefore never held in one place: windows
+(a context and its next byte) are counted and scored as tables.  Texts are gathered into
+chunks, which send and get back each distinct word and window once.  Windows travel
+packed, dealt by a hash into parts of about the same size.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import documents, fold, load_model, pack_model, whole_text
+from changeflow.llm.common import documents, fold, whole_text
 from changeflow.session import work_dir
 
 DEPTH = 6
-#: Contexts kept at most, those that diverge most; also the model's size bound.
-STATES = 20_000
 #: Least divergence of a context from the shorter one, in bits over all its bytes.
 DIVERGENCE = 16.0
 #: Bytes of text gathered into one chunk.
 CHUNK = 12 << 20
+#: Windows are dealt into one part for so many bytes of text, and into so many parts at least.
+PART = 32 << 20
+LEAST_PARTS = 64
 END_TOKEN = b"\n"
-#: Word values packed at once, before they go back to their chunks.
+#: Word counts packed at once, before they go back to their chunks.
 PACK_ROWS = 1 << 20
-#: One word's place in its chunk, its learned count and its spelled-out log10 probability.
-WORD_VALUE = np.dtype([("place", "<i4"), ("seen", "<i8"), ("spelled", "<f4")])
+#: One word's place in its chunk and its learned count.
+WORD_VALUE = np.dtype([("place", "<i4"), ("seen", "<i8")])
 
 _CHUNKS = (
     "chunk long, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words array<binary>, "
-    "learned array<bigint>, kinds array<int>, word binary, times binary")
+    "learned array<bigint>, word binary, windows array<binary>, times array<binary>")
 
 
 def _to_planes(numbers: np.ndarray) -> bytes:
-    """Small numbers as all lowest bytes, then all second bytes and so on, which compresses well."""
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _from_planes(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    """Numbers as all lowest bytes, then all second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(raw: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _windows(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """For every byte: the number made of it and the ``DEPTH`` bytes before, zeros before a token."""
+    starts = np.flatnonzero(np.isin(np.frombuffer(b"\n" + text[:-1], np.uint8), (10, 32)))
+    eight = np.ndarray(len(text), ">u8", bytes(7) + text, strides=(1,))
+    windows = eight.astype(np.int64) & (1 << 8 * (DEPTH + 1)) - 1
+    for k in range(DEPTH):
+        at = starts + k
+        windows[at[at < len(text)]] &= (1 << 8 * (k + 1)) - 1
+    return windows
+
+
+def _dealt(windows: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted windows into their parts, and where each next part starts."""
+    mixed = (windows * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(32)
+    part = (mixed % np.uint64(parts)).astype(np.int32)
+    return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1]
+
+
+def _chunk_rows(parts: int):
+    """Gather texts into chunks: their tokens as places in a list of distinct words, and
+    the distinct windows by part, with how often learned texts have them."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        ids, held, lengths, size = [], [], [], 0
+        index: dict[bytes, int] = defaultdict(count().__next__)
+        said: list[np.ndarray] = []  # per text: the places of its tokens
+
+        def flush() -> pa.RecordBatch:
+            words = [w if w == END_TOKEN else w + b" " for w in index]
+            word, out = np.concatenate(said), np.array(held)
+            learned = np.bincount(word, np.repeat(~out, lengths), len(words)).astype(np.int64)
+            text, starts = _running_text(pa.array(words, pa.binary()), word, np.array(lengths))
+            marked = _windows(text, starts) << 1 | np.repeat(out, np.diff(starts, append=len(text)))
+            marked, times = np.unique(marked, return_counts=True)
+            first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+            windows, times = marked[first] >> 1, np.add.reduceat(np.where(marked & 1, 0, times), first).astype("<i4")
+            order, cuts = _dealt(windows, parts)
+            packed = [[_to_planes(x) for x in np.split(column[order], cuts)] for column in (windows, times)]
+            columns = [[next(numbers)], [ids], [held], [lengths], [words], [learned], [_to_planes(word)], *([x] for x in packed)]
+            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())]
+            names = ["chunk", "doc_ids", "held_out", "n_tokens", "words", "learned", "word", "windows", "times"]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], names)
 
+        for batch in batches:
+            for doc_id, text, out in zip(*(batch.column(k) for k in range(3))):
+                raw = text.as_py().encode("utf-8", "surrogatepass").lower()
+                tokens = [*raw.split(), END_TOKEN]
+                said.append(np.fromiter(map(index.__getitem__, tokens), np.int32, len(tokens)))
+                lengths.append(len(tokens))
+                ids.append(doc_id.as_py())
+                held.append(out.as_py())
+                size += len(raw) + 100
+                if size >= CHUNK:
+                    yield flush()
+                    ids, held, lengths, said, size = [], [], [], [], 0
+                    index = defaultdict(count().__next__)
+        if said:
+            yield flush()
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather texts into chunks: distinct words, and how often each text has each word."""
-    numbers = count(TaskContext.get().partitionId() << 32)
-    ids, held, lengths, size = [], [], [], 0
-    index: dict[bytes, int] = defaultdict(count().__next__)
-    said: list[tuple[np.ndarray, np.ndarray]] = []  # per text: its distinct words, and how often
+    return rows
 
-    def flush() -> pa.RecordBatch:
-        kinds = [len(w) for w, _ in said]
-        word, times = np.concatenate([w for w, _ in said]), np.concatenate([n for _, n in said])
-        learned = np.bincount(word, times * np.repeat(~np.array(held), kinds), len(index)).astype(np.int64)
-        columns = [[next(numbers)], [ids], [held], [lengths], [list(index)], [learned], [kinds], [_to_planes(word)], [_to_planes(times)]]
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
-        names = ["chunk", "doc_ids", "held_out", "n_tokens", "words", "learned", "kinds", "word", "times"]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], names)
 
-    for batch in batches:
-        for doc_id, text, out in zip(*(batch.column(k) for k in range(3))):
-            raw = text.as_py().encode("utf-8", "surrogatepass").lower()
-            tokens = [*raw.split(), END_TOKEN]
-            word, times = np.unique(np.fromiter(map(index.__getitem__, tokens), np.int32, len(tokens)), return_counts=True)
-            said.append((word, times.astype(np.int32)))
-            lengths.append(len(tokens))
-            ids.append(doc_id.as_py())
-            held.append(out.as_py())
-            size += len(raw) + 100
-            if size >= CHUNK:
-                yield flush()
-                ids, held, lengths, said, size = [], [], [], [], 0
-                index = defaultdict(count().__next__)
-    if said:
-        yield flush()
+def _running_text(words: pa.Array, word: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The texts of a chunk, one after the other, and where each starts."""
+    spelled = words.take(pa.array(word))
+    ends = np.frombuffer(spelled.buffers()[1], np.int32)[: len(word) + 1].astype(np.int64)
+    return spelled.buffers()[2].to_pybytes()[: ends[-1]], ends[np.cumsum(lengths) - lengths]
 
 
-def _spelled(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word: the number made of it and the ``depth`` bytes before,
-    zeros before the word's start; and the number of bytes per word."""
-    text = b"".join(b"\0" * depth + (w if w == END_TOKEN else w + b" ") for w in words)
-    lengths = np.array([len(w) + (w != END_TOKEN) for w in words], np.int64)
-    codes = np.frombuffer(text, np.uint8)
-    total = np.zeros(len(codes) - depth, np.int64)
-    for k in range(depth + 1):
-        total = total << 8 | codes[k : k + len(total)]
-    starts = np.cumsum(lengths + depth) - lengths - depth
-    inside = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    return total[inside], lengths
+def _summed_windows(key: tuple, table: pa.Table) -> pa.Table:
+    """Distinct windows of one part with their counts over all chunks."""
+    windows, times = (
+        np.concatenate([_from_planes(x, kind) for x in table[name].to_pylist()]) for name, kind in (("windows", "<i8"), ("times", "<i4")))
+    order = np.argsort(windows)
+    windows = windows[order]
+    first = np.flatnonzero(np.diff(windows, prepend=-1))
+    n = np.add.reduceat(times[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+    return pa.table({"part": pa.array(np.full(len(first), key[0].as_py(), np.int32)), "window": windows[first], "n": n})
 
 
-def _window_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of spelled-out windows over rows ``word, learned``."""
-    for batch in batches:
-        windows, lengths = _spelled(batch.column(0).to_pylist(), DEPTH)
-        found, at = np.unique(windows, return_inverse=True)
-        times = np.bincount(at, np.repeat(batch.column(1).to_numpy(), lengths), len(found))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times.astype(np.int64))], ["window", "n"])
+def _found_scores(packed: pa.Table, scores: pa.Table) -> pa.Table:
+    """Scores of one part's windows for every chunk, in the order of the chunk's windows."""
+    known, score = scores["window"].to_numpy(), scores["score"].to_numpy()
+    order = np.argsort(known)
+    known, score = known[order], score[order]
+    found = [_to_planes(score[np.searchsorted(known, _from_planes(x, "<i8"))]) for x in packed["windows"].to_pylist()]
+    return pa.table({"chunk": packed["chunk"], "part": packed["part"], "packed": pa.array(found, pa.binary())})
 
 
 def _packed_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows ``chunk, place, seen, spelled`` into few rows ``chunk, packed``."""
+    """Pack rows ``chunk, place, seen`` into few rows ``chunk, part, packed``, of part -1."""
     held: list[pa.RecordBatch] = []
 
     def flush() -> pa.RecordBatch:
@@ -126,7 +156,8 @@ def _packed_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             values[name] = table[name].to_numpy()
         chunks, starts = np.unique(table["chunk"].to_numpy(), return_index=True)
         packed = [part.tobytes() for part in np.split(values, starts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(chunks), pa.array(packed, pa.binary())], ["chunk", "packed"])
+        part = pa.array(np.full(len(chunks), -1, np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(chunks), part, pa.array(packed, pa.binary())], ["chunk", "part", "packed"])
 
     for batch in batches:
         held.append(batch)
@@ -137,67 +168,34 @@ def _packed_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield flush()
 
 
-class SuffixTree:
-    """Kept contexts with the log10 probabilities of the next byte."""
-
-    def __init__(self, rows: list[tuple[int, int, int, int]]):
-        """From rows ``length, context, byte, n``; the empty context comes with every byte seen."""
-        nexts: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
-        for length, context, byte, n in rows:
-            nexts[length, context][byte] = n
-        place: dict[tuple[int, int], int] = {}
-        smooth: list[np.ndarray] = []
-        for length, context in sorted(nexts.keys() | {(0, 0)}):
-            seen = np.zeros(256)
-            for byte, n in nexts[length, context].items():
-                seen[byte] = n
-            shorter = next((place[k, context & (1 << 8 * k) - 1] for k in range(length - 1, -1, -1) if (k, context & (1 << 8 * k) - 1) in place), None)
-            parent = np.full(256, 1 / 256) if shorter is None else smooth[shorter]
-            weight = max(np.count_nonzero(seen), 1)  # more successors, more room for new ones
-            place[length, context] = len(smooth)
-            smooth.append((seen + weight * parent) / (seen.sum() + weight))
-        self.logs = np.log10(np.array(smooth)).astype(np.float32)
-        self.contexts = []
-        for length in range(DEPTH + 1):
-            own = sorted((context, k) for (size, context), k in place.items() if size == length)
-            self.contexts.append((np.array([c for c, _ in own], np.int64), np.array([k for _, k in own], np.int64)))
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word, its closing blank included."""
-        if not words:
-            return np.zeros(0)
-        windows, lengths = _spelled(words, DEPTH)
-        before, state = windows >> 8, np.zeros(len(windows), np.int64)
-        for length, (contexts, places) in enumerate(self.contexts):
-            if length and len(contexts):
-                ending = before & (1 << 8 * length) - 1
-                at = np.minimum(np.searchsorted(contexts, ending), len(contexts) - 1)
-                state = np.where(contexts[at] == ending, places[at], state)
-        return np.add.reduceat(self.logs[state, windows & 255].astype(float), np.cumsum(lengths) - lengths)
-
-
-def grow_tree(vocabulary: DataFrame) -> SuffixTree:
-    """Learn a tree from ``vocabulary(word, learned)``, words with their counts."""
-    windows = vocabulary.where("learned > 0").select("word", "learned").mapInArrow(_window_counts, "window long, n long")
-    level, levels = windows, []
-    for length in range(DEPTH, -1, -1):  # each length is summed from the next longer one
+def score_windows(windows: DataFrame) -> DataFrame:
+    """Grow the tree from ``windows`` and score them in it.
+
+    Takes distinct rows ``window, n``: a context and its next byte as one number, and how
+    often learned texts have it, which may be never.  Adds ``score``, the log10
+    probability of the byte in the longest kept context.
+    """
+    levels = [windows]
+    for length in range(DEPTH - 1, -1, -1):  # each length is summed from the next longer one
         kept = F.col("window").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
-        level = level.select(kept.alias("window"), "n").groupBy("window").agg(F.sum("n").alias("n")).checkpoint()
-        levels.append(level.select(
-            F.lit(length).alias("length"), F.shiftright("window", 8).alias("context"),
-            F.col("window").bitwiseAND(F.lit(255)).alias("byte"), "n"))
-    nexts = reduce(DataFrame.union, levels)
-    sizes = nexts.groupBy("length", "context").agg(F.sum("n").alias("all"))
-    full = nexts.join(sizes, ["length", "context"])
-    shorter = full.select((F.col("length") + 1).alias("length"), F.col("context").alias("tail"), "byte", F.col("n").alias("n0"), F.col("all").alias("all0"))
-    tail = F.expr("context & (shiftleft(1L, 8 * (length - 1)) - 1)")
-    gain = F.sum(F.col("n") * F.log2(F.col("n") * F.col("all0") / (F.col("all") * F.col("n0"))))
-    kept = (
-        full.where("length > 0").withColumn("tail", tail).join(shorter, ["length", "tail", "byte"])
-        .groupBy("length", "context").agg(gain.alias("gain")).where(F.col("gain") >= DIVERGENCE)
-        .orderBy(F.desc("gain"), "length", "context").limit(STATES).select("length", "context"))
-    kept = kept.union(kept.sparkSession.createDataFrame([(0, 0)], "length int, context long"))
-    return SuffixTree([tuple(r) for r in nexts.join(F.broadcast(kept), ["length", "context"]).select("length", "context", "byte", "n").collect()])
+        levels.append(levels[-1].select(kept.alias("window"), "n").groupBy("window").agg(F.sum("n").alias("n")).checkpoint())
+    own, n = Window.partitionBy("context"), F.col("n")
+    shorter = None
+    for length, level in enumerate(reversed(levels)):
+        if shorter is None:
+            level = level.withColumn("p0", F.lit(1 / 256))
+        else:
+            tail = F.col("window").bitwiseAND(F.lit((1 << 8 * length) - 1))
+            level = level.withColumn("tail", tail).join(shorter, "tail").drop("tail")
+        level = level.withColumn("context", F.shiftright("window", 8)).withColumn("all", F.sum("n").over(own))
+        room = F.greatest(F.count_if(n > 0).over(own), F.lit(1))  # more successors, more room for new ones
+        smooth = (n + room * F.col("p0")) / (F.col("all") + room)
+        if shorter is not None:
+            gain = F.sum(F.when(n > 0, n * F.log2(n / F.col("all") / F.col("share0")))).over(own)
+            smooth = F.when(gain >= DIVERGENCE, smooth).otherwise(F.col("p0"))
+        level = level.withColumn("p", smooth)
+        shorter = level.select(F.col("window").alias("tail"), F.col("p").alias("p0"), (n / F.greatest("all", F.lit(1))).alias("share0"))
+    return level.select(*windows.columns, F.log10("p").cast("float").alias("score"))
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -205,50 +203,55 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in learned texts),
     ``train_tokens``, ``base_score`` (add-one unigrams over tokens) and ``score`` (the
-    suffix tree), both log10.  Null texts are empty and consist of the end token;
-    repeated rows and null ids each get a row; an empty table gives an empty result.
+    suffix tree), both log10.  The unigrams give all unseen tokens one probability, the
+    tree spells them out.  Null texts are empty and consist of the end token; repeated
+    rows and null ids each get a row; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "words")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, size // PART)
     docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
-        _chunk_rows, _CHUNKS).write.parquet(f"{folder}/chunks")
+        _chunk_rows(parts), _CHUNKS).write.parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
+
+    packed = chunks.select("chunk", F.posexplode(F.arrays_zip("windows", "times")).alias("part", "w")).select("chunk", "part", "w.windows", "w.times")
+    packed.groupBy("part").applyInArrow(_summed_windows, "part int, window long, n long").write.parquet(f"{folder}/windows")
+    score_windows(spark.read.parquet(f"{folder}/windows")).select("part", "window", "score").write.parquet(f"{folder}/scores")
+    scores = packed.select("chunk", "part", "windows").groupBy("part").cogroup(
+        spark.read.parquet(f"{folder}/scores").groupBy("part")).applyInArrow(_found_scores, "chunk long, part int, packed binary")
+
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "learned")).alias("place", "w")).select(
         "chunk", "place", F.col("w.words").alias("word"), F.col("w.learned").alias("learned"))
-    listed.groupBy("word").agg(F.sum("learned").alias("learned")).write.parquet(f"{folder}/vocabulary")
+    listed.groupBy("word").agg(F.sum("learned").alias("seen")).write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    seen = F.col("learned")
-    tokens, kinds, once = vocabulary.agg(F.coalesce(F.sum(seen), F.lit(0)), F.count_if(seen > 0), F.count_if(seen == 1)).first()
-    packed = pack_model(grow_tree(vocabulary))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = load_model(packed)
-        for batch in batches:
-            yield batch.append_column("spelled", pa.array(tree.score(batch.column(0).to_pylist()), pa.float64()))
-
-    vocabulary.mapInArrow(scored, "word binary, learned long, spelled double").withColumnRenamed("learned", "seen").write.parquet(f"{folder}/values")
-    values = spark.read.parquet(f"{folder}/values")
-    spread = values.where("seen > 0").agg(F.sum(F.pow(F.lit(10.0), "spelled"))).first()[0] or 1.0
-    unseen = (once + 1) / (tokens + 2)
-    known, other = np.log10((1 - unseen) / spread), np.log10(unseen)
+    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     room = np.log10(tokens + kinds + 1)
+    counts = listed.join(vocabulary, "word").select("chunk", "place", "seen").mapInArrow(_packed_values, "chunk long, part int, packed binary")
 
     def summed(chunk: pa.Table, values: pa.Table) -> pa.Table:
-        word_values = np.frombuffer(b"".join(values["packed"].to_pylist()), WORD_VALUE)
-        seen, spelled = np.empty(len(word_values), np.int64), np.empty(len(word_values))
-        seen[word_values["place"]], spelled[word_values["place"]] = word_values["seen"], word_values["spelled"]
+        values = values.sort_by("part")
+        of_words = values["part"].to_numpy() < 0
+        word_values = np.frombuffer(b"".join(values.filter(pa.array(of_words))["packed"].to_pylist()), WORD_VALUE)
+        seen = np.empty(len(word_values), np.int64)
+        seen[word_values["place"]] = word_values["seen"]
         row = chunk.combine_chunks().to_batches()[0]
-        ids, held, lengths, kinds = (row.column(name)[0].values for name in ("doc_ids", "held_out", "n_tokens", "kinds"))
-        word, times = (_from_planes(row.column(name)[0].as_py()) for name in ("word", "times"))
-        doc = np.repeat(np.arange(len(ids)), kinds.to_numpy())
-        total = lambda value: pa.array(np.bincount(doc, times * value[word], len(ids)))
+        ids, held, lengths, words = (row.column(name)[0].values for name in ("doc_ids", "held_out", "n_tokens", "words"))
+        word = _from_planes(row.column("word")[0].as_py(), "<i4")
+        text, starts = _running_text(words, word, lengths.to_numpy())
+        found = pa.array(_windows(text, starts)).dictionary_encode()
+        order = np.argsort(found.dictionary.to_numpy())
+        order = order[_dealt(found.dictionary.to_numpy()[order], parts)[0]]
+        score = np.empty(len(order))
+        score[order] = np.concatenate([_from_planes(x, "<f4") for x in values.filter(pa.array(~of_words))["packed"].to_pylist()])
+        doc = np.repeat(np.arange(len(ids)), lengths.to_numpy())
+        total = lambda value: pa.array(np.bincount(doc, value[word], len(ids)))
         return pa.table({
             "doc_id": ids, "held_out": held, "n_tokens": lengths, "n_known": total(seen > 0).cast(pa.int64()),
-            "base_score": total(np.log10(seen + 1.0) - room), "score": total(np.where(seen > 0, spelled + known, other))})
+            "base_score": total(np.log10(seen + 1.0) - room), "score": np.add.reduceat(score[found.indices.to_numpy()], starts)})
 
-    matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "kinds", "word", "times")
-    back = listed.join(values, "word").select("chunk", "place", "seen", "spelled").mapInArrow(_packed_values, "chunk long, packed binary")
-    done = matrix.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
+    matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "words", "word")
+    done = matrix.groupBy("chunk").cogroup(counts.union(scores).groupBy("chunk")).applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return done.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -27,12 +27,28 @@ def test_base_counts_match_brute_force(spark, odd_docs):
     assert suffix_tree.score_documents(docs.limit(0)).count() == 0
 
 
+def window(context, byte):
+    return int.from_bytes(context[-suffix_tree.DEPTH :] + byte, "big")
+
+
 def test_next_byte_distributions_sum_to_one(spark):
-    words = spark.createDataFrame([(b"there", 50), (b"then", 30), (b"other", 9), (b"\n", 10)], "word binary, learned long")
-    tree = suffix_tree.grow_tree(words)
-    assert np.allclose((10.0 ** tree.logs).sum(axis=1), 1, atol=1e-4)
-    assert len(tree.logs) > 1
-    assert tree.score([b"there"])[0] > tree.score([b"thxre"])[0] > tree.score([b"zzzzz"])[0]
+    text = b"there then other there then there \n" * 20
+    learned = Counter(window(text[max(k - 6, 0) : k], text[k : k + 1]) for k in range(len(text)))
+    contexts = [b" there", b"r then", b"zzzthe", b"zzzzzz"]
+    every = {window(c, bytes([b])): 0 for c in contexts for b in range(256)}
+    rows = spark.createDataFrame(list((every | learned).items()), "window long, n long")
+    score = {r.window: r.score for r in suffix_tree.score_windows(rows).collect()}
+    for context in contexts:
+        assert np.isclose(sum(10.0 ** score[window(context, bytes([b]))] for b in range(256)), 1, atol=1e-4)
+    assert score[window(b"zzzthe", b"r")] > score[window(b"zzzzzz", b"r")] > score[window(b"zzzzzz", b"q")]
+
+
+def test_every_diverging_context_is_kept(spark):
+    # Only the first of six bytes tells the next one, in each of 30,000 contexts.
+    rows = [(window(bytes([65 + k % 2]) + b"%05d" % (k // 2), bytes([97 + k % 2])), 40) for k in range(30_000)]
+    scored = suffix_tree.score_windows(spark.createDataFrame(rows, "window long, n long"))
+    assert scored.count() == 30_000
+    assert scored.agg(F.min("score")).first()[0] > math.log10(0.9)
 
 
 def test_held_out_texts_score_above_single_tokens(spark):
