@@ -1,10 +1,12 @@
-"""Language-model scores from a probabilistic suffix tree over spelled-out tokens.
+"""Language-model scores from a probabilistic suffix tree over running text.
 
 A text is spelled byte by byte: its tokens, each closed by a blank, and an end token.
 The tree holds contexts of varying length, all of those whose next-byte distribution
 diverges enough from that of the context one byte shorter.  Distributions are smoothed
 towards the nearest kept shorter context, and each byte is scored in the longest kept
-context that ends before it.  Contexts do not reach past the start of a token.
+context that ends before it.  Contexts reach back over the borders of tokens, up to the
+start of the text, so the order of words counts, and unseen words are scored by their
+spelling.
 
 The tree grows with the learned texts.  It is therefore never held in one place: windows
 (a context and its next byte) are counted and scored as tables.  Texts are gathered into
@@ -56,8 +58,7 @@ def _from_planes(raw: bytes, kind: str) -> np.ndarray:
 
 
 def _windows(text: bytes, starts: np.ndarray) -> np.ndarray:
-    """For every byte: the number made of it and the ``DEPTH`` bytes before, zeros before a token."""
-    starts = np.flatnonzero(np.isin(np.frombuffer(b"\n" + text[:-1], np.uint8), (10, 32)))
+    """For every byte: the number made of it and the ``DEPTH`` bytes before, zeros before a start."""
     eight = np.ndarray(len(text), ">u8", bytes(7) + text, strides=(1,))
     windows = eight.astype(np.int64) & (1 << 8 * (DEPTH + 1)) - 1
     for k in range(DEPTH):

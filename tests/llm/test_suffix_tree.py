@@ -51,6 +51,15 @@ def test_every_diverging_context_is_kept(spark):
     assert scored.agg(F.min("score")).first()[0] > math.log10(0.9)
 
 
+def test_word_order_and_spelling_count(spark):
+    said = "the old cat sat on the warm mat while it rained"
+    texts = [said] * 60 + [" ".join(reversed(said.split())), said, said.replace("warm", "warmed"), said.replace("warm", "wqxzkj")]
+    docs = spark.createDataFrame([(k, t, k >= 60) for k, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in suffix_tree.score_documents(docs).collect()}
+    assert score[61] > score[60] + 1
+    assert score[61] > score[62] > score[63] + 1
+
+
 def test_held_out_texts_score_above_single_tokens(spark):
     random.seed(5)
     parts = ["ka", "lo", "mi", "ter", "un", "sha"]
