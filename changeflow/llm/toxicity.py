@@ -1,10 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors over the word beginnings that
-most often belong to toxic examples, plus one term for the rest of the text.  The examples lie in
-an inverted index in blocks, each with the largest weight per term; a search visits
-blocks in order of their upper bounds and stops when no other block can reach the
-nearest found.  Neighbours vote with weights that fall with distance, and a logistic
+Texts are compared by the exact cosine of TF-IDF vectors over all word beginnings of the
+examples.  Terms weigh more the more clearly they lean towards toxic examples, so that a
+few telling words count in a long text.  An inverted index adds up the cosines with all
+examples at once.  Neighbours vote with weights that fall with distance, and a logistic
 curve fitted on labelled texts outside the index turns votes into probabilities.
 """
 
@@ -13,9 +12,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,119 +23,92 @@ from changeflow.llm.common import documents, fold, labels, load_model, pack_mode
 
 #: About this many labelled texts are used; a quarter of them fit the final curve.
 EXAMPLES = 20_000
-MAX_TERMS = 1024
-#: Least log-likelihood ratio by which a term must lean towards toxic examples.
-EVIDENCE = 15.0
 PREFIXES = range(4, 9)
 NEIGHBOURS = 12
-BLOCK = 64
-#: Weight of the term for everything outside the vocabulary.
-REST = 3.0
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def beginnings(text: str) -> set[str]:
-    """Beginnings of the words of a text, lower-cased; short words count whole."""
-    found = set()
-    for word in set(_WORD.findall(text.lower())):
-        found.update(word[:n] for n in PREFIXES if n <= len(word))
+def beginnings(text: str) -> Counter[str]:
+    """Beginnings of the words of a text, lower-cased, with how often they occur."""
+    found = Counter()
+    for word, times in Counter(_WORD.findall(text.lower())).items():
+        for n in PREFIXES:
+            if n <= len(word):
+                found[word[:n]] += times
     return found
 
 
-class BlockMaxIndex:
-    """Inverted index over sparse unit vectors with per-block maximum weights."""
+class InvertedIndex:
+    """Sparse unit vectors by term, for their exact cosines with a query."""
 
-    def __init__(self, vectors: list[dict[int, float]], terms: int):
-        self.size, blocks = len(vectors), -(-len(vectors) // BLOCK)
-        self.largest = np.zeros((terms, blocks), np.float32)
-        lists: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
-        for row, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                lists[term].append((row, weight))
-                self.largest[term, row // BLOCK] = max(self.largest[term, row // BLOCK], np.nextafter(np.float32(weight), np.float32(2)))
-        self.rows = [np.array([r for r, _ in x], np.int64) for x in lists]
-        self.weights = [np.array([w for _, w in x]) for x in lists]
-        edges = np.arange(blocks + 1) * BLOCK
-        self.cuts = [np.searchsorted(rows, edges).tolist() for rows in self.rows]
+    def __init__(self, vectors: Iterable[dict[int, float]], terms: int):
+        ids, weights = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for vector in vectors:
+            ids.append(np.fromiter(vector, np.int32, len(vector)))
+            weights.append(np.fromiter(vector.values(), np.float32, len(vector)))
+        self.size = len(ids) - 1
+        rows = np.repeat(np.arange(-1, self.size, dtype=np.int32), [len(x) for x in ids])
+        term = np.concatenate(ids)
+        order = np.argsort(term, kind="stable")
+        self.rows, self.weights = rows[order], np.concatenate(weights)[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=terms))])
 
     def nearest(self, query: dict[int, float], count: int) -> list[tuple[float, int]]:
         """The ``count`` most similar rows, as (similarity, row), nearest first."""
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.largest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if len(best) == count and bounds[block] < best[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for term in terms:
-                a, b = self.cuts[term][block : block + 2]
-                scores[self.rows[term][a:b] - block * BLOCK] += query[term] * self.weights[term][a:b]
-            found = [(s, block * BLOCK + k) for k, s in enumerate(scores[: self.size - block * BLOCK].tolist())]
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:count]
-        return best
+        if not query or not self.size:
+            return []
+        terms = np.fromiter(query, np.int64, len(query))
+        spans = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
+        rows = np.concatenate([self.rows[x] for x in spans])
+        weights = np.concatenate([self.weights[x] * w for x, w in zip(spans, query.values())])
+        scores = np.bincount(rows, weights, self.size)
+        least = np.partition(scores, -count)[-count] if count < self.size else 0.0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        return [(float(scores[k]), int(k)) for k in near[np.argsort(-scores[near], kind="stable")][:count]]
 
 
 class ToxicityModel:
     """Votes of the nearest labelled examples, as a probability."""
 
-    def __init__(self, terms: dict[str, float], examples: list[tuple[int, str, int]], tuning: list[tuple[int, str, int]]):
-        self.idf = {term: (k + 1, idf) for k, (term, idf) in enumerate(terms.items())}
-        self.weights = [0.0, *(idf for _, idf in self.idf.values())]
-        self._automaton = None
-        self._known: dict[tuple, tuple[float, list[int]]] = {}
-        groups: dict[tuple, list[int]] = {}
+    def __init__(self, examples: list[tuple[int, str, int]], tuning: list[tuple[int, str, int]]):
+        self.numbers: dict[str, int] = {}
+        groups: dict[tuple[bytes, bytes], list[int]] = {}
         for doc_id, text, toxic in sorted(examples, key=lambda x: (x[0] is None, x[0])):
-            group = groups.setdefault(self.terms(text), [doc_id, 0, 0])
+            found = sorted(beginnings(text).items())
+            ids = np.array([self.numbers.setdefault(term, len(self.numbers)) for term, _ in found], np.int32)
+            group = groups.setdefault((ids.tobytes(), np.array([n for _, n in found], np.int32).tobytes()), [doc_id, 0, 0])
             group[1] += 1
             group[2] += toxic
-        order = sorted(groups, key=lambda key: (key[-1:], key))
-        self.votes = [groups[key] for key in order]
-        self.base = (sum(toxic for *_, toxic in examples) + 0.5) / (len(examples) + 1)
-        self.index = BlockMaxIndex([self.vector(key) for key in order], len(terms) + 1)
+        self.votes = list(groups.values())
+        bad, good = np.zeros(len(self.numbers)), np.zeros(len(self.numbers))
+        for (ids, _), (_, seen, toxic) in groups.items():
+            bad[np.frombuffer(ids, np.int32)] += toxic
+            good[np.frombuffer(ids, np.int32)] += seen - toxic
+        all_bad = sum(toxic for *_, toxic in examples)
+        self.weights = _term_weights(bad, good, all_bad, len(examples) - all_bad)
+        self.base = (all_bad + 0.5) / (len(examples) + 1)
+        self.index = InvertedIndex(
+            (self.vector(*(np.frombuffer(x, np.int32).tolist() for x in key)) for key in groups), len(self.numbers))
         self.curve = (1.0, 0.0)
-        self.curve = self._fit([(self.vote(self.terms(text))[0], toxic) for _, text, toxic in tuning])
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_automaton": None, "_known": {}}
-
-    def terms(self, text: str) -> tuple[tuple[int, int], ...]:
-        """Known word beginnings in a text, with how often they occur."""
-        if self._automaton is None:
-            self._automaton = ahocorasick.Automaton()
-            for term, (number, _) in self.idf.items():
-                self._automaton.add_word(term, (number, len(term)))
-            self._automaton.make_automaton()
-        if not self.idf or not text:
-            return ()
-        low = text.lower()
-        found = Counter()
-        for end, (number, length) in self._automaton.iter(low):
-            before = end - length
-            if before < 0 or not low[before].isalpha():
-                found[number] += 1
-        return tuple(sorted(found.items()))
-
-    def vector(self, terms: tuple[tuple[int, int], ...]) -> dict[int, float]:
-        raw = {0: REST} | {number: (1 + math.log(count)) * self.weights[number] for number, count in terms}
-        length = math.sqrt(sum(w * w for w in raw.values()))
-        return {term: w / length for term, w in raw.items()}
-
-    def vote(self, terms: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
+        self.curve = self._fit([(self.vote(text)[0], toxic) for _, text, toxic in tuning])
+
+    def vector(self, terms: list[int], counts: list[int]) -> dict[int, float]:
+        raw = (1 + np.log(counts)) * self.weights[terms] if terms else np.zeros(0)
+        return dict(zip(terms, (raw / max(math.sqrt(raw @ raw), 1e-9)).tolist()))
+
+    def vote(self, text: str) -> tuple[float, list[int]]:
         """Log-odds of the neighbours' votes, and the examples nearest to the text."""
-        if terms not in self._known:
-            if len(self._known) > 50_000:
-                self._known.clear()
-            near = self.index.nearest(self.vector(terms), NEIGHBOURS) if self.votes else []
-            toxic, total = self.base, 1.0
-            for similarity, row in near:
-                _, seen, bad = self.votes[row]
-                weight = (1 + np.log(seen)) / (1.02 - min(similarity, 1.0))
-                toxic += weight * bad / seen
-                total += weight
-            share = min(max(toxic / total, 1e-6), 1 - 1e-6)
-            self._known[terms] = float(np.log(share / (1 - share))), [self.votes[row][0] for _, row in near[:3]]
-        return self._known[terms]
+        known = [(self.numbers[term], n) for term, n in beginnings(text).items() if term in self.numbers]
+        near = self.index.nearest(self.vector([k for k, _ in known], [n for _, n in known]), NEIGHBOURS)
+        toxic, total = self.base, 1.0
+        for similarity, row in near:
+            _, seen, bad = self.votes[row]
+            weight = (1 + math.log(seen)) / (1.02 - min(similarity, 1.0))
+            toxic += weight * bad / seen
+            total += weight
+        share = min(max(toxic / total, 1e-6), 1 - 1e-6)
+        return math.log(share / (1 - share)), [self.votes[row][0] for _, row in near[:3]]
 
     @staticmethod
     def _fit(seen: list[tuple[float, int]]) -> tuple[float, float]:
@@ -154,21 +125,23 @@ class ToxicityModel:
 
     def score(self, text: str) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and its nearest examples."""
-        votes, near = self.vote(self.terms(text))
+        votes, near = self.vote(text)
         slope, shift = self.curve
         return float(1 / (1 + np.exp(-np.clip(slope * votes + shift, -30, 30)))), near
 
 
-def _likelihood_ratio(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """Log-likelihood ratio of a term's counts in two classes against equal rates."""
-    rate = (toxic + clean) / (all_toxic + all_clean)
+def _term_weights(bad: np.ndarray, good: np.ndarray, all_bad: int, all_good: int) -> np.ndarray:
+    """Inverse document frequency, raised by the log-likelihood ratio of terms that lean towards toxic texts."""
+    rate = (bad + good) / max(all_bad + all_good, 1)
 
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0.0)
 
-    return 2 * (
-        part(toxic, rate * all_toxic) + part(clean, rate * all_clean)
-        + part(all_toxic - toxic, (1 - rate) * all_toxic) + part(all_clean - clean, (1 - rate) * all_clean))
+    ratio = 2 * (
+        part(bad, rate * all_bad) + part(good, rate * all_good)
+        + part(all_bad - bad, (1 - rate) * all_bad) + part(all_good - good, (1 - rate) * all_good))
+    leaning = bad * all_good > good * all_bad
+    return (1 + np.log((all_bad + all_good + 1) / (bad + good + 1))) * (1 + np.where(leaning, np.maximum(ratio, 0), 0))
 
 
 def fit(labelled: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
@@ -177,40 +150,10 @@ def fit(labelled: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     Rows without a label are skipped.  Without any toxic row, every score is low.
     """
     usable = labelled.where("toxic is not null").select("doc_id", whole_text().alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    rows = usable.count()
-    chosen = usable.where(sampled(F.col("doc_id"), rows, examples)).checkpoint()
+    chosen = usable.where(sampled(F.col("doc_id"), usable.count(), examples))
     tuning = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(4)) == 0
-    indexed = chosen.where(~tuning)
-    sizes = {r["toxic"]: r["count"] for r in indexed.groupBy("toxic").count().collect()}
-
-    @F.arrow_udf("array<string>")
-    def begins(texts: pa.Array) -> pa.Array:
-        return pa.array([list(beginnings(x)) for x in texts.to_pylist()], pa.list_(pa.string()))
-
-    counts = indexed.select("toxic", F.explode(begins("text")).alias("term")).groupBy("term").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    bad, good = F.col("bad"), F.col("good")
-    all_bad, all_good = sizes.get(1, 0), sizes.get(0, 0)
-    leaning = counts.where((bad >= good) & (bad * max(all_good, 1) > good * all_bad) & (bad > 1)).withColumn(
-        "evidence", _likelihood_ratio(bad, good, all_bad, all_good))
-    kept = leaning.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
-    terms = {r["term"]: 1 + float(np.log((all_bad + all_good + 1) / (r["bad"] + r["good"] + 1))) for r in kept}
-    parts = chosen.select("doc_id", "text", "toxic", tuning.alias("tuning")).select(
-        "doc_id", _matching(F.col("text"), terms).alias("text"), "toxic", "tuning").collect()
-    return ToxicityModel(
-        terms, [tuple(r[:3]) for r in parts if not r["tuning"]], [tuple(r[:3]) for r in parts if r["tuning"]])
-
-
-def _matching(text: Column, terms: dict[str, float]) -> Column:
-    """Only the words of a text that begin with a known term, to keep examples small."""
-    known = frozenset(terms)
-
-    @F.arrow_udf("string")
-    def matching(texts: pa.Array) -> pa.Array:
-        keep = lambda word: any(word[:n] in known for n in PREFIXES)
-        return pa.array([" ".join(w for w in _WORD.findall(x.lower()) if keep(w)) for x in texts.to_pylist()], pa.string())
-
-    return matching(text)
+    rows = chosen.select("doc_id", "text", "toxic", tuning.alias("tuning")).collect()
+    return ToxicityModel([tuple(r[:3]) for r in rows if not r["tuning"]], [tuple(r[:3]) for r in rows if r["tuning"]])
 
 
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:

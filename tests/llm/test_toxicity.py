@@ -12,7 +12,7 @@ def test_index_finds_the_exact_nearest():
         raw = {t: random.random() for t in random.sample(range(40), random.randrange(1, 8))}
         size = sum(w * w for w in raw.values()) ** 0.5
         vectors.append({t: w / size for t, w in raw.items()})
-    index = toxicity.BlockMaxIndex(vectors, 40)
+    index = toxicity.InvertedIndex(vectors, 40)
     for query in vectors[::50]:
         wanted = sorted((-sum(w * v.get(t, 0) for t, w in query.items()), k) for k, v in enumerate(vectors))[:9]
         found = index.nearest(query, 9)
@@ -37,6 +37,14 @@ def test_learns_from_labels_and_scores_unseen_texts(spark, odd_docs):
     assert toxicity.score_documents(odd_docs.limit(0), model).count() == 0
 
 
+def test_copy_of_a_toxic_example_is_found_by_any_of_its_words():
+    # Invented texts: each toxic one has words of its own, so no single word tells.
+    texts = [(k, " ".join(f"{chr(97 + k // 26 % 26)}{chr(97 + k % 26)}{x}" for x in ("lorem", "ipsum", "dolor")), int(k < 40)) for k in range(400)]
+    model = toxicity.ToxicityModel(texts, [])
+    assert model.score(texts[7][1])[0] > 0.5 > model.score(texts[300][1])[0]
+    assert model.score(texts[7][1])[1][0] == 7
+
+
 def test_without_toxic_or_any_labels(spark):
     rows = spark.createDataFrame([(1, "a b", 0), (2, None, 0), (3, "c", None)], "doc_id long, text string, toxic int")
     assert toxicity.fit(rows).score("a b")[0] < 0.5
