@@ -30,9 +30,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def beginnings(text: str) -> Counter[str]:
-    """Beginnings of the words of a text, lower-cased, with how often they occur."""
+    """Beginnings of the words of a text, lower-cased, with how often they occur; short words count whole."""
     found = Counter()
     for word, times in Counter(_WORD.findall(text.lower())).items():
+        if len(word) < PREFIXES.start:
+            found[word] += times
         for n in PREFIXES:
             if n <= len(word):
                 found[word[:n]] += times

@@ -45,6 +45,13 @@ def test_copy_of_a_toxic_example_is_found_by_any_of_its_words():
     assert model.score(texts[7][1])[1][0] == 7
 
 
+def test_short_words_count_whole():
+    texts = [(k, f"garden river {'zug' if k % 4 == 0 else 'zu'} stone", int(k % 4 == 0)) for k in range(200)]  # "zug" is an invented insult
+    model = toxicity.ToxicityModel(texts, [])
+    assert model.score("a river, zug!")[0] > 0.5 > model.score("a river, zu")[0]
+    assert toxicity.beginnings("Zug zugs") == {"zug": 1, "zugs": 1}
+
+
 def test_without_toxic_or_any_labels(spark):
     rows = spark.createDataFrame([(1, "a b", 0), (2, None, 0), (3, "c", None)], "doc_id long, text string, toxic int")
     assert toxicity.fit(rows).score("a b")[0] < 0.5
