@@ -27,7 +27,6 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
 #: About this many texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 600
-LONGEST_PIECE = 10
 #: Longer runs of letters are cut into words of this length.
 LONGEST_WORD = 24
 PASSES = 4
@@ -49,7 +48,7 @@ def public_pieces(folder: str | None = None) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     names = (model.id_to_piece(k) for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_byte(k) or model.is_unknown(k)))
     kept = {name.replace("▁", " ").lower() for name in names}
-    return sorted(p for p in kept if len(p) <= LONGEST_PIECE and p.strip().isalpha())
+    return sorted(p for p in kept if p.strip().isalpha())
 
 
 def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -71,6 +70,7 @@ class Pieces:
 
     def __init__(self, pieces: list[str]):
         self.names = ["", *pieces]
+        self.longest = max(map(len, self.names))
         self.slots, self.marks = np.zeros(SLOTS, np.uint16), np.zeros(len(self.names), np.uint64)
         self.crowded: dict[int, int] = {}
         for k, name in enumerate(self.names[1:], 1):
@@ -86,7 +86,7 @@ class Pieces:
     def find(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each length from 1: the piece at every position of every row, or 0."""
         found = []
-        for length in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
+        for length in range(1, min(max(self.longest, 1), codes.shape[1]) + 1):
             marks = _hashes(codes, length)
             at = self.slots.take((marks & np.uint64(SLOTS - 1)).astype(np.int64))
             at = np.where(self.marks.take(at) == marks, at, 0)

@@ -29,6 +29,12 @@ def test_forward_sums_all_segmentations():
         assert np.isclose(np.exp(model.values[model.known[word], 0]), brute(word, chances))
 
 
+def test_pieces_of_any_length_are_found():
+    pieces = language.Pieces(["a", "internationally"])
+    found = pieces.find(language._codes([" internationally"]))
+    assert found[14][0, 1] == 2
+
+
 def test_learning_raises_the_likelihood():
     pieces = language.Pieces(PIECES)
     learned = language.learn_pieces(["ab ab ab bab a"], pieces)
