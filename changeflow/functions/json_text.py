@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+#: Only JSON as it is defined: no single quotes, no ``NaN`` or ``Infinity``.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 # Amount text read as a decimal: blanks around, optional sign, digits and a fraction.
@@ -28,7 +30,7 @@ def parse_object(value: Column, fields: list[str]) -> Column:
         [T.StructField(f, T.StringType()) for f in fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
-    return F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", **STRICT})
 
 
 # One pair of braces around strings and flat members, JSON white space outside.
@@ -94,7 +96,7 @@ def exact_object(value: Column, parsed: Column, fields: list[str], text_fields:
     quoted.  Only those messages are parsed twice.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    again = F.from_json(quote_numbers(value), schema)
+    again = F.from_json(quote_numbers(value), schema, STRICT)
     plain = F.when(parsed.isNotNull(), F.struct(*[parsed[f].alias(f) for f in fields]))
     return F.when(may_differ(parsed, text_fields), again).otherwise(plain)
 

@@ -45,12 +45,16 @@ def latest_versions(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
     return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def live(latest: DataFrame, op: str = "op_type") -> DataFrame:
+    """Latest versions that are not deletes; a null operation counts as one."""
+    return latest.where(F.col(op).isNotNull() & (F.col(op) != F.lit(DELETE)))
+
+
 def current_state(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
                   version: str = "datime", op: str = "op_type") -> DataFrame:
     """Current rows: latest versions per key with deletes (and null operations) removed."""
     usable = usable_versions(df, keys, version)
-    latest = latest_versions(usable, keys, version)
-    return latest.where(F.col(op).isNotNull() & (F.col(op) != F.lit(DELETE)))
+    return live(latest_versions(usable, keys, version), op)
 
 
 def current_state_one(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
@@ -67,7 +71,7 @@ def current_state_one(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
     )
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
     one = usable.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return one.where(F.col(op).isNotNull() & (F.col(op) != F.lit(DELETE)))
+    return live(one, op)
 
 
 def compact(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),

@@ -31,7 +31,8 @@ from changeflow.plans.changelogs import envelope_messages, rejected_changes
 from changeflow.plans.logs import ROW_COLUMNS
 from changeflow.schemas import CLUB_LOGS, LOG_FIELDS, LOGS, PREMIUM_LOGS, typed_schema
 from changeflow.session import work_dir
-from changeflow.sources.changelogs import parse_log
+from changeflow.sources.changelogs import VERSION_FIELDS, parse_log
+from changeflow.sources.stored import PartTable, bucket
 from changeflow.streaming.common import latest_version, read_versions, run, topic_stream, write_version
 
 STORED_SCHEMA = T.StructType([
@@ -41,7 +42,7 @@ STORED_SCHEMA = T.StructType([
     T.StructField("ktime", T.TimestampNTZType()),
     T.StructField("value", T.StringType()),
 ])
-STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ROW_COLUMNS])
+STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ROW_COLUMNS] + [T.StructField("bucket", T.IntegerType())])
 
 
 def logs_stream(spark: SparkSession, folder: str, logs: Sequence[str],
@@ -69,29 +70,33 @@ def _version_rows(batch: DataFrame) -> DataFrame:
 
 
 def start_current_state(source: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
-    """Keep compacted state (latest versions per id, deletes as tombstones) per batch.
+    """Keep the latest version of every source row, deletes as tombstones, per log.
 
-    State version ``n`` is the compaction of version ``n-1`` plus batch ``n``, stored
-    partitioned by log; compaction is associative, so any batching gives the same
-    final state.
+    The rows are stored in hash buckets of log and id.  A micro-batch rewrites only the
+    buckets it has messages for, from their content before that batch, so repeating a
+    batch gives the same state; compaction is associative, so any batching does, too.
     """
-    state_root = os.path.join(out_dir, "state")
+    state = _state(source.sparkSession, out_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest_version(spark, state_root, STATE_SCHEMA, upto=batch_id - 1)
-        rows = _version_rows(batch)
-        merged = rows if prev is None else prev.unionByName(rows)
-        write_version(cdc.compact(merged).select(*ROW_COLUMNS), state_root, batch_id, partition_by=["log"])
+        rows = cdc.compact(_version_rows(batch)).withColumn("bucket", bucket("log", "id")).persist()
+        touched = state.part_names(rows)
+        merged = cdc.compact(state.read(before=batch_id, only=touched).unionByName(rows))
+        state.write(merged, batch_id, touched)
+        rows.unpersist()
 
     return run(source.writeStream.foreachBatch(each), checkpoint, once)
 
 
-def current_from_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = latest_version(spark, os.path.join(out_dir, "state"), STATE_SCHEMA)
-    if state is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return state.where(F.col("op_type").isNotNull() & (F.col("op_type") != cdc.DELETE))
+def _state(spark: SparkSession, out_dir: str) -> PartTable:
+    return PartTable(spark, os.path.join(out_dir, "state"), STATE_SCHEMA, ("log", "bucket"))
+
+
+def current_from_state(spark: SparkSession, out_dir: str, logs: Sequence[str] = LOGS) -> DataFrame:
+    """The current rows of some logs; other logs' files are not read."""
+    table = _state(spark, out_dir)
+    wanted = [p for p in table.manifest(table.version()) if p.split("/")[0].removeprefix("log=") in logs]
+    return cdc.live(table.read(only=wanted)).select(*ROW_COLUMNS)
 
 
 def current_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,116 +169,145 @@ def report_of(totals: DataFrame, measure: str) -> DataFrame:
 
 
 class ReportSpec:
-    """What an incremental report job needs: its logs, their fields, and how to
-    compute per-contract contributions from current-state inputs."""
+    """What an incremental report job needs: its logs, their fields, how to compute
+    per-contract contributions from current-state inputs, and the period rows it uses."""
 
-    def __init__(self, fields: dict, contributions: Callable[[Callable[[str], DataFrame]], DataFrame]):
+    def __init__(self, fields: dict, contributions: Callable[[Callable[[str], DataFrame]], DataFrame],
+                 period: Callable[[DataFrame], DataFrame]):
         self.fields = fields
         self.logs = list(fields)
         self.contributions = contributions
+        self.period = period
+
+
+def _spec(spark: SparkSession, report, params: dict) -> ReportSpec:
+    period = {k: params[k] for k in ("year", "month") if k in params}
+    return ReportSpec(
+        report.FIELDS,
+        lambda parsed: report.contributions(report.load_inputs(spark, None, parsed_source=parsed), **params),
+        lambda periods: premium.select_period(periods, **{"year": report.YEAR, "month": report.MONTH} | period))
 
 
 def premium_spec(spark: SparkSession, **params) -> ReportSpec:
-    return ReportSpec(premium.FIELDS, lambda parsed: premium.contributions(
-        premium.load_inputs(spark, None, parsed_source=parsed), **params))
+    return _spec(spark, premium, params)
 
 
 def club_spec(spark: SparkSession, **params) -> ReportSpec:
-    return ReportSpec(club.FIELDS, lambda parsed: club.contributions(
-        club.load_inputs(spark, None, parsed_source=parsed), **params))
+    return _spec(spark, club, params)
+
+
+CONTRIBUTION_SCHEMA = T.StructType([
+    T.StructField("agntnum", T.StringType()),
+    T.StructField("chdrnum", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("nn", T.LongType()),
+    T.StructField("s", T.DecimalType(38, 2)),
+    T.StructField("bucket", T.IntegerType()),
+])
+#: Period rows belong to no contract and lie in a part of their own.
+PERIOD_BUCKET = -1
 
 
 def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spec: ReportSpec,
-                           measure: str = "sumIPIFPS", once: bool = True):
+                           measure: str = "sumIPIFPS", once: bool = True,
+                           after_step: Callable[[str, int], None] | None = None):
     """Keep a report current over streamed logs and publish each change.
 
-    Per micro-batch ``n``:
-
-    * the batch's messages are parsed once and stored, partitioned by log;
-    * the contracts it affects are the contracts of its messages and of the earlier
-      versions of the same rows (an update can move a row to another contract);
-    * every version of every row that ever belonged to those contracts is read,
-      current state is taken as of ``n-1`` and as of ``n``, and the contracts'
-      contributions to agent totals are computed both ways;
-    * the difference is added to the stored per-agent totals of ``n-1`` (row count,
-      non-null count and exact sum, so zero, null and absent stay distinct);
-    * the change of the report rows is written as the changelog of ``n`` (per agent a
-      withdrawal before its addition), as envelope messages for the topic, and, for
-      rows with a null agent or total, to a reject output.
-
-    A batch that changes the period table, and the first batch, recompute all
-    contracts.  Every output of ``n`` is overwritten from inputs of batches ``<= n``,
-    so a replayed batch rewrites the same output.
+    Three stored tables are cut into hash buckets, of which a micro-batch reads and
+    rewrites only those it touches:
+
+    * ``versions`` has the latest version of every source row by log and id.  It tells
+      which current rows a batch replaces, and so which contracts it affects: those of
+      the replaced and of the new rows (an update can move a row to another contract);
+    * ``contracts`` has the current rows by contract;
+    * ``contributions`` has each contract's part of the agents' totals.
+
+    Per micro-batch ``n`` the affected contracts' contributions are computed anew, and
+    their difference to the stored ones is added to the agents' totals of ``n-1`` (row
+    count, non-null count and exact sum, so zero, null and absent stay distinct).  The
+    change of the report rows is written as the changelog of ``n`` (per agent a
+    withdrawal before its addition), as envelope messages for the topic, and, for rows
+    with a null agent or total, to a reject output.  The batch's parsed messages and the
+    totals are stored per batch.  All contracts are computed anew in the first batch and
+    when the report's accounting period has changed.
+
+    Everything of ``n`` comes from what was stored before ``n`` and replaces what an
+    earlier try of ``n`` wrote.  ``after_step`` is called with a step's name (``rows``,
+    ``totals`` or ``published``) and the batch's number once that step is stored.
     """
-    rows_root = os.path.join(out_dir, "rows")
+    spark = source.sparkSession
     totals_root = os.path.join(out_dir, "totals")
-
-    def fields_of(log):
-        return list(dict.fromkeys([*spec.fields[log], "id", "datime", "op_type"]))
+    done = after_step or (lambda step, batch_id: None)
 
     def parsed_rows(batch: DataFrame) -> DataFrame:
         """Parsed rows of every log of the batch in one table (the union of their fields)."""
         out = None
         for log in spec.logs:
-            p = parse_log(batch.where(F.col("log") == log), log, fields_of(log))
+            p = parse_log(batch.where(F.col("log") == log), log, list(dict.fromkeys([*spec.fields[log], *VERSION_FIELDS])))
             out = p if out is None else out.unionByName(p, allowMissingColumns=True)
         return out
 
-    schema_box = []
+    row_schema = parsed_rows(spark.createDataFrame([], STORED_SCHEMA)).schema
+    fields = [f for f in row_schema if f.name not in ("kpartition", "koffset", "ktime", "is_object")]
+    state_schema = T.StructType([*fields, T.StructField("bucket", T.IntegerType())])
+    versions, contracts, parts = (
+        PartTable(spark, os.path.join(out_dir, name), schema)
+        for name, schema in (("versions", state_schema), ("contracts", state_schema), ("contributions", CONTRIBUTION_SCHEMA)))
+    by_contract = F.when(F.col("log") == PERIOD_LOG, PERIOD_BUCKET).otherwise(bucket("chdrnum"))
+    period_part = [f"bucket={PERIOD_BUCKET}"]
 
-    def stored(spark, log, upto, only=None):
-        if not schema_box:
-            schema_box.append(parsed_rows(spark.createDataFrame([], STORED_SCHEMA)).schema)
-        df = read_versions(spark, rows_root, schema_box[0]) \
-            .where((F.col("log") == log) & (F.col("batch_id") <= upto))
-        if only is not None:
-            df = df.where(F.col("batch_id") == only)
-        return df.select("log", "kpartition", "koffset", "ktime", "is_object", *fields_of(log), "batch_id")
+    def source_of(rows: DataFrame, periods: DataFrame) -> Callable[[str], DataFrame]:
+        return lambda log: periods if log == PERIOD_LOG else rows.where(F.col("log") == log)
+
+    def period_of(rows: DataFrame) -> list:
+        return sorted(map(str, spec.period(rows).groupBy("frdate", "todate").count().collect()))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        write_version(parsed_rows(batch), rows_root, batch_id, partition_by=["log"])
-        periods_changed = batch.where(F.col("log") == PERIOD_LOG).limit(1).count() > 0
-        batch.unpersist()
+        write_version(parsed_rows(batch), os.path.join(out_dir, "rows"), batch_id, partition_by=["log"])
+        done("rows", batch_id)
+
+        arrived = latest_version(spark, os.path.join(out_dir, "rows"), row_schema, upto=batch_id)
+        new = cdc.compact(arrived).select(*[f.name for f in fields], bucket("log", "id").alias("bucket")).persist()
+        touched = versions.part_names(new)
+        before = versions.read(before=batch_id, only=touched)
+        versions.write(cdc.compact(before.unionByName(new)), batch_id, touched)
+        ids = new.select("log", "id").distinct()
+
+        def current(rows: DataFrame) -> DataFrame:
+            found = cdc.live(rows.join(ids, ["log", "id"], "left_semi")).withColumn("bucket", by_contract)
+            return found.where((F.col("log") == PERIOD_LOG) | F.col("chdrnum").isNotNull())
+
+        now = current(versions.read(only=touched))
+        affected = current(before).unionByName(now).select("chdrnum", "bucket").distinct().persist()
+        homes = contracts.part_names(affected)
+        kept = contracts.read(before=batch_id, only=homes).join(ids, ["log", "id"], "left_anti")
+        contracts.write(kept.unionByName(now), batch_id, homes)
 
         prev = latest_version(spark, totals_root, TOTALS_SCHEMA, upto=batch_id - 1)
-        if prev is None or periods_changed:
-            contrib = spec.contributions(lambda log: stored(spark, log, batch_id))
-            new = totals_of(contrib)
+        periods = contracts.read(only=period_part)
+        moved = prev is None or period_part[0] in homes and \
+            period_of(contracts.read(before=batch_id, only=period_part)) != period_of(periods)
+        keyed = [c for c in CONTRIBUTION_SCHEMA.names if c != "bucket"]
+        if moved:
+            found = spec.contributions(source_of(contracts.read(), periods))
+            parts.write(found.select(*keyed, bucket("chdrnum").alias("bucket")), batch_id)
+            new_totals = totals_of(parts.read())
         else:
-            touched = None
-            for log in spec.logs:
-                if log == PERIOD_LOG:
-                    continue
-                now = stored(spark, log, batch_id, only=batch_id)
-                ids = now.where(F.col("id").isNotNull()).select("id").distinct()
-                earlier = stored(spark, log, batch_id - 1).join(ids, "id", "left_semi")
-                part = now.select("chdrnum").unionByName(earlier.select("chdrnum"))
-                touched = part if touched is None else touched.unionByName(part)
-            affected = touched.where(F.col("chdrnum").isNotNull()).distinct().persist()
-
-            def restricted(upto):
-                def rows(log):
-                    df = stored(spark, log, upto)
-                    if log == PERIOD_LOG:
-                        return df
-                    ids = df.join(affected, "chdrnum", "left_semi").select("id").distinct()
-                    return df.join(ids, "id", "left_semi")
-                return rows
-
-            after = spec.contributions(restricted(batch_id)).join(affected, "chdrnum", "left_semi")
-            before = spec.contributions(restricted(batch_id - 1)).join(affected, "chdrnum", "left_semi")
-            neg = before.select("agntnum", (-F.col("n")).alias("n"), (-F.col("nn")).alias("nn"),
-                                (-F.col("s")).alias("s"))
-            delta = after.select("agntnum", "n", "nn", "s").unionByName(neg)
-            new = totals_of(prev.unionByName(delta))
-        write_version(new.select(*TOTALS_SCHEMA.names), totals_root, batch_id)
-        if prev is not None and not periods_changed:
-            affected.unpersist()
-        new = latest_version(spark, totals_root, TOTALS_SCHEMA, upto=batch_id)
+            rows = contracts.read(only=homes).join(affected, "chdrnum", "left_semi")
+            found = spec.contributions(source_of(rows, periods)).select(*keyed, bucket("chdrnum").alias("bucket"))
+            old = parts.read(before=batch_id, only=homes)
+            parts.write(old.join(affected, "chdrnum", "left_anti").unionByName(found), batch_id, homes)
+            gone = old.select("agntnum", *[(-F.col(c)).alias(c) for c in ("n", "nn", "s")])
+            delta = parts.read(only=homes).select(*gone.columns).unionByName(gone)
+            new_totals = totals_of(prev.unionByName(delta))
+        write_version(new_totals.select(*TOTALS_SCHEMA.names), totals_root, batch_id)
+        affected.unpersist()
+        new.unpersist()
+        done("totals", batch_id)
+
+        after = latest_version(spark, totals_root, TOTALS_SCHEMA, upto=batch_id)
         old_report = report_of(prev if prev is not None else spark.createDataFrame([], TOTALS_SCHEMA), measure)
-        changes = diff(old_report, report_of(new, measure)).persist()
+        changes = diff(old_report, report_of(after, measure)).persist()
         ordered = changes.repartition("agntnum").sortWithinPartitions("agntnum", "status")
         write_version(ordered, os.path.join(out_dir, "changelog"), batch_id)
         write_version(envelope_messages(changes, measure).select("agntnum", "status", "message")
@@ -281,6 +315,7 @@ def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spe
                       os.path.join(out_dir, "topic"), batch_id)
         write_version(rejected_changes(changes, measure), os.path.join(out_dir, "rejects"), batch_id)
         changes.unpersist()
+        done("published", batch_id)
 
     return run(source.writeStream.foreachBatch(each), checkpoint, once)
 
