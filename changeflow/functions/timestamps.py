@@ -11,7 +11,7 @@ gives null.  No time zone is involved: everything is text and calendar checks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DAY_FIRST = r"^([0-9]{2})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{9}) (AM|PM)\z"
@@ -40,3 +40,24 @@ def day_first_to_iso(text: Column) -> Column:
     seconds = F.when((ss != "00") | (frac != "000000000"), F.concat(F.lit(":"), ss, short)).otherwise(F.lit(""))
     iso = F.concat(date_text, F.lit("T"), hh, F.lit(":"), mi, seconds)
     return F.when(ok, iso)
+
+
+#: :func:`day_first_to_iso` for SQL.  Matching texts have every part at a fixed place.
+DAY_FIRST_TO_ISO_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION day_first_to_iso(moment STRING) RETURNS STRING RETURN
+CASE WHEN moment RLIKE r'{DAY_FIRST}'
+      AND try_to_timestamp(concat('20', substr(moment, 7, 2), '-', substr(moment, 4, 2), '-', substr(moment, 1, 2)), 'yyyy-MM-dd') IS NOT NULL
+      AND substr(moment, 10, 2) BETWEEN if(moment LIKE '%PM', '12', '00') AND if(moment LIKE '%PM', '23', '11')
+      AND substr(moment, 13, 2) <= '59' AND substr(moment, 16, 2) <= '59'
+THEN concat('20', substr(moment, 7, 2), '-', substr(moment, 4, 2), '-', substr(moment, 1, 2), 'T', substr(moment, 10, 5),
+  CASE WHEN substr(moment, 16, 12) = '00.000000000' THEN ''
+       WHEN substr(moment, 19, 9) = '000000000' THEN concat(':', substr(moment, 16, 2))
+       WHEN substr(moment, 22, 6) = '000000' THEN concat(':', substr(moment, 16, 6))
+       WHEN substr(moment, 25, 3) = '000' THEN concat(':', substr(moment, 16, 9))
+       ELSE concat(':', substr(moment, 16, 12)) END)
+END"""
+
+
+def register_day_first_to_iso(spark: SparkSession) -> None:
+    """Make ``day_first_to_iso`` a function of the session's SQL."""
+    spark.sql(DAY_FIRST_TO_ISO_SQL)

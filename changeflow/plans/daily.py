@@ -25,7 +25,9 @@ from changeflow.operators import timeline as tl
 from changeflow.operators.range_join import range_join
 from changeflow.plans import club as club_plan
 from changeflow.plans import premium as premium_plan
+from changeflow.session import work_dir
 from changeflow.sources.changelogs import VERSION_FIELDS, read_log
+from changeflow.sources.stored import PartTable
 
 DEC = "decimal(38,2)"
 
@@ -235,6 +237,50 @@ def club_per_record_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
                       "status", "agntnum", "cases")
 
 
+TOTALS_SCHEMA = "agntnum string, total double, report string, day date"
+
+
+def totals_by_day(state: DataFrame, first, last) -> DataFrame:
+    """``day, agntnum, total`` of every agent on every day from ``first`` to ``last``.
+
+    ``state`` has each agent's row on the days on which it changes; it holds until the
+    day before the next change.
+    """
+    following = F.lead("day").over(Window.partitionBy("agntnum").orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last))
+    held = state.withColumn("until", until).where("has")
+    days = F.sequence(F.greatest("day", F.lit(first)), F.col("until"))
+    return held.select("agntnum", F.col("val").alias("total"), F.explode(days).alias("day"))
+
+
+def store_agent_totals(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Store both reports as they stood at the end of every arrival day, and return them.
+
+    Each report and day is a part of its own, which can be read without the others
+    (``only=["report=club/day=2019-08-01"]``).  Storing them again replaces all days at
+    once; a day without rows any more is gone then.
+    """
+    from changeflow.schemas import CLUB_LOGS, PREMIUM_LOGS
+    from changeflow.sources.messages import read_table
+
+    out = spark.createDataFrame([], TOTALS_SCHEMA)
+    for report, logs, replay in (("premium", PREMIUM_LOGS, premium_daily), ("club", CLUB_LOGS, club_daily)):
+        spans = [read_table(spark, base_dir, log).agg(F.to_date(F.min("ktime")), F.to_date(F.max("ktime"))).first() for log in logs]
+        spans = [s for s in spans if s[0] is not None]
+        if spans:
+            days = totals_by_day(replay(spark, base_dir, states=True), min(s[0] for s in spans), max(s[1] for s in spans))
+            out = out.unionByName(days.withColumn("report", F.lit(report)))
+    table = PartTable(spark, root, out.schema, ("report", "day"))
+    version = table.version()
+    table.write(out, 0 if version is None else version + 1)
+    return table.read()
+
+
+def daily_agent_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both per-agent reports as they stood at the end of every arrival day."""
+    return store_agent_totals(spark, base_dir, work_dir(spark, "agent_totals")).select("report", "day", "agntnum", "total")
+
+
 def store_daily_versions(spark: SparkSession, base_dir: str, out_dir: str, report: str = "premium") -> None:
     """Store a daily replay as versions by arrival day under ``out_dir``.
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import cdc
 from changeflow.schemas import LOG_FIELDS, LOGS
+from changeflow.session import work_dir
 from changeflow.sources.changelogs import VERSION_FIELDS, parse_log, read_log, read_logs
 from changeflow.sources.messages import read_messages
+from changeflow.sources.stored import PartTable, replace_table
 
 ROW_COLUMNS = ["log", "id", "datime", "op_type", "value"]
 CHILD_LOGS = (
@@ -71,6 +73,15 @@ def typed_current(spark: SparkSession, base_dir: str, log: str, cut=None) -> Dat
     return typed.select(*LOG_FIELDS[log])
 
 
+def stored_current(spark: SparkSession, base_dir: str, log: str, root: str | None = None) -> DataFrame:
+    """Store the current-state table of one log, in place of an earlier one, and return it.
+
+    ``root`` is the table's folder; without it the table goes under the session's
+    checkpoint folder.  Readers see the earlier table until the new one is complete.
+    """
+    return replace_table(typed_current(spark, base_dir, log), root or work_dir(spark, f"current_{log}"))
+
+
 def compacted_logs(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS) -> DataFrame:
     """Each log reduced to its latest versions per id, deletes kept as tombstones."""
     msgs = read_logs(spark, base_dir, logs, VERSION_FIELDS, keep_value=True)
@@ -90,6 +101,17 @@ def compact_log_store(spark: SparkSession, base_dir: str, out_dir: str,
         kept.write.mode("overwrite").parquet(f"{out_dir}/{log}.parquet")
 
 
+def replace_logs(rows: DataFrame, root: str) -> DataFrame:
+    """Store rows of several logs in place of those under ``root``, one part per log.
+
+    The stored rows of all logs change at once, when the last of them is written.
+    """
+    table = PartTable(rows.sparkSession, root, rows.schema, ("log",))
+    version = table.version()
+    table.write(rows, 0 if version is None else version + 1)
+    return table.read()
+
+
 def row_version_history(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS) -> DataFrame:
     """Every version of every source row with the version that replaced it."""
     msgs = read_logs(spark, base_dir, logs, VERSION_FIELDS, keep_value=True)
@@ -217,42 +239,42 @@ def current_state_as_of(spark: SparkSession, base_dir: str,
 
 def current_acct_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the accounting period log."""
-    return typed_current(spark, base_dir, "acct_period_log")
+    return stored_current(spark, base_dir, "acct_period_log")
 
 
 def current_contract_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the contract header log."""
-    return typed_current(spark, base_dir, "contract_header_log")
+    return stored_current(spark, base_dir, "contract_header_log")
 
 
 def current_proposal_covers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the proposal cover log."""
-    return typed_current(spark, base_dir, "proposal_cover_log")
+    return stored_current(spark, base_dir, "proposal_cover_log")
 
 
 def current_contract_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the contract date log."""
-    return typed_current(spark, base_dir, "contract_date_log")
+    return stored_current(spark, base_dir, "contract_date_log")
 
 
 def current_agent_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the agent split log."""
-    return typed_current(spark, base_dir, "agent_split_log")
+    return stored_current(spark, base_dir, "agent_split_log")
 
 
 def current_agent_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the agent credit log (day-first versions, text order)."""
-    return typed_current(spark, base_dir, "agent_credit_log")
+    return stored_current(spark, base_dir, "agent_credit_log")
 
 
 def current_agent_production(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the agent production log."""
-    return typed_current(spark, base_dir, "agent_production_log")
+    return stored_current(spark, base_dir, "agent_production_log")
 
 
 def current_issued_covers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table of the issued cover log."""
-    return typed_current(spark, base_dir, "issued_cover_log")
+    return stored_current(spark, base_dir, "issued_cover_log")
 
 
 def all_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +283,8 @@ def all_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compact_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each change log compacted to its latest versions, deletes kept as tombstones."""
-    return compacted_logs(spark, base_dir)
+    """Store each change log compacted to its latest versions, deletes kept, and return them."""
+    return replace_logs(compacted_logs(spark, base_dir), work_dir(spark, "compacted_logs"))
 
 
 def all_row_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,10 +303,6 @@ def all_log_ingest_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_ingest_quality(spark, base_dir)
 
 
-def change_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine(spark, base_dir)
-
-
 def normalize_credit_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """The credit feed's day-first version text rewritten as ISO-8601 text."""
     from changeflow.functions.timestamps import day_first_to_iso

@@ -320,6 +320,13 @@ def start_report_changelog(source: DataFrame, out_dir: str, checkpoint: str, spe
     return run(source.writeStream.foreachBatch(each), checkpoint, once)
 
 
+def published_changes(spark: SparkSession, out_dir: str, measure: str = "sumIPIFPS") -> DataFrame:
+    """The changes of all micro-batches, null agents and totals included, with ``batch_id``."""
+    schema = T.StructType([T.StructField("status", T.BooleanType()), T.StructField("agntnum", T.StringType()),
+                           T.StructField(measure, T.DoubleType())])
+    return read_versions(spark, os.path.join(out_dir, "changelog"), schema)
+
+
 def final_totals(spark: SparkSession, out_dir: str, measure: str = "sumIPIFPS") -> DataFrame:
     """The report after the last completed micro-batch."""
     t = latest_version(spark, os.path.join(out_dir, "totals"), TOTALS_SCHEMA)

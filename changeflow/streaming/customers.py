@@ -1,4 +1,4 @@
-"""Streaming customer jobs: republish clean records, inspect, mirror a topic.
+"""Streaming customer jobs: republish clean records, inspect, keep a directory, mirror a topic.
 
 Each reads the customer topic from the earliest message.  Outputs are written per
 micro-batch under ``batch_id=<n>`` with overwrite, so a micro-batch replayed after
@@ -12,9 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.plans import customers as plan
 from changeflow.session import work_dir
+from changeflow.sources.stored import PartTable, bucket
 from changeflow.streaming.common import run, topic_stream, write_version
 
 
@@ -55,9 +57,61 @@ def start_mirror(source: DataFrame, out_dir: str, checkpoint: str, once: bool =
     return run(rows.writeStream.format("parquet").option("path", out_dir), checkpoint, once)
 
 
+DIRECTORY_SCHEMA = T.StructType([
+    T.StructField("id", T.IntegerType()),
+    T.StructField("latest", T.StructType([
+        T.StructField("ktime", T.TimestampNTZType()), T.StructField("kpartition", T.IntegerType()),
+        T.StructField("koffset", T.LongType()), T.StructField("name", T.StringType())])),
+    T.StructField("first_seen", T.TimestampNTZType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+
+def summaries(messages: DataFrame) -> DataFrame:
+    """Per customer id the latest name, first arrival and number of messages that parse."""
+    parsed = plan.parse(messages, keep=("ktime",)).where(F.col("error").isNull())
+    return parsed.groupBy("id").agg(
+        F.max(F.struct("ktime", "kpartition", "koffset", "name")).alias("latest"),
+        F.min("ktime").alias("first_seen"), F.count(F.lit(1)).alias("messages")).withColumn("bucket", bucket("id"))
+
+
+def start_customer_directory(source: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
+    """Keep one record per customer id, in hash buckets of which a batch rewrites those it touches.
+
+    Summaries merge in any order, and those of a micro-batch are merged into the table
+    as it was before that batch, so a repeated batch counts once.
+    """
+    table = PartTable(source.sparkSession, os.path.join(out_dir, "directory"), DIRECTORY_SCHEMA)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = summaries(batch).persist()
+        touched = table.part_names(new)
+        both = table.read(before=batch_id, only=touched).unionByName(new)
+        table.write(both.groupBy("id", "bucket").agg(
+            F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"),
+            F.sum("messages").alias("messages")), batch_id, touched)
+        new.unpersist()
+
+    return run(source.writeStream.foreachBatch(each), checkpoint, once)
+
+
+def directory(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The customer records as of the last completed micro-batch."""
+    held = PartTable(spark, os.path.join(out_dir, "directory"), DIRECTORY_SCHEMA).read()
+    return held.select("id", F.col("latest.name").alias("name"), "first_seen", F.col("latest.ktime").alias("last_seen"), "messages")
+
+
 # ---------------------------------------------------------------- jobs over stored topics
 
 
+def customer_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the stored customer topic into one current record per customer id."""
+    root = work_dir(spark, "customer_directory")
+    start_customer_directory(topic_stream(spark, base_dir, plan.TOPIC), root, os.path.join(root, "_checkpoint"))
+    return directory(spark, root)
+
+
 def clean_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the clean-customer stream over the stored topic and return what it published."""
     root = work_dir(spark, "clean_customers")
