@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 #: Strings that mark turns in rendered text.
 CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]"]
 _CONTROL = r"</?s>|\[/?INST\]"
+#: A run of backslashes is tried from its beginning only, so that long runs take no longer.
+_RUN = r"(?<!\\)"
 LEARNED_ROLE = "assistant"
 
 
 def escape(text: Column) -> Column:
     """Put one backslash before every control string (and the backslashes before it)."""
-    return F.regexp_replace(text, rf"(\\*(?:{_CONTROL}))", r"\\$1")
+    return F.regexp_replace(text, rf"{_RUN}(\\*(?:{_CONTROL}))", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"\\(\\*(?:{_CONTROL}))", "$1")
+    return F.regexp_replace(text, rf"{_RUN}\\(\\*(?:{_CONTROL}))", "$1")
 
 
 def _escape_role(role: Column) -> Column:

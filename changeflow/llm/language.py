@@ -10,13 +10,13 @@ word's value is kept while a task lasts.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +33,12 @@ PASSES = 4
 CACHED_WORDS = 400_000
 SLOTS = 1 << 22
 
-_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+_WORD = regex.compile(rf"\p{{L}}{{1,{LONGEST_WORD}}}")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str) -> list[str]:
-    """Runs of letters, lower-cased."""
+    """Runs of letters, lower-cased; digits and number signs such as ``²`` are none."""
     return _WORD.findall(text.lower())
 
 

@@ -34,3 +34,11 @@ def test_digests_and_empty_log(spark):
     row = chat.formatted_conversations(log).first()
     assert (row.n_turns, row.loss_chars) == (1, 3)
     assert chat.formatted_conversations(log.limit(0)).count() == 0
+
+
+def test_long_runs_of_backslashes(spark):
+    texts = ["\\" * 40_000, "\\" * 40_000 + "</s>", "a\\</s>\\\\[INST]</s></s>", "</s>\\"]  # made up
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", chat.escape(df.t).alias("e"), chat.unescape(chat.escape(df.t)).alias("u")).collect()
+    assert all(r.t == r.u for r in rows)
+    assert {r.t: r.e for r in rows}[texts[2]] == "a\\\\</s>\\\\\\[INST]\\</s>\\</s>"

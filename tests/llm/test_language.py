@@ -56,3 +56,7 @@ def test_held_out_accuracy(spark, sf01, least):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf01).join(docs, "doc_id").where("held_out AND lang IS NOT NULL")
     assert found.where("lang = lang_pred").count() >= least * found.count()
+
+
+def test_number_signs_are_no_letters():
+    assert language.words("x² ½ ① 一 Éa_b 7") == ["x", "一", "éa", "b"]
