@@ -14,8 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.schemas import KEYED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, TEXT_LINE_SCHEMA
-
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -40,15 +38,6 @@ def read_messages(spark: SparkSession, base_dir: str, name: str, min_partitions:
     return df
 
 
-def stream_messages(spark: SparkSession, path: str, keyed: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic folder (or one Parquet file) as a stream from the earliest message."""
-    reader = spark.readStream.schema(KEYED_MESSAGE_SCHEMA if keyed else MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Read a Kafka topic from the earliest offset in the message-table layout.
 
@@ -72,14 +61,6 @@ def read_text_lines(spark: SparkSession, base_dir: str, name: str = "text_lines"
     return read_table(spark, base_dir, name)
 
 
-def stream_text_lines(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TEXT_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:
     """Spread messages evenly over ``partitions`` tasks before heavy per-message work.
 
@@ -87,9 +68,3 @@ def rebalance(df: DataFrame, partitions: int) -> DataFrame:
     cores (a topic with few partitions, a few large files).
     """
     return df.repartition(partitions)
-
-
-def until(df: DataFrame, cut, inclusive: bool = True) -> DataFrame:
-    """Messages that had arrived by ``cut`` (a timestamp or its text)."""
-    ts = F.lit(cut).cast("timestamp_ntz")
-    return df.where(F.col("ktime") <= ts) if inclusive else df.where(F.col("ktime") < ts)
