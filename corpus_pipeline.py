@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import bpe, decontaminate, pii, simhash, toxicity
@@ -16,25 +16,42 @@ from changeflow.llm.common import labels, small
 from changeflow.session import work_dir
 
 
+def _row() -> Column:
+    """What tells rows apart: id and text.  Ids may be missing or shared; those without one come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents but those whose :func:`_row` is listed as ``doc_id``."""
+    gone = small(rows.select(F.xxhash64("doc_id").alias("_gone")).distinct().checkpoint())
+    return docs.join(gone, F.xxhash64(_row()) == F.col("_gone"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, as learned from the labels."""
-    scored = toxicity.score_documents(docs, toxicity.learn(docs, labels(spark, sf_dir)))
-    return scored.where(F.col("toxicity.score") < 0.5).select(docs.columns)
+    score = toxicity.toxicity_column(F.col("text"), toxicity.learn(docs, labels(spark, sf_dir)))
+    return docs.where(score["score"] < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of every near-duplicate group.
 
-    Rows with the same id are one document; rows without an id stay.
+    Rows count one by one, whether their ids are missing, shared or repeated.
     """
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").checkpoint()
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(_row().alias("doc_id"), "text")
+    kept = _without(docs, simhash.near_duplicates(rows).where("doc_id != component_id"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(small(repeated.select(F.xxhash64("doc_id").alias("_more"))), F.xxhash64(_row()) == F.col("_more"), "left_semi")
+    return _without(kept, repeated).unionByName(once.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(small(found.where("n_hit > 0").select("doc_id").checkpoint()), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item, whatever their ids."""
+    rows = docs.select(_row().alias("doc_id"), "text")
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, found.where("n_hit > 0"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
