@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -50,11 +50,16 @@ class InvertedIndex:
             ids.append(np.fromiter(vector, np.int32, len(vector)))
             weights.append(np.fromiter(vector.values(), np.float32, len(vector)))
         self.size = len(ids) - 1
-        rows = np.repeat(np.arange(-1, self.size, dtype=np.int32), [len(x) for x in ids])
-        term = np.concatenate(ids)
-        order = np.argsort(term, kind="stable")
-        self.rows, self.weights = rows[order], np.concatenate(weights)[order]
+        lengths = [len(x) for x in ids]
+        # There are tens of millions of postings, so each array goes as soon as it has been used.
+        term, weight = np.concatenate(ids), np.concatenate(weights)
+        del ids, weights
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=terms))])
+        order = np.argsort(term, kind="stable")
+        del term
+        self.weights = weight[order]
+        del weight
+        self.rows = np.repeat(np.arange(-1, self.size, dtype=np.int32), lengths)[order]
 
     def nearest(self, query: dict[int, float], count: int) -> list[tuple[float, int]]:
         """The ``count`` most similar rows, as (similarity, row), nearest first."""
@@ -90,8 +95,11 @@ class ToxicityModel:
         all_bad = sum(toxic for *_, toxic in examples)
         self.weights = _term_weights(bad, good, all_bad, len(examples) - all_bad)
         self.base = (all_bad + 0.5) / (len(examples) + 1)
+        keys = deque(groups)
+        groups.clear()
+        found = (keys.popleft() for _ in range(len(keys)))  # frees each group once its vector is made
         self.index = InvertedIndex(
-            (self.vector(*(np.frombuffer(x, np.int32).tolist() for x in key)) for key in groups), len(self.numbers))
+            (self.vector(*(np.frombuffer(x, np.int32).tolist() for x in key)) for key in found), len(self.numbers))
         self.curve = (1.0, 0.0)
         self.curve = self._fit([(self.vote(text)[0], toxic) for _, text, toxic in tuning])
 
