@@ -1,10 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors over all word beginnings of the
-examples.  Terms weigh more the more clearly they lean towards toxic examples, so that a
-few telling words count in a long text.  An inverted index adds up the cosines with all
-examples at once.  Neighbours vote with weights that fall with distance, and a logistic
-curve fitted on labelled texts outside the index turns votes into probabilities.
+Texts are compared by the exact cosine of TF-IDF vectors over the beginnings of words, of
+four, six and eight letters.  Terms weigh more the more clearly they lean towards toxic
+examples, so that a few telling words count in a long text.  A block-max inverted index
+finds the nearest examples and skips blocks of examples that cannot be among them.
+Neighbours vote with weights that fall with distance, and a logistic curve fitted on
+labelled texts outside the index turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -22,9 +23,15 @@ from pyspark.sql import functions as F
 from changeflow.llm.common import documents, fold, labels, load_model, pack_model, sampled, text_parts, whole_text
 
 #: About this many labelled texts are used; a quarter of them fit the final curve.
-EXAMPLES = 20_000
-PREFIXES = range(4, 9)
+EXAMPLES = 6_000
+PREFIXES = range(4, 9, 2)
 NEIGHBOURS = 12
+#: Examples are kept in blocks of this many.
+BLOCK = 64
+#: Terms in more than this share of the examples have their greatest weight kept by block.
+COMMON = 0.08
+#: Bounds are raised by this much, so that rounding never hides a neighbour.
+ROUNDING = 1e-5
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -41,8 +48,14 @@ def beginnings(text: str) -> Counter[str]:
     return found
 
 
-class InvertedIndex:
-    """Sparse unit vectors by term, for their exact cosines with a query."""
+class BlockMaxIndex:
+    """Sparse unit vectors in blocks of rows, for their exact cosines with a query.
+
+    Rare terms are kept as postings and added up in full.  A common term is kept by block
+    with its greatest weight there, so that only blocks which can still reach the nearest
+    rows are looked at.  Rows with the same heaviest common term lie side by side, which
+    keeps these bounds close.
+    """
 
     def __init__(self, vectors: Iterable[dict[int, float]], terms: int):
         ids, weights = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
@@ -54,25 +67,62 @@ class InvertedIndex:
         # There are tens of millions of postings, so each array goes as soon as it has been used.
         term, weight = np.concatenate(ids), np.concatenate(weights)
         del ids, weights
+        row = np.repeat(np.arange(-1, self.size, dtype=np.int32), lengths)
+        seen = np.bincount(term, minlength=terms)
+        common = np.flatnonzero(seen > self.size * COMMON)
+        self.column = np.full(terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+
+        often = self.column[term] >= 0
+        blocks = -(-self.size // BLOCK)
+        dense = np.zeros((blocks * BLOCK, len(common)), np.float32)
+        dense[row[often], self.column[term[often]]] = weight[often]
+        self.row = np.argsort(dense.argmax(1) if len(common) else np.zeros(len(dense)), kind="stable")
+        self.common = np.ascontiguousarray(dense[self.row].reshape(blocks, BLOCK, len(common)).transpose(0, 2, 1))
+        del dense
+        self.greatest = np.ascontiguousarray(self.common.max(2).T)  # by term, then block
+
+        place = np.empty(len(self.row), np.int32)
+        place[self.row] = np.arange(len(self.row))
+        term, weight, row = term[~often], weight[~often], place[row[~often]]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=terms))])
         order = np.argsort(term, kind="stable")
-        del term
-        self.weights = weight[order]
-        del weight
-        self.rows = np.repeat(np.arange(-1, self.size, dtype=np.int32), lengths)[order]
+        self.weights, self.places = weight[order], row[order]
 
     def nearest(self, query: dict[int, float], count: int) -> list[tuple[float, int]]:
-        """The ``count`` most similar rows, as (similarity, row), nearest first."""
+        """The ``count`` most similar rows, as (similarity, row), nearest first; ties by row."""
         if not query or not self.size:
             return []
-        terms = np.fromiter(query, np.int64, len(query))
-        spans = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist())]
-        rows = np.concatenate([self.rows[x] for x in spans])
-        weights = np.concatenate([self.weights[x] * w for x, w in zip(spans, query.values())])
-        scores = np.bincount(rows, weights, self.size)
-        least = np.partition(scores, -count)[-count] if count < self.size else 0.0
-        near = np.flatnonzero((scores >= least) & (scores > 0))
-        return [(float(scores[k]), int(k)) for k in near[np.argsort(-scores[near], kind="stable")][:count]]
+        terms, said = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), np.float32, len(query))
+        column = self.column[terms]
+        rare = column < 0
+        starts, ends = self.starts[terms[rare]], self.starts[terms[rare] + 1]
+        spans = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+        places = np.concatenate([self.places[x] for x in spans] or [self.places[:0]])
+        weights = np.concatenate([self.weights[x] for x in spans] or [self.weights[:0]]) * np.repeat(said[rare], ends - starts)
+        scores = np.bincount(places, weights, len(self.row)).astype(float, copy=False).reshape(-1, BLOCK)
+
+        column, said = column[~rare], said[~rare]
+        bounds = scores.max(1) + said @ self.greatest[column] + ROUNDING
+        order = np.argsort(-bounds)
+        first = -(-count // BLOCK) + 3
+        near = order[:first]
+        self._add_common(scores, near, column, said)
+        if len(order) > first:
+            least = np.partition(scores[near], -count, axis=None)[-count]
+            more = order[first:][bounds[order[first:]] >= least]
+            self._add_common(scores, more, column, said)
+            near = np.concatenate([near, more])
+        score, row = scores[near].ravel(), self.row.reshape(-1, BLOCK)[near].ravel()
+        if len(score) > count:
+            kept = score >= np.partition(score, -count)[-count]
+            score, row = score[kept], row[kept]
+        return [(float(score[k]), int(row[k])) for k in np.lexsort((row, -score)) if score[k] > 0][:count]
+
+    def _add_common(self, scores: np.ndarray, blocks: np.ndarray, column: np.ndarray, said: np.ndarray) -> None:
+        if len(column):
+            for block in blocks.tolist():
+                scores[block] += said @ self.common[block][column]
 
 
 class ToxicityModel:
@@ -98,7 +148,7 @@ class ToxicityModel:
         keys = deque(groups)
         groups.clear()
         found = (keys.popleft() for _ in range(len(keys)))  # frees each group once its vector is made
-        self.index = InvertedIndex(
+        self.index = BlockMaxIndex(
             (self.vector(*(np.frombuffer(x, np.int32).tolist() for x in key)) for key in found), len(self.numbers))
         self.curve = (1.0, 0.0)
         self.curve = self._fit([(self.vote(text)[0], toxic) for _, text, toxic in tuning])

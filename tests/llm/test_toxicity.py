@@ -1,22 +1,25 @@
 import random
 
 import numpy as np
+import pytest
 
 from changeflow.llm import toxicity
 
 
-def test_index_finds_the_exact_nearest():
+@pytest.mark.parametrize("terms", [40, 400, 4000])
+def test_index_finds_the_exact_nearest(terms):
     random.seed(2)
     vectors = []
     for _ in range(700):
-        raw = {t: random.random() for t in random.sample(range(40), random.randrange(1, 8))}
+        # Low numbers are frequent, so that both common and rare terms occur.
+        raw = {int(terms * random.random() ** 4): random.random() for _ in range(random.randrange(1, 8))}
         size = sum(w * w for w in raw.values()) ** 0.5
         vectors.append({t: w / size for t, w in raw.items()})
-    index = toxicity.InvertedIndex(vectors, 40)
+    index = toxicity.BlockMaxIndex(vectors, terms)
     for query in vectors[::50]:
         wanted = sorted((-sum(w * v.get(t, 0) for t, w in query.items()), k) for k, v in enumerate(vectors))[:9]
         found = index.nearest(query, 9)
-        assert np.allclose([-s for s, _ in wanted], [s for s, _ in found])
+        assert np.allclose([-s for s, _ in wanted if s < 0], [s for s, _ in found])
 
 
 def test_learns_from_labels_and_scores_unseen_texts(spark, odd_docs):
