@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.cdc import DELETE, usable_versions
+from changeflow.plans import premium
 from changeflow.plans.logs import current_log
-from changeflow.plans.sql_text import OBJECT_FILTER, current_cte, text_field
+from changeflow.plans.sql_text import OBJECT_FILTER, PREMIUM_CTES, current_cte, text_field
 from changeflow.sources.changelogs import VERSION_FIELDS, read_log
 
 #: The count column of each log in the reconciliation.
@@ -71,6 +72,45 @@ def contract_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return steps.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
 
 
+def premium_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each contract with proposal covers adds to an agent's premium total, or why not.
+
+    ``outcome`` is the first rule that keeps the contract out of the premium report of
+    every period, or ``counted``.  A ``faulty_header`` would be eligible but for case,
+    surrounding blanks or missing values.  What all five feeds say about a contract is
+    gathered in one aggregate, combined before the shuffle.
+    """
+    inputs = premium.load_inputs(spark, base_dir)
+
+    def fits(column: str, *wanted: str) -> Column:
+        return F.col(column).isNull() | F.upper(F.trim(column)).isin(*wanted)
+
+    ours, share, paid = F.col("chdrcoy") == premium.COMPANY, F.abs(F.col("splitb").cast("long")) >= 100, F.col("instprem") != 0
+    eligible = ours & (F.col("statcode") == premium.PROPOSAL) & F.col("validflag").isin(*premium.VALID_FLAGS)
+    nearly = fits("chdrcoy", premium.COMPANY) & fits("statcode", premium.PROPOSAL) & fits("validflag", *premium.VALID_FLAGS)
+    proposed = inputs.dates.where("chdrnum is not null").select("chdrnum", "hpropdte").distinct()
+    facts = [
+        inputs.covers.select("chdrnum", F.lit(True).alias("cover"), F.col("instprem").cast("long").alias("instprem"), ours.alias("ours"), (ours & paid).alias("paid")),
+        inputs.contracts.select("chdrnum", F.lit(True).alias("header"), eligible.alias("eligible"), nearly.alias("nearly")),
+        inputs.splits.select("chdrnum", F.lit(True).alias("split"), share.alias("share")),
+        premium.dates_in_periods(proposed, inputs.periods.select("frdate", "todate").distinct()).select("chdrnum", F.lit(True).alias("period")),
+    ]
+    flags = ["cover", "ours", "paid", "header", "eligible", "nearly", "split", "share", "period"]
+    held = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts).where("chdrnum is not null").groupBy("chdrnum").agg(
+        F.sum("instprem").alias("instprem"), *(F.coalesce(F.bool_or(name), F.lit(False)).alias(name) for name in flags))
+    outcome = (
+        F.when(~F.col("header"), "no_header")
+        .when(~F.col("eligible") & F.col("nearly"), "faulty_header")
+        .when(~F.col("eligible"), "not_eligible")
+        .when(~F.col("ours"), "other_company")
+        .when(~F.col("split"), "no_split")
+        .when(~F.col("period"), "no_period")
+        .when(~F.col("share"), "no_share")
+        .when(~F.col("paid"), "no_premium")
+        .otherwise("counted"))
+    return held.where("cover").select("chdrnum", outcome.alias("outcome"), "instprem")
+
+
 CONTRACT_RECONCILIATION_SQL = "WITH " + ",\n".join(
     current_cte(log, ["chdrnum", "splitb"], ints=("splitb",), alias=name) for log, name in FEEDS.items()
 ) + ",\nheld AS (" + " UNION ALL ".join(
@@ -92,3 +132,21 @@ steps AS (
          lag(status) OVER (PARTITION BY id ORDER BY datime) AS old_status, status AS new_status
   FROM versions)
 SELECT * FROM steps WHERE old_status IS DISTINCT FROM new_status"""
+
+PREMIUM_EXCLUSIONS_SQL = f"""WITH {PREMIUM_CTES},
+eligible AS (SELECT chdrnum FROM h WHERE chdrcoy = '2' AND statcode = 'PS' AND validflag IN ('1', '3')),
+nearly AS (
+  SELECT chdrnum FROM h WHERE coalesce(trim(chdrcoy), '2') = '2' AND coalesce(upper(trim(statcode)), 'PS') = 'PS'
+    AND coalesce(trim(validflag), '1') IN ('1', '3')),
+placed AS (SELECT chdrnum FROM d JOIN p ON hpropdte >= frdate AND hpropdte <= todate)
+SELECT chdrnum, CASE
+  WHEN chdrnum NOT IN (SELECT chdrnum FROM h WHERE chdrnum IS NOT NULL) THEN 'no_header'
+  WHEN chdrnum NOT IN (SELECT chdrnum FROM eligible WHERE chdrnum IS NOT NULL) THEN
+    CASE WHEN chdrnum IN (SELECT chdrnum FROM nearly WHERE chdrnum IS NOT NULL) THEN 'faulty_header' ELSE 'not_eligible' END
+  WHEN count(*) FILTER (chdrcoy = '2') = 0 THEN 'other_company'
+  WHEN chdrnum NOT IN (SELECT chdrnum FROM s WHERE chdrnum IS NOT NULL) THEN 'no_split'
+  WHEN chdrnum NOT IN (SELECT chdrnum FROM placed WHERE chdrnum IS NOT NULL) THEN 'no_period'
+  WHEN chdrnum NOT IN (SELECT chdrnum FROM s WHERE chdrnum IS NOT NULL AND (splitb >= 100 OR splitb <= -100)) THEN 'no_share'
+  WHEN count(*) FILTER (chdrcoy = '2' AND instprem <> 0) = 0 THEN 'no_premium'
+  ELSE 'counted' END AS outcome, CAST(sum(instprem) AS BIGINT) AS instprem
+FROM v WHERE chdrnum IS NOT NULL GROUP BY chdrnum"""

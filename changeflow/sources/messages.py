@@ -38,17 +38,23 @@ def read_messages(spark: SparkSession, base_dir: str, name: str, min_partitions:
     return df
 
 
-def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Read a Kafka topic from the earliest offset in the message-table layout.
+def kafka_messages(spark: SparkSession, servers: str, *topics: str) -> DataFrame:
+    """Read Kafka topics from the earliest offset through one subscription, as :func:`from_kafka` gives them.
 
     Needs Spark's Kafka connector on the classpath.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", "earliest")
-           .load())
-    return raw.select(
+    return from_kafka(
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+        .load())
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records of Spark's Kafka source in the message-table layout, with ``topic`` and ``key``."""
+    return records.select(
+        "topic",
         F.col("offset").alias("koffset"),
         F.col("partition").alias("kpartition"),
         F.col("timestamp").cast("timestamp_ntz").alias("ktime"),
