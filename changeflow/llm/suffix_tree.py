@@ -37,6 +37,8 @@ CHUNK = 12 << 20
 #: Windows are dealt into one part for so many bytes of text, and into so many parts at least.
 PART = 32 << 20
 LEAST_PARTS = 64
+#: A stored chunk is written and read by itself, however many of them one task makes.
+ONE_ROW_GROUPS = ("parquet.block.row.count.limit", 1)
 END_TOKEN = b"\n"
 #: Word counts packed at once, before they go back to their chunks.
 PACK_ROWS = 1 << 20
@@ -60,7 +62,8 @@ def _from_planes(raw: bytes, kind: str) -> np.ndarray:
 def _windows(text: bytes, starts: np.ndarray) -> np.ndarray:
     """For every byte: the number made of it and the ``DEPTH`` bytes before, zeros before a start."""
     eight = np.ndarray(len(text), ">u8", bytes(7) + text, strides=(1,))
-    windows = eight.astype(np.int64) & (1 << 8 * (DEPTH + 1)) - 1
+    windows = eight.astype(np.int64)
+    windows &= (1 << 8 * (DEPTH + 1)) - 1
     for k in range(DEPTH):
         at = starts + k
         windows[at[at < len(text)]] &= (1 << 8 * (k + 1)) - 1
@@ -89,8 +92,12 @@ def _chunk_rows(parts: int):
             word, out = np.concatenate(said), np.array(held)
             learned = np.bincount(word, np.repeat(~out, lengths), len(words)).astype(np.int64)
             text, starts = _running_text(pa.array(words, pa.binary()), word, np.array(lengths))
-            marked = _windows(text, starts) << 1 | np.repeat(out, np.diff(starts, append=len(text)))
-            marked, times = np.unique(marked, return_counts=True)
+            marked = _windows(text, starts)
+            marked <<= 1
+            marked |= np.repeat(out, np.diff(starts, append=len(text)))
+            marked.sort()
+            first = np.flatnonzero(np.diff(marked, prepend=-1))
+            marked, times = marked[first], np.diff(first, append=len(marked))
             first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
             windows, times = marked[first] >> 1, np.add.reduceat(np.where(marked & 1, 0, times), first).astype("<i4")
             order, cuts = _dealt(windows, parts)
@@ -176,10 +183,12 @@ def score_windows(windows: DataFrame) -> DataFrame:
     often learned texts have it, which may be never.  Adds ``score``, the log10
     probability of the byte in the longest kept context.
     """
-    levels = [windows]
+    levels, folder = [windows], work_dir(windows.sparkSession, "levels")
     for length in range(DEPTH - 1, -1, -1):  # each length is summed from the next longer one
         kept = F.col("window").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
-        levels.append(levels[-1].select(kept.alias("window"), "n").groupBy("window").agg(F.sum("n").alias("n")).checkpoint())
+        level = levels[-1].select(kept.alias("window"), "n").groupBy("window").agg(F.sum("n").alias("n"))
+        level.write.parquet(f"{folder}/{length}")
+        levels.append(windows.sparkSession.read.parquet(f"{folder}/{length}"))
     own, n = Window.partitionBy("context"), F.col("n")
     shorter = None
     for length, level in enumerate(reversed(levels)):
@@ -213,7 +222,7 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_PARTS, size // PART)
     docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
-        _chunk_rows(parts), _CHUNKS).write.parquet(f"{folder}/chunks")
+        _chunk_rows(parts), _CHUNKS).write.option(*ONE_ROW_GROUPS).parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
 
     packed = chunks.select("chunk", F.posexplode(F.arrays_zip("windows", "times")).alias("part", "w")).select("chunk", "part", "w.windows", "w.times")

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from changeflow.llm import suffix_tree
@@ -67,3 +68,14 @@ def test_held_out_texts_score_above_single_tokens(spark):
     docs = spark.createDataFrame([(k, text(), k % 7 == 2) for k in range(300)], "doc_id long, text string, held_out boolean")
     row = suffix_tree.score_documents(docs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert row[0] > row[1] * 1.02
+
+
+def test_chunks_of_one_task_are_read_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "CHUNK", 2_000)
+    monkeypatch.setattr(suffix_tree, "work_dir", lambda _, name: str(tmp_path / name))
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 50) AS text", "id % 7 = 2 AS held_out")
+    assert suffix_tree.score_documents(docs.coalesce(1)).count() == 40
+    (stored,) = (tmp_path / "words" / "chunks").glob("*.parquet")
+    held = pq.ParquetFile(stored).metadata
+    assert held.num_rows > 5
+    assert all(held.row_group(k).num_rows == 1 for k in range(held.num_row_groups))
