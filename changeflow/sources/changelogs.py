@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.json_text import exact_object, int_from_text, is_json_object, parse_object
+from changeflow.functions.json_text import exact_object, int_from_text, is_json_object, parse_object, parsed_once
 from changeflow.schemas import INT_FIELDS, LOG_FIELDS, LOGS
 from changeflow.sources.messages import read_messages
 
@@ -51,19 +51,19 @@ def parse_log(messages: DataFrame, log: str, fields: Sequence[str] | None = None
     if wanted:
         exact = exact_object(F.col("value"), F.col("_j"), wanted, [f for f in wanted if f not in ints])
         base = base.select(*meta_cols, "value", "_j", exact.alias("_x"))
-    ok = is_json_object(F.col("value"), F.col("_j"))
+    base = base.withColumn("is_object", is_json_object(F.col("value"), F.col("_j")))
     cols = []
     for f in wanted:
         col = int_from_text(F.col("_j")[f]) if f in ints else F.col("_x")[f]
-        cols.append(F.when(ok, col).alias(f))
+        cols.append(F.when(F.col("is_object"), col).alias(f))
     out = base.select(
         F.lit(log).alias("log"),
         *[c for c in ("kpartition", "koffset", "ktime") if meta],
         *(["value"] if keep_value else []),
-        ok.alias("is_object"),
+        "is_object",
         *cols,
     )
-    return out
+    return parsed_once(out, "is_object", *wanted)
 
 
 def read_log(spark: SparkSession, base_dir: str | None, log: str, fields: Sequence[str] | None = None,

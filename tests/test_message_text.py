@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json_text import exact_object, is_json_object, parse_object, single_json_value
 from changeflow.functions.timestamps import day_first_to_iso
-from changeflow.plans import club
+from changeflow.plans import club, logs
 from changeflow.plans.logs import all_current_rows
 from changeflow.sources.messages import read_table
 from changeflow.streaming import changelogs, customers
@@ -68,3 +68,13 @@ def test_streams_read_topics_stored_as_folders(spark, sf001, folders):
     assert customers.mirror_topic(spark, folders).count() == read_table(spark, sf001, "customer_messages").count()
     labels = {r.label for r in customers.inspect_customers(spark, folders).select("label").distinct().collect()}
     assert "stream2" in labels
+
+
+def conditions(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter" in line]
+
+
+def test_history_does_not_parse_again_to_filter(spark, sf001):
+    found = conditions(logs.all_row_version_history(spark, sf001))
+    assert found and not any("from_json" in line for line in found)
