@@ -75,13 +75,16 @@ class PartTable:
         """The parts that rows belong to; as many values as the table has parts at most."""
         return ["/".join(f"{c}={v}" for c, v in zip(self.columns, r)) for r in rows.select(*self.columns).distinct().collect()]
 
-    def write(self, rows: DataFrame, version: int, touched: Iterable[str] | None = None) -> None:
+    def write(self, rows: DataFrame, version: int, touched: Iterable[str] | None = None, gather: bool = True) -> None:
         """Make ``rows`` the content of the ``touched`` parts (of the whole table if None).
 
-        Parts that are touched but get no rows are gone from the new version.
+        Parts that are touched but get no rows are gone from the new version.  Rows are
+        moved once more to gather each part in few files; without ``gather`` every task
+        writes its rows where they are, for rows that a shuffle has just dealt out.
         """
         folder = f"{self.root}/data/version={version}"
-        (rows.select(*self.schema.names).hint("rebalance", *self.columns)
+        rows = rows.select(*self.schema.names)
+        ((rows.hint("rebalance", *self.columns) if gather else rows)
          .write.mode("overwrite").partitionBy(*self.columns).parquet(folder))
         base = self.version(version)
         before = self.manifest(base)

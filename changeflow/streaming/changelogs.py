@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.json_text import exact_object, is_json_object, parse_object
+from changeflow.functions.json_text import exact_object, is_json_object, parse_object, parsed_once
 from changeflow.operators import cdc
 from changeflow.operators.changelog import diff
 from changeflow.plans import club, premium
@@ -63,7 +63,7 @@ def _version_rows(batch: DataFrame) -> DataFrame:
     b = b.select("log", "value", "_j", exact_object(F.col("value"), F.col("_j"), fields, fields).alias("_x"))
     ok = is_json_object(F.col("value"), F.col("_j"))
     rows = b.select("log", ok.alias("is_object"), *[F.col("_x")[f].alias(f) for f in fields], "value")
-    return cdc.usable_versions(rows).select(*ROW_COLUMNS)
+    return cdc.usable_versions(parsed_once(rows, "is_object", *fields)).select(*ROW_COLUMNS)
 
 
 # ---------------------------------------------------------------- current state
@@ -78,11 +78,19 @@ def start_current_state(source: DataFrame, out_dir: str, checkpoint: str, once:
     """
     state = _state(source.sparkSession, out_dir)
 
+    def compacted(rows: DataFrame) -> DataFrame:
+        """Latest versions, each bucket whole in one task, from where it is written as it lies."""
+        return cdc.compact(rows.repartition("log", "bucket"), ("log", "bucket", "id"))
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = cdc.compact(_version_rows(batch)).withColumn("bucket", bucket("log", "id")).persist()
+        rows = compacted(_version_rows(batch).withColumn("bucket", bucket("log", "id"))).persist()
         touched = state.part_names(rows)
-        merged = cdc.compact(state.read(before=batch_id, only=touched).unionByName(rows))
-        state.write(merged, batch_id, touched)
+        held = state.manifest(state.version(before=batch_id))
+        if any(part in held for part in touched):
+            merged = compacted(state.read(before=batch_id, only=touched).unionByName(rows))
+        else:
+            merged = rows
+        state.write(merged, batch_id, touched, gather=False)
         rows.unpersist()
 
     return run(source.writeStream.foreachBatch(each), checkpoint, once)

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_text import is_json_object, parse_object
 from changeflow.functions.timestamps import day_first_to_iso, register_day_first_to_iso
 from changeflow.operators.changelog import apply_changes
 from changeflow.plans import customers, daily, logs, premium
+from changeflow.streaming import changelogs as log_streams
 from changeflow.streaming import customers as directory
 from changeflow.streaming import restarts
 from changeflow.streaming.common import topic_stream
@@ -92,3 +94,12 @@ def test_report_stream_survives_failures(spark, tmp_path):
     assert sorted((r.month.month, r.status, r.agntnum, r.total) for r in rows) == [
         (7, True, "A1", 7.0), (8, False, "A1", 7.0), (8, True, "A1", 8.0), (9, False, "A1", 8.0), (9, True, "A2", 9.0),
         (10, False, "A2", 9.0), (10, True, "A2", 10.0)]
+
+
+@pytest.mark.parametrize("job", [logs.compact_change_log, log_streams.current_state_stream])
+def test_latest_versions_are_stored_without_another_shuffle(spark, sf001, monkeypatch, job):
+    frame, hints = type(spark.range(0)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *given: hints.append(name) or hint(self, name, *given))
+    assert job(spark, sf001).count() > 0
+    assert hints == []
