@@ -104,11 +104,12 @@ def compact_log_store(spark: SparkSession, base_dir: str, out_dir: str,
 def replace_logs(rows: DataFrame, root: str) -> DataFrame:
     """Store rows of several logs in place of those under ``root``, one part per log.
 
+    Each task writes one file per log, so the rows should come from a shuffle.
     The stored rows of all logs change at once, when the last of them is written.
     """
     table = PartTable(rows.sparkSession, root, rows.schema, ("log",))
     version = table.version()
-    table.write(rows, 0 if version is None else version + 1)
+    table.write(rows, 0 if version is None else version + 1, gather=False)
     return table.read()
 
 
