@@ -121,7 +121,8 @@ def arrival_buckets(df: DataFrame, buckets: int | None = None) -> list:
 
 
 def late_arrivals(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
-                  version: str = "datime", buckets: int | None = None) -> DataFrame:
+                  version: str = "datime", buckets: int | None = None,
+                  times: DataFrame | None = None) -> DataFrame:
     """Messages that arrived after a message of the same key with a greater version.
 
     Adds ``newer_<version>``: the greatest version among earlier arrivals.  A key's
@@ -130,11 +131,12 @@ def late_arrivals(df: DataFrame, keys: Sequence[str] | str = ("log", "id"),
     of all earlier buckets of the key is carried in from a small per-bucket table
     (built with a map-side partial aggregate).  The input is read twice, once per
     branch; that is cheaper than ranking a hot key's messages in a single task.
+    ``times`` may give the ``ktime`` of the messages without parsing them.
     """
     from changeflow.operators.range_join import bucket_index
 
     keys = _cols(keys)
-    bounds = arrival_buckets(df, buckets)
+    bounds = arrival_buckets(df if times is None else times, buckets)
     usable = usable_versions(df, keys, version).withColumn("_b", bucket_index(F.col("ktime"), bounds))
     top = usable.groupBy(*keys, "_b").agg(F.max(version).alias("_top"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ and arrival order plays no part.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from changeflow.operators import cdc
 from changeflow.schemas import LOG_FIELDS, LOGS
 from changeflow.session import work_dir
 from changeflow.sources.changelogs import VERSION_FIELDS, parse_log, read_log, read_logs
-from changeflow.sources.messages import read_messages
+from changeflow.sources.messages import read_messages, read_table
 from changeflow.sources.stored import PartTable, replace_table
 
 ROW_COLUMNS = ["log", "id", "datime", "op_type", "value"]
@@ -123,7 +124,8 @@ def row_version_history(spark: SparkSession, base_dir: str, logs: Sequence[str]
 def late_version_arrivals(spark: SparkSession, base_dir: str, logs: Sequence[str] = LOGS) -> DataFrame:
     """Messages that arrived after a newer version of the same source row."""
     msgs = read_logs(spark, base_dir, logs, VERSION_FIELDS, keep_value=False)
-    late = cdc.late_arrivals(msgs)
+    times = reduce(DataFrame.unionByName, (read_table(spark, base_dir, log).select("ktime") for log in logs))
+    late = cdc.late_arrivals(msgs, times=times)
     return late.select("log", "kpartition", "koffset", "id", "datime", "newer_datime")
 
 

@@ -78,3 +78,8 @@ def conditions(rows):
 def test_history_does_not_parse_again_to_filter(spark, sf001):
     found = conditions(logs.all_row_version_history(spark, sf001))
     assert found and not any("from_json" in line for line in found)
+
+
+def test_late_arrivals_do_not_parse_again_to_filter(spark, sf001):
+    found = conditions(logs.all_late_version_arrivals(spark, sf001))
+    assert found and not any("from_json" in line for line in found)
