@@ -83,3 +83,11 @@ def test_history_does_not_parse_again_to_filter(spark, sf001):
 def test_late_arrivals_do_not_parse_again_to_filter(spark, sf001):
     found = conditions(logs.all_late_version_arrivals(spark, sf001))
     assert found and not any("from_json" in line for line in found)
+
+
+def test_quoted_amounts_do_not_cause_a_second_reading(spark):
+    # Made-up message: quoting all bare numbers would change the nested text.
+    text = '{"x":{"a":1},"y":"0.00"}'
+    rows = spark.createDataFrame([(text,)], "value string").select("value", parse_object(F.col("value"), ["x", "y"]).alias("j"))
+    read = rows.select(exact_object(F.col("value"), F.col("j"), ["x", "y"], ["x", "y"]).alias("r")).first().r
+    assert (read.x, read.y) == ('{"a":1}', "0.00")
