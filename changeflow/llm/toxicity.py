@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ NEIGHBOURS = 12
 BLOCK = 64
 #: Terms in more than this share of the examples have their greatest weight kept by block.
 COMMON = 0.08
+#: So many texts are compared with the examples at a time.
+TOGETHER = 64
+#: Known beginnings are remembered for up to this many words.
+WORDS = 20_000
 #: Bounds are raised by this much, so that rounding never hides a neighbour.
 ROUNDING = 1e-5
 
@@ -91,38 +96,74 @@ class BlockMaxIndex:
 
     def nearest(self, query: dict[int, float], count: int) -> list[tuple[float, int]]:
         """The ``count`` most similar rows, as (similarity, row), nearest first; ties by row."""
-        if not query or not self.size:
-            return []
         terms, said = np.fromiter(query, np.int64, len(query)), np.fromiter(query.values(), np.float32, len(query))
-        column = self.column[terms]
-        rare = column < 0
-        starts, ends = self.starts[terms[rare]], self.starts[terms[rare] + 1]
-        spans = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
-        places = np.concatenate([self.places[x] for x in spans] or [self.places[:0]])
-        weights = np.concatenate([self.weights[x] for x in spans] or [self.weights[:0]]) * np.repeat(said[rare], ends - starts)
-        scores = np.bincount(places, weights, len(self.row)).astype(float, copy=False).reshape(-1, BLOCK)
-
-        column, said = column[~rare], said[~rare]
-        bounds = scores.max(1) + said @ self.greatest[column] + ROUNDING
-        order = np.argsort(-bounds)
-        first = -(-count // BLOCK) + 3
-        near = order[:first]
-        self._add_common(scores, near, column, said)
-        if len(order) > first:
-            least = np.partition(scores[near], -count, axis=None)[-count]
-            more = order[first:][bounds[order[first:]] >= least]
-            self._add_common(scores, more, column, said)
-            near = np.concatenate([near, more])
-        score, row = scores[near].ravel(), self.row.reshape(-1, BLOCK)[near].ravel()
-        if len(score) > count:
-            kept = score >= np.partition(score, -count)[-count]
-            score, row = score[kept], row[kept]
-        return [(float(score[k]), int(row[k])) for k in np.lexsort((row, -score)) if score[k] > 0][:count]
-
-    def _add_common(self, scores: np.ndarray, blocks: np.ndarray, column: np.ndarray, said: np.ndarray) -> None:
-        if len(column):
-            for block in blocks.tolist():
-                scores[block] += said @ self.common[block][column]
+        return self.nearest_of_each([(terms, said)], count)[0]
+
+    def nearest_of_each(self, queries: list[tuple[np.ndarray, np.ndarray]], count: int) -> list[list[tuple[float, int]]]:
+        """What :meth:`nearest` gives for each query of terms and weights; a block is multiplied with all queries that need it."""
+        if not self.size:
+            return [[] for _ in queries]
+        scores = np.empty((len(queries), len(self.row)))
+        often = np.zeros((len(queries), self.common.shape[1]), np.float32)
+        for k, (terms, said) in enumerate(queries):
+            column = self.column[terms]
+            rare = column < 0
+            often[k, column[~rare]] = said[~rare]
+            scores[k] = self._rare_scores(terms[rare], said[rare])
+
+        rough = np.full((len(queries), len(self.common), BLOCK), -1, np.float32)
+        by_block = scores.reshape(rough.shape)
+        bounds = by_block.max(2) + often @ self.greatest + ROUNDING
+        first = min(-(-count // BLOCK) + 3, len(self.common))
+        near = np.zeros(bounds.shape, bool)
+        np.put_along_axis(near, np.argpartition(-bounds, first - 1, axis=1)[:, :first], True, 1)
+        self._add_common(rough, by_block, near, often)
+        rough = rough.reshape(scores.shape)
+        rank = max(len(self.row) - count, 0)
+        least = np.partition(rough, rank, axis=1)[:, rank, None] - ROUNDING
+        self._add_common(rough.reshape(by_block.shape), by_block, (bounds >= least) & ~near, often)
+        least = np.maximum(np.partition(rough, rank, axis=1)[:, rank, None] - ROUNDING, 0)
+        return [self._exact(np.flatnonzero(found), *both, count) for found, *both in zip(rough >= least, scores, often)]
+
+    def _rare_scores(self, terms: np.ndarray, said: np.ndarray) -> np.ndarray:
+        starts = self.starts[terms]
+        many = self.starts[terms + 1] - starts
+        ends = np.cumsum(many)
+        at = np.repeat(starts - ends + many, many)
+        at += np.arange(len(at))
+        return np.bincount(self.places[at], self.weights[at] * np.repeat(said, many), len(self.row))
+
+    def _add_common(self, rough: np.ndarray, scores: np.ndarray, wanted: np.ndarray, often: np.ndarray) -> None:
+        for block in np.flatnonzero(wanted.any(0)).tolist():
+            some = np.flatnonzero(wanted[:, block])
+            rough[some, block] = scores[some, block] + often[some] @ self.common[block]
+
+    def _exact(self, places: np.ndarray, scores: np.ndarray, often: np.ndarray, count: int) -> list[tuple[float, int]]:
+        """The nearest of a few places, added up in an order that does not depend on other queries."""
+        column = np.flatnonzero(often)
+        shared = self.common[places[:, None] // BLOCK, column, places[:, None] % BLOCK]
+        score, row = scores[places] + (shared * often[column]).sum(1, dtype=float), self.row[places]
+        return [(float(score[k]), int(row[k])) for k in np.lexsort((row, -score))[:count] if score[k] > 0]
+
+
+class WordTerms(dict[str, tuple[int, ...]]):
+    """The numbers of a word's known beginnings, worked out once for words that come again."""
+
+    def __init__(self, numbers: dict[str, int]):
+        super().__init__()
+        self.numbers = numbers
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= WORDS:
+            self.clear()
+        found = []
+        for n in PREFIXES if len(word) >= PREFIXES.start else (len(word),):
+            number = self.numbers.get(word[:n]) if n <= len(word) else None
+            if number is None:
+                break  # where a beginning is unknown, so are the longer ones
+            found.append(number)
+        self[word] = known = tuple(found)
+        return known
 
 
 class ToxicityModel:
@@ -150,17 +191,28 @@ class ToxicityModel:
         found = (keys.popleft() for _ in range(len(keys)))  # frees each group once its vector is made
         self.index = BlockMaxIndex(
             (self.vector(*(np.frombuffer(x, np.int32).tolist() for x in key)) for key in found), len(self.numbers))
-        self.curve = (1.0, 0.0)
-        self.curve = self._fit([(self.vote(text)[0], toxic) for _, text, toxic in tuning])
+        self.terms = WordTerms(self.numbers)
+        votes = self.votes_on([text for _, text, _ in tuning])
+        self.curve = self._fit([(vote, toxic) for (vote, _), (*_, toxic) in zip(votes, tuning)])
+        self.terms.clear()
 
     def vector(self, terms: list[int], counts: list[int]) -> dict[int, float]:
         raw = (1 + np.log(counts)) * self.weights[terms] if terms else np.zeros(0)
         return dict(zip(terms, (raw / max(math.sqrt(raw @ raw), 1e-9)).tolist()))
 
-    def vote(self, text: str) -> tuple[float, list[int]]:
-        """Log-odds of the neighbours' votes, and the examples nearest to the text."""
-        known = [(self.numbers[term], n) for term, n in beginnings(text).items() if term in self.numbers]
-        near = self.index.nearest(self.vector([k for k, _ in known], [n for _, n in known]), NEIGHBOURS)
+    def votes_on(self, texts: list[str]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, log-odds of the neighbours' votes, and the examples nearest to it."""
+        for start in range(0, len(texts), TOGETHER):
+            queries = [self._query(text) for text in texts[start : start + TOGETHER]]
+            yield from map(self._vote, self.index.nearest_of_each(queries, NEIGHBOURS))
+
+    def _query(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        found = chain.from_iterable(map(self.terms.__getitem__, _WORD.findall(text.lower())))
+        terms, counts = np.unique(np.fromiter(found, np.int64), return_counts=True)
+        raw = (1 + np.log(counts)) * self.weights[terms]
+        return terms, (raw / max(math.sqrt(raw @ raw), 1e-9)).astype(np.float32)
+
+    def _vote(self, near: list[tuple[float, int]]) -> tuple[float, list[int]]:
         toxic, total = self.base, 1.0
         for similarity, row in near:
             _, seen, bad = self.votes[row]
@@ -183,11 +235,15 @@ class ToxicityModel:
             at = at - np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + np.eye(2), slope)
         return float(max(at[0], 0.05)), float(at[1])
 
+    def scores(self, texts: list[str]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, the probability that it is toxic, and its nearest examples."""
+        slope, shift = self.curve
+        for vote, near in self.votes_on(texts):
+            yield 1 / (1 + math.exp(-min(max(slope * vote + shift, -30), 30))), near
+
     def score(self, text: str) -> tuple[float, list[int]]:
         """Probability that the text is toxic, and its nearest examples."""
-        votes, near = self.vote(text)
-        slope, shift = self.curve
-        return float(1 / (1 + np.exp(-np.clip(slope * votes + shift, -30, 30)))), near
+        return next(self.scores([text]))
 
 
 def _term_weights(bad: np.ndarray, good: np.ndarray, all_bad: int, all_good: int) -> np.ndarray:
@@ -224,7 +280,7 @@ def toxicity_column(text: Column, model: ToxicityModel) -> Column:
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ready = load_model(packed)
         for texts in text_parts(batches):
-            found = [ready.score(x or "") for x in texts.to_pylist()]
+            found = list(ready.scores([x or "" for x in texts.to_pylist()]))
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([n for _, n in found], pa.list_(pa.int64()))],
                 ["score", "evidence"])

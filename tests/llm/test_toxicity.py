@@ -22,6 +22,16 @@ def test_index_finds_the_exact_nearest(terms):
         assert np.allclose([-s for s, _ in wanted if s < 0], [s for s, _ in found])
 
 
+def test_many_queries_at_once_find_what_each_finds_alone():
+    random.seed(3)
+    vectors = [{int(300 * random.random() ** 3): random.random() for _ in range(9)} for _ in range(900)]
+    index = toxicity.BlockMaxIndex(vectors, 300)
+    queries = [{}, *vectors[::40]]
+    packed = [(np.array(list(q), np.int64), np.array(list(q.values()), np.float32)) for q in queries]
+    assert index.nearest_of_each(packed, 7) == [index.nearest(q, 7) for q in queries]
+    assert index.nearest({}, 7) == []
+
+
 def test_learns_from_labels_and_scores_unseen_texts(spark, odd_docs):
     random.seed(4)
     plain, bad = ["the", "house", "garden", "river", "stone", "walks", "green"], ["grumblefoot", "grumblenose", "snarkhead"]  # invented insults
