@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import pickle
+import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -46,15 +47,26 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-@lru_cache(1)
+#: The latest model of a Python worker, by the digest of its packed form.
+_loaded: dict[bytes, Any] = {}
+
+
 def load_model(packed: bytes) -> Any:
-    """A model packed by :func:`pack_model`; a Python worker keeps the latest one only."""
-    return pickle.loads(packed)
+    """A model packed by :func:`pack_model`; a Python worker keeps the latest one only, and drops it before it loads another."""
+    key = hashlib.sha256(packed).digest()
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = unpack_model(packed)
+    return _loaded[key]
 
 
 def pack_model(model: Any) -> bytes:
     """A fitted model of bounded size as bytes, to travel inside a column function."""
-    return pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL)
+    return zlib.compress(pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL), 1)
+
+
+def unpack_model(packed: bytes) -> Any:
+    return pickle.loads(zlib.decompress(packed))
 
 
 def text_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

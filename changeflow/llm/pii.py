@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import documents, load_model, pack_model, sampled, text_parts, whole_text
+from changeflow.llm.common import documents, load_model, pack_model, sampled, text_parts, unpack_model, whole_text
 
 KINDS = ["email", "ip", "card", "phone"]
 NONE = len(KINDS)
@@ -234,7 +234,7 @@ def fit(docs: DataFrame, training: int = TRAINING) -> SkipChainField:
             yield pa.array([pack_model(tuple(g._replace(places=[(0, 0)] * len(g.places)))) if g.places else None for g in found], pa.binary())
 
     rows = usable.where(sampled(F.col("doc_id"), usable.count(), training)).select(graphs("text").alias("g")).where("g is not null").collect()
-    return SkipChainField.fit([Graph(*load_model.__wrapped__(bytes(r["g"]))) for r in rows])
+    return SkipChainField.fit([Graph(*unpack_model(bytes(r["g"]))) for r in rows])
 
 
 def _written(spans: list[Span]) -> str:
