@@ -11,7 +11,8 @@ spelling.
 The tree grows with the learned texts.  It is therefore never held in one place: windows
 (a context and its next byte) are counted and scored as tables.  Texts are gathered into
 chunks, which send and get back each distinct word and window once.  Windows travel
-packed, dealt by a hash into parts of about the same size.
+packed, dealt into parts by the last bytes of their contexts.  All contexts that end alike
+then lie in one part, which grows its branches of the tree by itself.
 """
 
 from __future__ import annotations
@@ -19,35 +20,38 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.common import documents, fold, whole_text
 from changeflow.session import work_dir
 
 DEPTH = 6
+#: Contexts that share their last so many bytes are in one part; contexts up to this length are tables of their own.
+ENDING = 3
 #: Least divergence of a context from the shorter one, in bits over all its bytes.
 DIVERGENCE = 16.0
 #: Bytes of text gathered into one chunk.
 CHUNK = 12 << 20
+#: Windows are made for about this many bytes of a chunk at a time.
+SLICE = 1 << 20
 #: Windows are dealt into one part for so many bytes of text, and into so many parts at least.
 PART = 32 << 20
 LEAST_PARTS = 64
 #: A stored chunk is written and read by itself, however many of them one task makes.
 ONE_ROW_GROUPS = ("parquet.block.row.count.limit", 1)
+#: Spreads the endings of contexts over the parts.
+SPREAD = 2_654_435_761
 END_TOKEN = b"\n"
-#: Word counts packed at once, before they go back to their chunks.
-PACK_ROWS = 1 << 20
-#: One word's place in its chunk and its learned count.
-WORD_VALUE = np.dtype([("place", "<i4"), ("seen", "<i8")])
 
 _CHUNKS = (
-    "chunk long, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words array<binary>, "
-    "learned array<bigint>, word binary, windows array<binary>, times array<binary>")
+    "chunk long, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words array<array<binary>>, "
+    "learned array<binary>, word binary, windows array<binary>, times array<binary>")
 
 
 def _to_planes(numbers: np.ndarray) -> bytes:
@@ -70,16 +74,34 @@ def _windows(text: bytes, starts: np.ndarray) -> np.ndarray:
     return windows
 
 
+def _sliced(text: bytes, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few texts of a chunk at a time: which, where each starts among their bytes, and their windows."""
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + 1, SLICE)))
+    for a, b in zip(cuts, [*cuts[1:], len(starts)]):
+        own = starts[a:b] - starts[a]
+        yield slice(a, b), own, _windows(text[starts[a] : starts[b] if b < len(starts) else len(text)], own)
+
+
 def _dealt(windows: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that puts sorted windows into their parts, and where each next part starts."""
-    mixed = (windows * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(32)
-    part = (mixed % np.uint64(parts)).astype(np.int32)
+    part = (((windows >> 8 & _kept(ENDING - 1)) * SPREAD >> 16) % parts).astype(np.int32)
     return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1]
 
 
+def _part(window: Column, parts: int) -> Column:
+    """The part into which :func:`_dealt` puts a window."""
+    ending = F.shiftright(window, 8).bitwiseAND(F.lit(_kept(ENDING - 1)))
+    return (F.shiftright(ending * F.lit(SPREAD), 16) % F.lit(parts)).cast("int")
+
+
+def _kept(length: int) -> int:
+    """The bits of a window that a context of this length and the next byte take."""
+    return (1 << 8 * (length + 1)) - 1
+
+
 def _chunk_rows(parts: int):
     """Gather texts into chunks: their tokens as places in a list of distinct words, and
-    the distinct windows by part, with how often learned texts have them."""
+    these words and the distinct windows by part, with how often learned texts have them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -89,23 +111,35 @@ def _chunk_rows(parts: int):
 
         def flush() -> pa.RecordBatch:
             words = [w if w == END_TOKEN else w + b" " for w in index]
-            word, out = np.concatenate(said), np.array(held)
-            learned = np.bincount(word, np.repeat(~out, lengths), len(words)).astype(np.int64)
-            text, starts = _running_text(pa.array(words, pa.binary()), word, np.array(lengths))
-            marked = _windows(text, starts)
-            marked <<= 1
-            marked |= np.repeat(out, np.diff(starts, append=len(text)))
-            marked.sort()
-            first = np.flatnonzero(np.diff(marked, prepend=-1))
-            marked, times = marked[first], np.diff(first, append=len(marked))
-            first = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
-            windows, times = marked[first] >> 1, np.add.reduceat(np.where(marked & 1, 0, times), first).astype("<i4")
+            part = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
+            order = np.argsort(part, kind="stable")
+            places = np.empty(len(words), np.int32)
+            places[order] = np.arange(len(words))
+            word, out = places[np.concatenate(said)], np.array(held)
+            ends = np.cumsum(np.bincount(part, minlength=parts))
+            learned = np.split(np.bincount(word, np.repeat(~out, lengths), len(words)).astype("<i8"), ends[:-1])
+            spelled = pa.array(words, pa.binary()).take(pa.array(order))
+            text, starts = _running_text(spelled, word, np.array(lengths))
+            found = []
+            for texts, own, marked in _sliced(text, starts):
+                marked <<= 1
+                marked |= np.repeat(out[texts], np.diff(own, append=len(marked)))
+                marked.sort()
+                first = np.flatnonzero(np.diff(marked, prepend=-1))
+                times = np.diff(first, append=len(marked))
+                marked = marked[first]
+                found.append((marked >> 1, np.where(marked & 1, 0, times)))
+            windows, times = _summed(*map(np.concatenate, zip(*found)))
+            times = times.astype("<i4")
             order, cuts = _dealt(windows, parts)
             packed = [[_to_planes(x) for x in np.split(column[order], cuts)] for column in (windows, times)]
-            columns = [[next(numbers)], [ids], [held], [lengths], [words], [learned], [_to_planes(word)], *([x] for x in packed)]
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())]
-            names = ["chunk", "doc_ids", "held_out", "n_tokens", "words", "learned", "word", "windows", "times"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], names)
+            by_part = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), spelled)
+            return pa.RecordBatch.from_pydict({
+                "chunk": pa.array([next(numbers)]), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "held_out": pa.array([held]), "n_tokens": pa.array([lengths]),
+                "words": pa.ListArray.from_arrays(pa.array([0, parts], pa.int32()), by_part),
+                "learned": pa.array([[_to_planes(x) for x in learned]]), "word": pa.array([_to_planes(word)]),
+                "windows": pa.array([packed[0]]), "times": pa.array([packed[1]])})
 
         for batch in batches:
             for doc_id, text, out in zip(*(batch.column(k) for k in range(3))):
@@ -133,79 +167,109 @@ def _running_text(words: pa.Array, word: np.ndarray, lengths: np.ndarray) -> tup
     return spelled.buffers()[2].to_pybytes()[: ends[-1]], ends[np.cumsum(lengths) - lengths]
 
 
-def _summed_windows(key: tuple, table: pa.Table) -> pa.Table:
-    """Distinct windows of one part with their counts over all chunks."""
-    windows, times = (
-        np.concatenate([_from_planes(x, kind) for x in table[name].to_pylist()]) for name, kind in (("windows", "<i8"), ("times", "<i4")))
+def _summed(windows: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows in order, with their counts added up."""
     order = np.argsort(windows)
     windows = windows[order]
     first = np.flatnonzero(np.diff(windows, prepend=-1))
-    n = np.add.reduceat(times[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-    return pa.table({"part": pa.array(np.full(len(first), key[0].as_py(), np.int32)), "window": windows[first], "n": n})
+    return windows[first], np.add.reduceat(times[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
 
 
-def _found_scores(packed: pa.Table, scores: pa.Table) -> pa.Table:
-    """Scores of one part's windows for every chunk, in the order of the chunk's windows."""
-    known, score = scores["window"].to_numpy(), scores["score"].to_numpy()
-    order = np.argsort(known)
-    known, score = known[order], score[order]
-    found = [_to_planes(score[np.searchsorted(known, _from_planes(x, "<i8"))]) for x in packed["windows"].to_pylist()]
-    return pa.table({"chunk": packed["chunk"], "part": packed["part"], "packed": pa.array(found, pa.binary())})
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed windows cut to ``ENDING`` bytes of context, with their counts."""
+    for batch in batches:
+        for windows, times in zip(*(batch.column(name).to_pylist() for name in ("windows", "times"))):
+            window, n = _summed(_from_planes(windows, "<i8") & _kept(ENDING), _from_planes(times, "<i4"))
+            yield pa.RecordBatch.from_pydict({"window": window, "n": n})
 
 
-def _packed_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows ``chunk, place, seen`` into few rows ``chunk, part, packed``, of part -1."""
-    held: list[pa.RecordBatch] = []
+def _found_scores(packed: pa.Table, short: pa.Table) -> pa.Table:
+    """Scores of one part's windows for every chunk, in the order of the chunk's windows."""
+    windows, times = ([_from_planes(x, kind) for x in packed[name].to_pylist()] for name, kind in (("windows", "<i8"), ("times", "<i4")))
+    known, n = _summed(np.concatenate(windows), np.concatenate(times))
+    score = _long_contexts(known, n, short) if len(known) else np.zeros(0, np.float32)
+    found = [_to_planes(score[np.searchsorted(known, x)]) for x in windows]
+    return pa.table({"chunk": packed["chunk"], "part": packed["part"], "packed": pa.array(found, pa.binary())})
 
-    def flush() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).sort_by("chunk")
-        values = np.empty(len(table), WORD_VALUE)
-        for name in WORD_VALUE.names:
-            values[name] = table[name].to_numpy()
-        chunks, starts = np.unique(table["chunk"].to_numpy(), return_index=True)
-        packed = [part.tobytes() for part in np.split(values, starts[1:])]
-        part = pa.array(np.full(len(chunks), -1, np.int32))
-        return pa.RecordBatch.from_arrays([pa.array(chunks), part, pa.array(packed, pa.binary())], ["chunk", "part", "packed"])
 
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= PACK_ROWS:
-            yield flush()
-            held.clear()
-    if sum(b.num_rows for b in held):
-        yield flush()
+def _found_words(table: pa.Table) -> pa.Table:
+    """For every chunk, how often learned texts have its words of one part; once, the part's learned tokens and distinct words."""
+    words = table["words"].combine_chunks()
+    place = words.flatten().dictionary_encode().indices.to_numpy()
+    learned = np.concatenate([_from_planes(x, "<i8") for x in table["learned"].to_pylist()])
+    seen = np.zeros(place.max(initial=-1) + 1, np.int64)
+    np.add.at(seen, place, learned)
+    ends = np.cumsum(words.value_lengths().to_numpy())
+    once = np.arange(len(table)) == 0
+    return pa.table({
+        "chunk": table["chunk"], "part": table["part"], "packed": pa.array([_to_planes(x) for x in np.split(seen[place], ends[:-1])]),
+        "tokens": once * learned.sum(), "kinds": once * np.count_nonzero(seen)})
 
 
-def score_windows(windows: DataFrame) -> DataFrame:
-    """Grow the tree from ``windows`` and score them in it.
-
-    Takes distinct rows ``window, n``: a context and its next byte as one number, and how
-    often learned texts have it, which may be never.  Adds ``score``, the log10
-    probability of the byte in the longest kept context.
-    """
+def _short_contexts(windows: DataFrame) -> DataFrame:
+    """Windows of ``ENDING`` bytes of context, with the probability ``p`` and the plain ``share`` of their next byte."""
     levels, folder = [windows], work_dir(windows.sparkSession, "levels")
-    for length in range(DEPTH - 1, -1, -1):  # each length is summed from the next longer one
-        kept = F.col("window").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
+    for length in range(ENDING, -1, -1):  # each length is summed from the next longer one
+        kept = F.col("window").bitwiseAND(F.lit(_kept(length)))
         level = levels[-1].select(kept.alias("window"), "n").groupBy("window").agg(F.sum("n").alias("n"))
         level.write.parquet(f"{folder}/{length}")
         levels.append(windows.sparkSession.read.parquet(f"{folder}/{length}"))
     own, n = Window.partitionBy("context"), F.col("n")
     shorter = None
-    for length, level in enumerate(reversed(levels)):
+    for length, level in enumerate(reversed(levels[1:])):
         if shorter is None:
             level = level.withColumn("p0", F.lit(1 / 256))
         else:
-            tail = F.col("window").bitwiseAND(F.lit((1 << 8 * length) - 1))
-            level = level.withColumn("tail", tail).join(shorter, "tail").drop("tail")
+            level = level.withColumn("tail", F.col("window").bitwiseAND(F.lit(_kept(length - 1)))).join(shorter, "tail").drop("tail")
         level = level.withColumn("context", F.shiftright("window", 8)).withColumn("all", F.sum("n").over(own))
         room = F.greatest(F.count_if(n > 0).over(own), F.lit(1))  # more successors, more room for new ones
         smooth = (n + room * F.col("p0")) / (F.col("all") + room)
         if shorter is not None:
             gain = F.sum(F.when(n > 0, n * F.log2(n / F.col("all") / F.col("share0")))).over(own)
             smooth = F.when(gain >= DIVERGENCE, smooth).otherwise(F.col("p0"))
-        level = level.withColumn("p", smooth)
-        shorter = level.select(F.col("window").alias("tail"), F.col("p").alias("p0"), (n / F.greatest("all", F.lit(1))).alias("share0"))
-    return level.select(*windows.columns, F.log10("p").cast("float").alias("score"))
+        level = level.withColumn("p", smooth).withColumn("share", n / F.greatest("all", F.lit(1)))
+        shorter = level.select(F.col("window").alias("tail"), F.col("p").alias("p0"), F.col("share").alias("share0"))
+    return level.select("window", "p", "share")
+
+
+def _long_contexts(window: np.ndarray, n: np.ndarray, short: pa.Table) -> np.ndarray:
+    """Scores of one part's windows, which are in order, by the rule of :func:`_short_contexts` for each further byte of context."""
+    levels = [(window, n)]
+    tails = []  # where the rows of a level find their next shorter context
+    for length in range(DEPTH - 1, ENDING - 1, -1):
+        window, tail = np.unique(levels[-1][0] & _kept(length), return_inverse=True)
+        levels.append((window, np.bincount(tail, levels[-1][1])))
+        tails.append(tail)
+    order = np.argsort(short["window"].to_numpy())
+    p, share = short["p"].to_numpy()[order], short["share"].to_numpy()[order]
+    for (window, n), tail in zip(levels[-2::-1], tails[::-1]):
+        p, share = p[tail], share[tail]
+        first = np.flatnonzero(np.diff(window >> 8, prepend=-1))
+        own = np.repeat(np.arange(len(first)), np.diff(first, append=len(window)))
+        seen = n > 0
+        room = np.maximum(np.add.reduceat(seen.astype(np.int64), first), 1)[own]
+        total = np.add.reduceat(n, first)[own]
+        gain = np.zeros(len(n))
+        gain[seen] = n[seen] * np.log2(n[seen] / total[seen] / share[seen])
+        p = np.where(np.add.reduceat(gain, first)[own] >= DIVERGENCE, (n + room * p) / (total + room), p)
+        share = n / np.maximum(total, 1)
+    return np.log10(p).astype(np.float32)
+
+
+def score_windows(windows: DataFrame, parts: int = LEAST_PARTS) -> DataFrame:
+    """Grow the tree from ``windows`` and score them in it.
+
+    Takes distinct rows ``window, n``: a context and its next byte as one number, and how
+    often learned texts have it, which may be never.  Returns ``window, score``, the log10
+    probability of the byte in the longest kept context.
+    """
+
+    def scored(rows: pa.Table, short: pa.Table) -> pa.Table:
+        window, n = _summed(rows["window"].to_numpy(), rows["n"].to_numpy())
+        return pa.table({"window": window, "score": _long_contexts(window, n, short)})
+
+    by_part = lambda rows: rows.withColumn("part", _part(F.col("window"), parts)).groupBy("part")
+    return by_part(windows.select("window", "n")).cogroup(by_part(_short_contexts(windows))).applyInArrow(scored, "window long, score float")
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -226,39 +290,35 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     chunks = spark.read.parquet(f"{folder}/chunks")
 
     packed = chunks.select("chunk", F.posexplode(F.arrays_zip("windows", "times")).alias("part", "w")).select("chunk", "part", "w.windows", "w.times")
-    packed.groupBy("part").applyInArrow(_summed_windows, "part int, window long, n long").write.parquet(f"{folder}/windows")
-    score_windows(spark.read.parquet(f"{folder}/windows")).select("part", "window", "score").write.parquet(f"{folder}/scores")
-    scores = packed.select("chunk", "part", "windows").groupBy("part").cogroup(
-        spark.read.parquet(f"{folder}/scores").groupBy("part")).applyInArrow(_found_scores, "chunk long, part int, packed binary")
-
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "learned")).alias("place", "w")).select(
-        "chunk", "place", F.col("w.words").alias("word"), F.col("w.learned").alias("learned"))
-    listed.groupBy("word").agg(F.sum("learned").alias("seen")).write.parquet(f"{folder}/vocabulary")
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
+    short = _short_contexts(packed.select("windows", "times").mapInArrow(_shortened, "window long, n long"))
+    scores = packed.groupBy("part").cogroup(short.withColumn("part", _part(F.col("window"), parts)).groupBy("part")).applyInArrow(
+        _found_scores, "chunk long, part int, packed binary")
+
+    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "learned")).alias("part", "w")).select("chunk", "part", "w.words", "w.learned")
+    listed.groupBy("part").applyInArrow(_found_words, "chunk long, part int, packed binary, tokens long, kinds long").write.parquet(f"{folder}/seen")
+    known = spark.read.parquet(f"{folder}/seen")
+    tokens, kinds = known.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "kinds"))).first()
     room = np.log10(tokens + kinds + 1)
-    counts = listed.join(vocabulary, "word").select("chunk", "place", "seen").mapInArrow(_packed_values, "chunk long, part int, packed binary")
+    counts = known.select("chunk", (F.col("part") - F.lit(parts)).cast("int").alias("part"), "packed")  # below those of the windows
 
     def summed(chunk: pa.Table, values: pa.Table) -> pa.Table:
         values = values.sort_by("part")
         of_words = values["part"].to_numpy() < 0
-        word_values = np.frombuffer(b"".join(values.filter(pa.array(of_words))["packed"].to_pylist()), WORD_VALUE)
-        seen = np.empty(len(word_values), np.int64)
-        seen[word_values["place"]] = word_values["seen"]
+        seen = np.concatenate([_from_planes(x, "<i8") for x in values.filter(pa.array(of_words))["packed"].to_pylist()])
         row = chunk.combine_chunks().to_batches()[0]
         ids, held, lengths, words = (row.column(name)[0].values for name in ("doc_ids", "held_out", "n_tokens", "words"))
         word = _from_planes(row.column("word")[0].as_py(), "<i4")
-        text, starts = _running_text(words, word, lengths.to_numpy())
-        found = pa.array(_windows(text, starts)).dictionary_encode()
-        order = np.argsort(found.dictionary.to_numpy())
-        order = order[_dealt(found.dictionary.to_numpy()[order], parts)[0]]
-        score = np.empty(len(order))
-        score[order] = np.concatenate([_from_planes(x, "<f4") for x in values.filter(pa.array(~of_words))["packed"].to_pylist()])
+        text, starts = _running_text(words.flatten(), word, lengths.to_numpy())
+        found = [(own, pa.array(windows).dictionary_encode()) for _, own, windows in _sliced(text, starts)]
+        known = np.unique(np.concatenate([x.dictionary.to_numpy() for _, x in found]))
+        score = np.empty(len(known))
+        score[_dealt(known, parts)[0]] = np.concatenate([_from_planes(x, "<f4") for x in values.filter(pa.array(~of_words))["packed"].to_pylist()])
+        scores = [np.add.reduceat(score[np.searchsorted(known, x.dictionary.to_numpy())][x.indices.to_numpy()], own) for own, x in found]
         doc = np.repeat(np.arange(len(ids)), lengths.to_numpy())
         total = lambda value: pa.array(np.bincount(doc, value[word], len(ids)))
         return pa.table({
             "doc_id": ids, "held_out": held, "n_tokens": lengths, "n_known": total(seen > 0).cast(pa.int64()),
-            "base_score": total(np.log10(seen + 1.0) - room), "score": np.add.reduceat(score[found.indices.to_numpy()], starts)})
+            "base_score": total(np.log10(seen + 1.0) - room), "score": np.concatenate(scores)})
 
     matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "words", "word")
     done = matrix.groupBy("chunk").cogroup(counts.union(scores).groupBy("chunk")).applyInArrow(

@@ -1,6 +1,6 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -52,6 +52,58 @@ def test_every_diverging_context_is_kept(spark):
     assert scored.agg(F.min("score")).first()[0] > math.log10(0.9)
 
 
+def tree_scores(learned):
+    """Scores of windows by the definition, one context after the other."""
+    levels = []
+    for length in range(suffix_tree.DEPTH + 1):
+        level = defaultdict(Counter)
+        for w, n in learned.items():
+            w &= (1 << 8 * (length + 1)) - 1
+            level[w >> 8][w & 255] += n
+        levels.append(level)
+
+    def score(w):
+        p = 1 / 256
+        for length, level in enumerate(levels):
+            following = level[(w & ((1 << 8 * (length + 1)) - 1)) >> 8]
+            total, room = sum(following.values()), max(sum(n > 0 for n in following.values()), 1)
+            if length:
+                shorter = levels[length - 1][(w & ((1 << 8 * length) - 1)) >> 8]
+                share = lambda b: shorter[b] / sum(shorter.values())
+                if sum(n * math.log2(n / total / share(b)) for b, n in following.items() if n) < suffix_tree.DIVERGENCE:
+                    continue
+            p = (following[w & 255] + room * p) / (total + room)
+        return math.log10(p)
+
+    return {w: score(w) for w in learned}
+
+
+def test_scores_equal_a_tree_grown_in_one_place(spark):
+    random.seed(6)
+    text = " ".join(random.choices(["there", "then", "other", "hen", "her", "é", "tether"], [9, 7, 5, 3, 2, 2, 1], k=900)).encode()
+    learned = Counter(window(text[max(k - 6, 0) : k], text[k : k + 1]) for k in range(len(text)))
+    learned.update({window(b"unseen"[:k], b"t"): 0 for k in range(7)})
+    rows = suffix_tree.score_windows(spark.createDataFrame(list(learned.items()), "window long, n long")).collect()
+    wanted = tree_scores(learned)
+    assert len(rows) == len(wanted) and all(math.isclose(r.score, wanted[r.window], rel_tol=1e-5) for r in rows)
+
+
+def test_long_contexts_are_not_stored_by_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "work_dir", lambda _, name: str(tmp_path / name))
+    rows = spark.range(50_000).selectExpr("id * 4294967296 + 1633771873 AS window", "1L AS n")  # all end in "aaaa"
+    assert suffix_tree.score_windows(rows).count() == 50_000
+    assert sum(pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "levels").glob("*/*.parquet")) < 100
+
+
+def test_windows_of_a_chunk_are_made_a_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SLICE", 50)
+    lengths = [1, 30, 200, 1, 49, 50, 7]
+    text, starts = bytes(k % 251 for k in range(sum(lengths))), np.cumsum([0, *lengths[:-1]])
+    found = list(suffix_tree._sliced(text, starts))
+    assert len(found) > 2
+    assert np.array_equal(np.concatenate([windows for *_, windows in found]), suffix_tree._windows(text, starts))
+
+
 def test_word_order_and_spelling_count(spark):
     said = "the old cat sat on the warm mat while it rained"
     texts = [said] * 60 + [" ".join(reversed(said.split())), said, said.replace("warm", "warmed"), said.replace("warm", "wqxzkj")]
