@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from changeflow.llm.common import documents, text_parts, whole_text
+from changeflow.llm.common import documents, load_model, text_parts, whole_text
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -218,11 +218,6 @@ class ByteBpe:
         return np.cumsum(lengths) - lengths
 
 
-@lru_cache(1)
-def _encoder(rank_lines: bytes) -> ByteBpe:
-    return ByteBpe(rank_lines)
-
-
 def read_ranks(folder: str | None = None) -> bytes:
     """The rank table of a tokenizer folder, by default the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
@@ -234,7 +229,7 @@ def decode_column(ids: Column, rank_lines: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _encoder(rank_lines)
+        coder = load_model(rank_lines, ByteBpe)
         for lists in batches:
             yield pa.array([coder.decode(x or []) for x in lists.to_pylist()], pa.binary())
 
@@ -249,7 +244,7 @@ def digest_column(text: Column, rank_lines: bytes) -> Column:
 
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _encoder(rank_lines)
+        coder = load_model(rank_lines, ByteBpe)
         for texts in text_parts(batches):
             rows = []
             for ids in coder.encode([x or "" for x in texts.to_pylist()]):
@@ -284,7 +279,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     kind = pa.list_(pa.int32())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _encoder(rank_lines)
+        coder = load_model(rank_lines, ByteBpe)
         for batch in batches:
             for part in _parts(batch):
                 ids = list(coder.encode(part.column(len(kept)).to_pylist()))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -51,15 +52,23 @@ def lower_ascii(text: Column) -> Column:
 _loaded: dict[bytes, Any] = {}
 
 
-def load_model(packed: bytes) -> Any:
-    """A model packed by :func:`pack_model`; a Python worker keeps the latest one only, and drops it before it loads another."""
+def load_model(packed: bytes, unpack: Callable[[bytes], Any] | None = None) -> Any:
+    """A model packed by :func:`pack_model`, or in a form of its own that ``unpack`` reads.
+
+    A Python worker keeps the latest one only, and drops it before it loads another.
+    """
     key = hashlib.sha256(packed).digest()
     if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = unpack_model(packed)
+        drop_model()
+        _loaded[key] = (unpack or unpack_model)(packed)
     return _loaded[key]
 
 
+def drop_model() -> None:
+    """Free the model that an earlier job has left in this Python worker."""
+    _loaded.clear()
+
+
 def pack_model(model: Any) -> bytes:
     """A fitted model of bounded size as bytes, to travel inside a column function."""
     return zlib.compress(pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL), 1)
@@ -69,6 +78,21 @@ def unpack_model(packed: bytes) -> Any:
     return pickle.loads(zlib.decompress(packed))
 
 
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand Python about ``PART_BYTES`` of rows at a time, where they would wait for 10,000 texts of any length."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(PART_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def text_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Batches of texts cut where about ``PART_BYTES`` are full, to bound a worker's memory."""
     for texts in batches:

@@ -233,8 +233,9 @@ def fit(docs: DataFrame, training: int = TRAINING) -> SkipChainField:
             found = (graph(x, usual_spans(x)) for x in texts.to_pylist())
             yield pa.array([pack_model(tuple(g._replace(places=[(0, 0)] * len(g.places)))) if g.places else None for g in found], pa.binary())
 
-    rows = usable.where(sampled(F.col("doc_id"), usable.count(), training)).select(graphs("text").alias("g")).where("g is not null").collect()
-    return SkipChainField.fit([Graph(*unpack_model(bytes(r["g"]))) for r in rows])
+    # Texts without mentions are left out here: a filter on the column would make every graph twice, in a second Python worker.
+    rows = usable.where(sampled(F.col("doc_id"), usable.count(), training)).select(graphs("text").alias("g")).collect()
+    return SkipChainField.fit([Graph(*unpack_model(bytes(r["g"]))) for r in rows if r["g"] is not None])
 
 
 def _written(spans: list[Span]) -> str:

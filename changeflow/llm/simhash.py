@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import documents
+from changeflow.llm.common import documents, drop_model, short_batches
 from changeflow.llm.components import components
 
 BITS = 64
@@ -54,6 +54,7 @@ def fingerprint_column(text: Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        drop_model()
         for texts in batches:
             yield pa.array([fingerprint(x.as_py(), shingle) for x in texts], pa.int64())
 
@@ -158,7 +159,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     Other columns are ignored.  Equal fingerprints are merged before candidates are
     sought, so a large group of copies costs one row.
     """
-    marked = docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")).checkpoint()
+    with short_batches(docs.sparkSession):
+        marked = docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")).checkpoint()
     groups = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     reach = components(links(groups.select("fp"), max_distance)).withColumnRenamed("node", "fp")
     reach = groups.join(reach, "fp").select("fp", "component", "first_id")

@@ -57,3 +57,12 @@ def test_redaction_and_odd_rows(spark, odd_docs):
     masked = docs.select(pii.redact_column(docs.text, field)).first()[0]
     assert "[EMAIL]" in masked and "[IP]" in masked and "[CARD]" in masked and "[PHONE]" in masked and "555-2485 today" not in masked
     assert pii.fit(odd_docs.limit(0)).spans(TEXT)[0]
+
+
+def test_learning_looks_at_each_text_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, TEXT), (2, "version 3")], "doc_id long, text string")
+    plans = []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or collect(rows))
+    pii.fit(docs)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
