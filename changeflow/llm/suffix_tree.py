@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from typing import Any
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.common import documents, fold, whole_text
+from changeflow.llm.common import documents, fold, short_batches, whole_text
 from changeflow.session import work_dir
 
 DEPTH = 6
@@ -43,23 +44,44 @@ SLICE = 1 << 20
 #: Windows are dealt into one part for so many bytes of text, and into so many parts at least.
 PART = 32 << 20
 LEAST_PARTS = 64
-#: A stored chunk is written and read by itself, however many of them one task makes.
+#: The parts of a chunk are stored in so many rows, to bound what a task holds of it.
+SECTIONS = 8
+#: A stored row is written and read by itself, however many of them one task makes.
 ONE_ROW_GROUPS = ("parquet.block.row.count.limit", 1)
+#: Shuffles compress too, but find repeats only; most of what is packed here has uneven bytes instead.
+PACKING = pa.Codec("zstd", 1)
 #: Spreads the endings of contexts over the parts.
 SPREAD = 2_654_435_761
 END_TOKEN = b"\n"
 
-_CHUNKS = (
-    "chunk long, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words array<array<binary>>, "
-    "learned array<binary>, word binary, windows array<binary>, times array<binary>")
+#: A chunk is a row about its texts, of part -1, and rows with the words and windows of some parts, from ``part`` on.
+_CHUNKS = {
+    "chunk": ("long", pa.int64()), "part": ("int", pa.int32()), "doc_ids": ("array<bigint>", pa.list_(pa.int64())),
+    "held_out": ("array<boolean>", pa.list_(pa.bool_())), "n_tokens": ("array<bigint>", pa.list_(pa.int64())),
+    "word": ("binary", pa.binary()), "words": ("array<array<binary>>", pa.list_(pa.list_(pa.binary()))),
+    "learned": ("array<binary>", pa.list_(pa.binary())), "windows": ("array<binary>", pa.list_(pa.binary())),
+    "times": ("array<binary>", pa.list_(pa.binary()))}
+
+
+def _chunk_row(**values: Any) -> pa.RecordBatch:
+    """A row of a chunk; columns that are not given are null."""
+    return pa.RecordBatch.from_pydict({name: pa.array([values.get(name)], kind) for name, (_, kind) in _CHUNKS.items()})
+
+
+def _by_part(chunks: DataFrame, *columns: str) -> DataFrame:
+    """A row ``chunk, part`` and these columns for every part of every chunk."""
+    listed = chunks.where("part >= 0").select("chunk", "part", F.posexplode(F.arrays_zip(*columns)).alias("k", "w"))
+    return listed.select("chunk", (F.col("part") + F.col("k")).alias("part"), *(f"w.{name}" for name in columns))
 
 
 def _to_planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all lowest bytes, then all second bytes and so on, which compresses well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers as all lowest bytes, then all second bytes and so on, compressed, after their size in bytes."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + PACKING.compress(planes, asbytes=True)
 
 
-def _from_planes(raw: bytes, kind: str) -> np.ndarray:
+def _from_planes(packed: bytes, kind: str) -> np.ndarray:
+    raw = PACKING.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"))
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
@@ -84,7 +106,12 @@ def _sliced(text: bytes, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray
 
 def _dealt(windows: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that puts sorted windows into their parts, and where each next part starts."""
-    part = (((windows >> 8 & _kept(ENDING - 1)) * SPREAD >> 16) % parts).astype(np.int32)
+    part = windows >> 8
+    part &= _kept(ENDING - 1)
+    part *= SPREAD
+    part >>= 16
+    part %= parts
+    part = part.astype(np.min_scalar_type(parts))
     return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1]
 
 
@@ -101,7 +128,9 @@ def _kept(length: int) -> int:
 
 def _chunk_rows(parts: int):
     """Gather texts into chunks: their tokens as places in a list of distinct words, and
-    these words and the distinct windows by part, with how often learned texts have them."""
+    these words and the distinct windows by part, with how often learned texts have them.
+
+    Words and windows leave some parts at a time, so that no row holds all of them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -109,37 +138,41 @@ def _chunk_rows(parts: int):
         index: dict[bytes, int] = defaultdict(count().__next__)
         said: list[np.ndarray] = []  # per text: the places of its tokens
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
+            chunk, out = next(numbers), np.array(held)
             words = [w if w == END_TOKEN else w + b" " for w in index]
+            index.clear()
             part = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
             order = np.argsort(part, kind="stable")
             places = np.empty(len(words), np.int32)
             places[order] = np.arange(len(words))
-            word, out = places[np.concatenate(said)], np.array(held)
+            word = places[np.concatenate(said)]
+            said.clear()
             ends = np.cumsum(np.bincount(part, minlength=parts))
             learned = np.split(np.bincount(word, np.repeat(~out, lengths), len(words)).astype("<i8"), ends[:-1])
             spelled = pa.array(words, pa.binary()).take(pa.array(order))
+            del words
+            yield _chunk_row(chunk=chunk, part=-1, doc_ids=ids, held_out=held, n_tokens=lengths, word=_to_planes(word))
             text, starts = _running_text(spelled, word, np.array(lengths))
-            found = []
+            found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(parts)]
             for texts, own, marked in _sliced(text, starts):
                 marked <<= 1
                 marked |= np.repeat(out[texts], np.diff(own, append=len(marked)))
                 marked.sort()
                 first = np.flatnonzero(np.diff(marked, prepend=-1))
-                times = np.diff(first, append=len(marked))
+                times = np.diff(first, append=len(marked)).astype("<i4")
                 marked = marked[first]
-                found.append((marked >> 1, np.where(marked & 1, 0, times)))
-            windows, times = _summed(*map(np.concatenate, zip(*found)))
-            times = times.astype("<i4")
-            order, cuts = _dealt(windows, parts)
-            packed = [[_to_planes(x) for x in np.split(column[order], cuts)] for column in (windows, times)]
-            by_part = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), spelled)
-            return pa.RecordBatch.from_pydict({
-                "chunk": pa.array([next(numbers)]), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                "held_out": pa.array([held]), "n_tokens": pa.array([lengths]),
-                "words": pa.ListArray.from_arrays(pa.array([0, parts], pa.int32()), by_part),
-                "learned": pa.array([[_to_planes(x) for x in learned]]), "word": pa.array([_to_planes(word)]),
-                "windows": pa.array([packed[0]]), "times": pa.array([packed[1]])})
+                times[marked & 1 == 1] = 0
+                marked >>= 1
+                order, cuts = _dealt(marked, parts)
+                for some, *both in zip(found, np.split(marked[order], cuts), np.split(times[order], cuts)):
+                    some.append(both)
+            for some in np.array_split(np.arange(parts), SECTIONS):
+                summed = [_summed(*map(np.concatenate, zip(*found[k]))) for k in some]
+                listed = [spelled.slice(ends[k] - len(learned[k]), len(learned[k])).to_pylist() for k in some]
+                yield _chunk_row(
+                    chunk=chunk, part=some[0], words=listed, learned=[_to_planes(learned[k]) for k in some],
+                    windows=[_to_planes(x) for x, _ in summed], times=[_to_planes(n.astype("<i4")) for _, n in summed])
 
         for batch in batches:
             for doc_id, text, out in zip(*(batch.column(k) for k in range(3))):
@@ -151,11 +184,11 @@ def _chunk_rows(parts: int):
                 held.append(out.as_py())
                 size += len(raw) + 100
                 if size >= CHUNK:
-                    yield flush()
+                    yield from flush()
                     ids, held, lengths, said, size = [], [], [], [], 0
                     index = defaultdict(count().__next__)
         if said:
-            yield flush()
+            yield from flush()
 
     return rows
 
@@ -285,17 +318,19 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     folder = work_dir(spark, "words")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_PARTS, size // PART)
-    docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
-        _chunk_rows(parts), _CHUNKS).write.option(*ONE_ROW_GROUPS).parquet(f"{folder}/chunks")
+    texts = docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    columns = ", ".join(f"{name} {kind}" for name, (kind, _) in _CHUNKS.items())
+    with short_batches(spark):
+        texts.mapInArrow(_chunk_rows(parts), columns).write.option(*ONE_ROW_GROUPS).parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
 
-    packed = chunks.select("chunk", F.posexplode(F.arrays_zip("windows", "times")).alias("part", "w")).select("chunk", "part", "w.windows", "w.times")
+    packed = _by_part(chunks, "windows", "times")
     short = _short_contexts(packed.select("windows", "times").mapInArrow(_shortened, "window long, n long"))
     scores = packed.groupBy("part").cogroup(short.withColumn("part", _part(F.col("window"), parts)).groupBy("part")).applyInArrow(
         _found_scores, "chunk long, part int, packed binary")
 
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "learned")).alias("part", "w")).select("chunk", "part", "w.words", "w.learned")
-    listed.groupBy("part").applyInArrow(_found_words, "chunk long, part int, packed binary, tokens long, kinds long").write.parquet(f"{folder}/seen")
+    _by_part(chunks, "words", "learned").groupBy("part").applyInArrow(
+        _found_words, "chunk long, part int, packed binary, tokens long, kinds long").write.parquet(f"{folder}/seen")
     known = spark.read.parquet(f"{folder}/seen")
     tokens, kinds = known.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "kinds"))).first()
     room = np.log10(tokens + kinds + 1)
@@ -305,23 +340,27 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         values = values.sort_by("part")
         of_words = values["part"].to_numpy() < 0
         seen = np.concatenate([_from_planes(x, "<i8") for x in values.filter(pa.array(of_words))["packed"].to_pylist()])
-        row = chunk.combine_chunks().to_batches()[0]
-        ids, held, lengths, words = (row.column(name)[0].values for name in ("doc_ids", "held_out", "n_tokens", "words"))
-        word = _from_planes(row.column("word")[0].as_py(), "<i4")
-        text, starts = _running_text(words.flatten(), word, lengths.to_numpy())
+        chunk = chunk.sort_by("part")
+        ids, held, lengths = (chunk[name][0].values for name in ("doc_ids", "held_out", "n_tokens"))
+        word = _from_planes(chunk["word"][0].as_py(), "<i4")
+        text, starts = _running_text(chunk["words"].combine_chunks().flatten().flatten(), word, lengths.to_numpy())
         found = [(own, pa.array(windows).dictionary_encode()) for _, own, windows in _sliced(text, starts)]
-        known = np.unique(np.concatenate([x.dictionary.to_numpy() for _, x in found]))
-        score = np.empty(len(known))
+        known = np.concatenate([x.dictionary.to_numpy() for _, x in found])
+        known.sort()
+        known = known[np.append(True, known[1:] != known[:-1])]
+        score = np.empty(len(known), np.float32)
         score[_dealt(known, parts)[0]] = np.concatenate([_from_planes(x, "<f4") for x in values.filter(pa.array(~of_words))["packed"].to_pylist()])
-        scores = [np.add.reduceat(score[np.searchsorted(known, x.dictionary.to_numpy())][x.indices.to_numpy()], own) for own, x in found]
+        scores = [
+            np.add.reduceat(score[np.searchsorted(known, x.dictionary.to_numpy())].astype(float)[x.indices.to_numpy()], own)
+            for own, x in found]
         doc = np.repeat(np.arange(len(ids)), lengths.to_numpy())
         total = lambda value: pa.array(np.bincount(doc, value[word], len(ids)))
         return pa.table({
             "doc_id": ids, "held_out": held, "n_tokens": lengths, "n_known": total(seen > 0).cast(pa.int64()),
             "base_score": total(np.log10(seen + 1.0) - room), "score": np.concatenate(scores)})
 
-    matrix = chunks.select("chunk", "doc_ids", "held_out", "n_tokens", "words", "word")
-    done = matrix.groupBy("chunk").cogroup(counts.union(scores).groupBy("chunk")).applyInArrow(
+    rows = chunks.select("chunk", "part", "doc_ids", "held_out", "n_tokens", "word", "words")
+    done = rows.groupBy("chunk").cogroup(counts.union(scores).groupBy("chunk")).applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return done.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -131,3 +131,22 @@ def test_chunks_of_one_task_are_read_one_by_one(spark, tmp_path, monkeypatch):
     held = pq.ParquetFile(stored).metadata
     assert held.num_rows > 5
     assert all(held.row_group(k).num_rows == 1 for k in range(held.num_row_groups))
+
+
+def test_no_stored_row_holds_most_windows_of_a_chunk(spark):
+    rng = np.random.default_rng(3)
+    texts = [(k, bytes(rng.integers(97, 123, 2000).astype(np.uint8)).decode(), False) for k in range(20)]
+    columns = ", ".join(f"{name} {kind}" for name, (kind, _) in suffix_tree._CHUNKS.items())
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean").coalesce(1)
+    rows = docs.mapInArrow(suffix_tree._chunk_rows(64), columns).collect()
+    assert sum(len(r.windows or []) for r in rows) == 64
+    windows = [sum(len(suffix_tree._from_planes(x, "<i8")) for x in r.windows or []) for r in rows]
+    assert max(windows) < sum(windows) / 4
+
+
+def test_packed_numbers_take_less_room_where_their_bytes_are_uneven():
+    numbers = np.random.default_rng(4).geometric(0.3, 10_000).astype("<i8")
+    packed = suffix_tree._to_planes(numbers)
+    assert len(packed) < len(numbers) / 2
+    assert (suffix_tree._from_planes(packed, "<i8") == numbers).all()
+    assert len(suffix_tree._from_planes(suffix_tree._to_planes(numbers[:0]), "<i8")) == 0
