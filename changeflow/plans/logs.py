@@ -168,11 +168,14 @@ def log_ingest_quality(spark: SparkSession, base_dir: str, logs: Sequence[str] =
     repeats, late versions and current size, as 64-bit counts.
 
     The logs are parsed once and kept (memory, then disk) while the eight counts
-    are taken from them; the result, one row per log, is returned as a small table.
+    are taken from them.  Of the message text only its SHA-256 digest is kept, which
+    tells repeated messages as well as the text does.  The result, one row per log, is
+    returned as a small table.
     """
     from pyspark import StorageLevel
 
     msgs = read_logs(spark, base_dir, logs, VERSION_FIELDS, keep_value=True) \
+        .withColumn("digest", F.unhex(F.sha2("value", 256))).drop("value") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obj = F.col("is_object")
@@ -191,7 +194,7 @@ def log_ingest_quality(spark: SparkSession, base_dir: str, logs: Sequence[str] =
             n(obj & (op == "D")).alias("deletes"),
             n(has_both & (op.isNull() | ~op.isin("I", "U", "D"))).alias("odd_ops"),
         )
-        red = cdc.repeated_messages(msgs.where(obj)).groupBy("log").agg(F.count(F.lit(1)).alias("redelivered"))
+        red = cdc.repeated_messages(msgs.where(obj), text="digest").groupBy("log").agg(F.count(F.lit(1)).alias("redelivered"))
         late = cdc.late_arrivals(msgs).groupBy("log").agg(F.count(F.lit(1)).alias("late"))
         cur = cdc.current_state(msgs).groupBy("log").agg(F.count(F.lit(1)).alias("current"))
         out = base

@@ -141,6 +141,23 @@ def test_ingest_quality_adds_up(spark, odd_dir):
         assert r.current == cur
 
 
+def test_ingest_quality_counts_repeats_without_moving_texts(spark, tmp_path, monkeypatch):
+    moved, repeated = [], cdc.repeated_messages
+
+    def watched(df, **options):
+        moved.extend(df.columns)
+        return repeated(df, **options)
+
+    monkeypatch.setattr(cdc, "repeated_messages", watched)
+    # Made-up messages: copies, a text that differs in one blank, nulls, and text that is no object.
+    values = ['{"id":"1"}', '{"id":"1"}', '{"id": "1"}', '{"id":"1"}', None, None, "cut off", "cut off", '{"id":null}', '{"id":null}', ""]
+    base = write_logs(spark, str(tmp_path), {log: values if log == "agent_credit_log" else [] for log in logs.LOGS})
+    found = {r.log: tuple(r)[1:] for r in logs.log_ingest_quality(spark, base).collect()}
+    assert found.pop("agent_credit_log") == (11, 5, 2, 4, 0, 0, 3, 0, 0)
+    assert set(found.values()) == {(0,) * 9}
+    assert "value" not in moved and "is_object" in moved
+
+
 def test_orphans_have_no_current_header(spark, sf01):
     heads = {r.chdrnum for r in logs.current_log(spark, sf01, "contract_header_log", ["chdrnum"]).collect()}
     orphans = logs.orphan_child_rows(spark, sf01).collect()
