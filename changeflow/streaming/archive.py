@@ -53,18 +53,22 @@ def archive_summary(messages: DataFrame) -> DataFrame:
     A message skips the unused offsets between it and the next lower one of its
     partition, on whatever day that came.
     """
-    block = F.floor(F.col("koffset") / OFFSET_BLOCK)
     partition = ["topic", "kpartition"]
-    offsets = messages.groupBy(*partition, "day", "koffset", block.alias("block")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("size"))
-    below = offsets.groupBy(*partition, "block").agg(F.max("koffset").alias("highest")).select(
-        *partition, "block", F.lag("highest").over(Window.partitionBy(partition).orderBy("block")).alias("below"))
+    numbered = messages.dropna(subset=[*partition, "koffset"]).select(
+        *partition, "day", "koffset", F.floor(F.col("koffset") / OFFSET_BLOCK).alias("block"),
+        F.coalesce(F.octet_length("value"), F.lit(0)).alias("size"))
     # A copy of a message has the same offset, so only strictly lower ones count.
     lower = F.max("koffset").over(Window.partitionBy(*partition, "block").orderBy("koffset").rangeBetween(Window.unboundedPreceding, -1))
-    gap = F.col("koffset") - F.coalesce(lower, F.col("below")) - 1
-    return offsets.join(below, [*partition, "block"]).withColumn("gap", F.coalesce(gap, F.lit(0))).groupBy(*partition, "day").agg(
-        F.sum("n").alias("messages"), F.min("koffset").alias("first_offset"), F.max("koffset").alias("last_offset"),
-        F.sum("size").alias("value_bytes"), F.sum(F.col("gap") * F.col("n")).alias("skipped"))
+    lowest = F.when(F.col("lower").isNull(), F.col("koffset"))
+    days = numbered.withColumn("lower", lower).groupBy(*partition, "block", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("koffset").alias("first"), F.max("koffset").alias("last"), F.sum("size").alias("size"),
+        F.sum(F.col("koffset") - F.col("lower") - 1).alias("within"), F.min(lowest).alias("lowest"), F.count(lowest).alias("copies"))
+    # The lowest offset of a block follows the highest one of the blocks before it.
+    below = F.max("last").over(Window.partitionBy(partition).orderBy("block").rangeBetween(Window.unboundedPreceding, -1))
+    between = (F.col("lowest") - F.col("below") - 1) * F.col("copies")
+    return days.withColumn("below", below).groupBy(*partition, "day").agg(
+        F.sum("n").alias("messages"), F.min("first").alias("first_offset"), F.max("last").alias("last_offset"),
+        F.sum("size").alias("value_bytes"), F.sum(F.coalesce("within", F.lit(0)) + F.coalesce(between, F.lit(0))).alias("skipped"))
 
 
 def topic_archive(spark: SparkSession, base_dir: str) -> DataFrame:

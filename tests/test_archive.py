@@ -56,3 +56,15 @@ def test_kafka_records_become_messages(spark):
         [(None, bytearray(b"{}"), "t", 1, 5, when, 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     assert from_kafka(records).first().asDict() == {"topic": "t", "koffset": 5, "kpartition": 1, "ktime": when, "key": None, "value": "{}"}
+
+
+def test_summary_reads_the_archive_once(spark, tmp_path):
+    # Made-up messages: copies over midnight, a null value, and rows without a partition or an offset.
+    first, second = dt.date(2019, 7, 1), dt.date(2019, 7, 2)
+    rows = [("t", 0, 5, first, "é"), ("t", 0, 8, first, None), ("t", 0, 8, second, "x"), ("t", None, 1, first, "x"), ("t", 0, None, first, "x")]
+    stored = spark.createDataFrame(rows, "topic string, kpartition int, koffset long, day date, value string")
+    stored.write.partitionBy("topic", "day").parquet(str(tmp_path / "kept"))
+    summary = archive.archive_summary(spark.read.schema(archive.ARCHIVE_SCHEMA).parquet(str(tmp_path / "kept")))
+    assert summary._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert sorted(map(tuple, summary.collect())) == [("t", 0, first, 2, 5, 8, 2, 2), ("t", 0, second, 1, 8, 8, 1, 2)]
+    assert archive.archive_summary(stored.limit(0)).collect() == []
